@@ -6,13 +6,17 @@ Raw times are wall-clock text in a fixed zone with no offset, written as
 fraction digit is noise below a microsecond and is dropped, not rounded),
 read as wall-clock time in the zone and returned as a UTC ``TIMESTAMP``.
 
-All conversions use ``TIMESTAMP_NTZ`` arithmetic plus ``make_timestamp`` with an
-explicit zone, so the result never depends on the session time zone.
+The wall clock is parsed once per row; the daylight-saving check runs only
+on rows dated on a day the zone changes its offset.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import datetime
+import functools
+import zoneinfo
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motionlake.constants import RAW_ZONE, TIMESTAMP_TEXT_LEN
@@ -36,16 +40,35 @@ def cut_text(text: Column) -> Column:
 def wall_clock(text: Column) -> Column:
     """The cut text as a zone-less wall-clock time, or NULL when it is not a valid time."""
     cut = cut_text(text)
-    return F.when(cut.rlike(VALID_TEXT), F.regexp_replace(cut, "T", " ").try_cast("timestamp_ntz"))
+    return F.when(cut.rlike(VALID_TEXT), cut.try_cast("timestamp_ntz"))
 
 
-def dst_problem(wall: Column, zone: str = RAW_ZONE) -> Column:
-    """'nonexistent' for a wall time skipped by a spring-forward change, 'ambiguous' for one
-    repeated by a fall-back change, else NULL.
+@functools.lru_cache(maxsize=16)
+def transition_dates(zone: str = RAW_ZONE, first_year: int = 1900, last_year: int = 2100) -> tuple:
+    """Local dates on which ``zone`` changes its UTC offset, derived from the zone rules.
 
-    A time does not exist if wall -> UTC -> wall changes it; it is ambiguous if the
-    instant one hour later or earlier shows the same wall time.
+    Only wall times on these dates can be non-existent or ambiguous, so the
+    exact (and costlier) check runs on those rows alone. Empty when the
+    zone rules are not available to Python; the exact check then runs on
+    every row.
     """
+    try:
+        tz = zoneinfo.ZoneInfo(zone)
+    except (zoneinfo.ZoneInfoNotFoundError, ValueError):
+        return ()
+    dates = []
+    day = datetime.date(first_year, 1, 1)
+    prev = datetime.datetime(first_year - 1, 12, 31, 12, tzinfo=tz).utcoffset()
+    while day.year <= last_year:
+        off = datetime.datetime(day.year, day.month, day.day, 12, tzinfo=tz).utcoffset()
+        if off != prev:
+            dates += [day - datetime.timedelta(days=1), day]
+        prev = off
+        day += datetime.timedelta(days=1)
+    return tuple(sorted(set(dates)))
+
+
+def _dst_exact(wall: Column, zone: str) -> Column:
     z = F.lit(zone)
     utc = F.convert_timezone(z, F.lit("UTC"), wall)
     back = F.convert_timezone(F.lit("UTC"), z, utc)
@@ -58,12 +81,25 @@ def dst_problem(wall: Column, zone: str = RAW_ZONE) -> Column:
     )
 
 
+def dst_problem(wall: Column, zone: str = RAW_ZONE) -> Column:
+    """'nonexistent' for a wall time skipped by a spring-forward change, 'ambiguous' for one
+    repeated by a fall-back change, else NULL.
+
+    A time does not exist if wall -> UTC -> wall changes it; it is ambiguous if the
+    instant one hour later or earlier shows the same wall time.
+    """
+    dates = transition_dates(zone)
+    if not dates:
+        return _dst_exact(wall, zone)
+    return F.when(F.to_date(wall).isin(list(dates)), _dst_exact(wall, zone))
+
+
 def instant(wall: Column, zone: str = RAW_ZONE) -> Column:
-    """The UTC instant of a wall-clock time in ``zone``, to the microsecond."""
-    return F.make_timestamp(
-        F.year(wall), F.month(wall), F.dayofmonth(wall), F.hour(wall), F.minute(wall),
-        F.date_part(F.lit("SECOND"), wall), F.lit(zone),
-    )
+    """The UTC instant of a wall-clock time in ``zone``, to the microsecond.
+
+    Relies on the UTC session time zone that :func:`motionlake.session.configure` sets.
+    """
+    return F.to_utc_timestamp(wall.cast("timestamp"), zone)
 
 
 def try_parse_local(text: Column, zone: str = RAW_ZONE) -> Column:
@@ -72,9 +108,9 @@ def try_parse_local(text: Column, zone: str = RAW_ZONE) -> Column:
     return F.when(wall.isNotNull() & dst_problem(wall, zone).isNull(), instant(wall, zone))
 
 
-def parse_local(text: Column, zone: str = RAW_ZONE) -> Column:
-    """UTC instant of the text; raises on malformed, non-existent or ambiguous local times."""
-    wall = wall_clock(text)
+def local_to_utc(wall: Column, text: Column, zone: str = RAW_ZONE) -> Column:
+    """UTC instant of an already computed wall clock; raises on malformed, non-existent or
+    ambiguous local times (``text`` is only used in the message)."""
     problem = dst_problem(wall, zone)
     return (
         F.when(text.isNull(), F.lit(None).cast("timestamp"))
@@ -85,6 +121,29 @@ def parse_local(text: Column, zone: str = RAW_ZONE) -> Column:
     )
 
 
+def parse_local(text: Column, zone: str = RAW_ZONE) -> Column:
+    """UTC instant of the text; raises on malformed, non-existent or ambiguous local times.
+
+    For large scans prefer :func:`with_wall_clock` with :func:`instant_of_wall`.
+    """
+    return local_to_utc(wall_clock(text), text, zone)
+
+
+WALL_COL = "_wall"
+
+
+def with_wall_clock(df: DataFrame, text_col: str = "Timestamp") -> DataFrame:
+    """Add the wall clock of ``text_col`` as a column of its own, so expressions that use it
+    several times do not re-parse the text (the optimizer keeps a non-trivial column that is
+    referenced more than once in its own projection)."""
+    return df.withColumn(WALL_COL, wall_clock(F.col(text_col)))
+
+
+def instant_of_wall(text_col: str = "Timestamp", zone: str = RAW_ZONE) -> Column:
+    """The strict UTC instant, for a frame prepared by :func:`with_wall_clock`."""
+    return local_to_utc(F.col(WALL_COL), F.col(text_col), zone)
+
+
 def timestamp_form(text: Column) -> Column:
     """'ms', 'us' or 'us7' for the three known text forms, 'other' for anything else."""
     expr = F.when(text.isNull(), F.lit("other"))

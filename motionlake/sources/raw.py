@@ -9,8 +9,8 @@ A raw data set is a folder of small Parquet files, one per subject and stream
   carries the relative ``file_path`` it came from.
 
 Both keep a hidden ``_ord`` column, the row's position in table order
-(source file, row index within it), which decides which row wins when a
-subject repeats a time.
+(a hash of the source file, the row index within it), which decides which
+row wins when a subject repeats a time.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from motionlake.constants import ACC_AXES, GYRO_AXES, RAW_ZONE
 from motionlake.functions.codes import exercise_code
 from motionlake.functions.paths import parent_folder, subject_id
-from motionlake.functions.timestamps import parse_local
+from motionlake.functions.timestamps import instant_of_wall, with_wall_clock
 
 ORDER_COL = "_ord"
 
@@ -32,7 +32,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def _order_column() -> Column:
-    return F.struct(F.col("_metadata.file_path").alias("src"),
+    # Two longs instead of the path text keep shuffled rows small. All rows of one
+    # subject's stream come from one file, so only the row index orders them.
+    return F.struct(F.xxhash64(F.col("_metadata.file_path")).alias("src"),
                     F.col("_metadata.row_index").alias("row")).alias(ORDER_COL)
 
 
@@ -62,7 +64,7 @@ def with_order(df: DataFrame) -> DataFrame:
     """Ensure a table-order column exists (row position for in-memory inputs)."""
     if ORDER_COL in df.columns:
         return df
-    return df.withColumn(ORDER_COL, F.struct(F.lit("").alias("src"),
+    return df.withColumn(ORDER_COL, F.struct(F.lit(0).cast("long").alias("src"),
                                              F.monotonically_increasing_id().alias("row")))
 
 
@@ -73,18 +75,18 @@ def scan_timestamped(raw: DataFrame, zone: str = RAW_ZONE) -> DataFrame:
     """
     if "Timestamp" not in raw.columns:
         return raw
-    cols = [parse_local(F.col("Timestamp"), zone).alias("ts") if c == "Timestamp" else F.col(c)
+    cols = [instant_of_wall("Timestamp", zone).alias("ts") if c == "Timestamp" else F.col(c)
             for c in raw.columns]
-    return raw.select(*cols)
+    return with_wall_clock(raw).select(*cols)
 
 
 def _scan_sensor(raw: DataFrame, axes: dict[str, str], zone: str, keep_order: bool) -> DataFrame:
-    cols = [subject_id(F.col("file_path")).alias("id"),
-            parse_local(F.col("Timestamp"), zone).alias("ts")]
+    cols = [subject_id(F.col("file_path")).alias("id"), instant_of_wall("Timestamp", zone).alias("ts")]
     cols += [F.col(src).alias(dst) for src, dst in axes.items()]
     if keep_order:
         cols.append(F.col(ORDER_COL))
-    return with_order(raw).select(*cols) if keep_order else raw.select(*cols)
+    src = with_order(raw) if keep_order else raw
+    return with_wall_clock(src).select(*cols)
 
 
 def scan_accelerometer(raw_acc: DataFrame, zone: str = RAW_ZONE, keep_order: bool = False) -> DataFrame:
@@ -103,10 +105,10 @@ def scan_labels(raw_labels: DataFrame, zone: str = RAW_ZONE, keep_order: bool =
     The session is the folder directly above the file; NULL and NaN codes are
     rest (NULL); a fractional code is an error.
     """
-    src = with_order(raw_labels) if keep_order else raw_labels
+    src = with_wall_clock(with_order(raw_labels) if keep_order else raw_labels)
     cols = [subject_id(F.col("file_path")).alias("id"),
             parent_folder(F.col("file_path")).alias("session"),
-            parse_local(F.col("Timestamp"), zone).alias("ts"),
+            instant_of_wall("Timestamp", zone).alias("ts"),
             exercise_code(F.col("Exercise")).alias("exercise_id")]
     if keep_order:
         cols.append(F.col(ORDER_COL))
