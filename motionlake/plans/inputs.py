@@ -193,3 +193,80 @@ def unknown_exercise_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return (unknown.groupBy("id", "session", "exercise_id")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.min("ts").alias("first_ts")))
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under their
+# table names. Tests compare the jobs above with these statements.
+
+#: Subject id from a raw file path: file name up to its first '_', then its second '-' field.
+SUBJECT_OF_PATH_SQL = "split_part(split_part(regexp_extract(file_path, '[^/]*$'), '_', 1), '-', 2)"
+
+#: Raw timestamp text (first 26 characters) read as US/Eastern wall clock.
+INSTANT_OF_TEXT_SQL = ("timezone('America/New_York', "
+                       "CAST(replace(substr(\"Timestamp\", 1, 26), 'T', ' ') AS TIMESTAMP))")
+
+ACCELEROMETER_SAMPLES_SQL = f"""
+SELECT {SUBJECT_OF_PATH_SQL} AS id, {INSTANT_OF_TEXT_SQL} AS ts,
+       Accelerometer_X AS ax, Accelerometer_Y AS ay, Accelerometer_Z AS az
+FROM accel_samples
+"""
+
+GYROSCOPE_SAMPLES_SQL = f"""
+SELECT {SUBJECT_OF_PATH_SQL} AS id, {INSTANT_OF_TEXT_SQL} AS ts,
+       Gyroscope_X AS gx, Gyroscope_Y AS gy, Gyroscope_Z AS gz
+FROM gyro_samples
+"""
+
+LABEL_ROWS_SQL = f"""
+SELECT {SUBJECT_OF_PATH_SQL} AS id, string_split(file_path, '/')[-2] AS session,
+       {INSTANT_OF_TEXT_SQL} AS ts,
+       CASE WHEN Exercise IS NULL OR isnan(Exercise) THEN NULL ELSE CAST(Exercise AS INTEGER) END AS exercise_id
+FROM label_samples
+"""
+
+SUBJECTS_WITH_ACCELEROMETER_SQL = f"""
+SELECT DISTINCT {SUBJECT_OF_PATH_SQL} AS id FROM accel_samples WHERE file_path LIKE 'acc/%'
+"""
+
+SESSIONS_WITH_LABELS_SQL = f"""
+SELECT DISTINCT {SUBJECT_OF_PATH_SQL} AS id, string_split(file_path, '/')[-2] AS session FROM label_samples
+"""
+
+TIMESTAMP_FORM_COUNTS_SQL = """
+WITH t AS (
+  SELECT file_path, "Timestamp" AS x FROM accel_samples
+  UNION ALL SELECT file_path, "Timestamp" FROM gyro_samples
+  UNION ALL SELECT file_path, "Timestamp" FROM label_samples
+)
+SELECT file_path,
+       CASE WHEN regexp_full_match(x, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}\\.\\d{3}') THEN 'ms'
+            WHEN regexp_full_match(x, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}\\.\\d{6}') THEN 'us'
+            WHEN regexp_full_match(x, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}\\.\\d{7}') THEN 'us7'
+            ELSE 'other' END AS form,
+       COUNT(*) AS n_rows
+FROM t GROUP BY 1, 2
+"""
+
+RAW_FILE_INVENTORY_SQL = f"""
+WITH f AS (
+  SELECT file_path FROM accel_samples UNION SELECT file_path FROM gyro_samples
+  UNION SELECT file_path FROM label_samples
+), k AS (
+  SELECT {SUBJECT_OF_PATH_SQL} AS id,
+         bool_or(file_path LIKE 'acc/%') AS has_acc,
+         bool_or(file_path LIKE 'gyro/%') AS has_gyro,
+         bool_or(file_path LIKE 'exercise_labels/%' AND string_split(file_path, '/')[-2] = 'structured') AS has_structured,
+         bool_or(file_path LIKE 'exercise_labels/%' AND string_split(file_path, '/')[-2] = 'unstructured') AS has_unstructured
+  FROM f GROUP BY 1
+)
+SELECT *, has_acc AND has_gyro AND (has_structured OR has_unstructured) AS ingestable FROM k
+"""
+
+UNKNOWN_CODES_SQL = f"""
+WITH l AS ({LABEL_ROWS_SQL})
+SELECT id, session, exercise_id, COUNT(*) AS n_rows, MIN(ts) AS first_ts
+FROM l WHERE exercise_id IS NOT NULL
+  AND exercise_id NOT IN (SELECT exercise_id FROM exercise_codes)
+GROUP BY 1, 2, 3
+"""

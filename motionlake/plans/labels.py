@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from motionlake.operators import segments as seg_ops
 from motionlake.plans import tables
+from motionlake.plans.inputs import LABEL_ROWS_SQL
 
 
 def label_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +36,41 @@ def sessions_ending_mid_exercise(spark: SparkSession, data_dir: str) -> DataFram
             .select("id", "session", F.col("last")["exercise_id"].alias("last_exercise"),
                     F.col("last")["ts_start"].alias("last_start"),
                     F.col("first")["exercise_id"].isNotNull().alias("starts_with_exercise")))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables registered as views.
+
+LABEL_EXTENT_SQL = f"""
+WITH l AS ({LABEL_ROWS_SQL})
+SELECT id, session, MIN(ts) AS ts_start, MAX(ts) AS ts_end FROM l GROUP BY 1, 2
+"""
+
+#: Runs of equal codes per label file; repeated times counted once.
+LABEL_RUNS_SQL = f"""
+WITH l AS (SELECT DISTINCT ON (id, session, ts) id, session, ts, exercise_id FROM ({LABEL_ROWS_SQL})),
+m AS (
+  SELECT *, lag(exercise_id) OVER w AS prev, row_number() OVER w AS rn,
+         MAX(ts) OVER (PARTITION BY id, session) AS last_ts
+  FROM l WINDOW w AS (PARTITION BY id, session ORDER BY ts)
+),
+s AS (SELECT * FROM m WHERE rn = 1 OR prev IS DISTINCT FROM exercise_id)
+SELECT id, session, ts AS ts_start,
+       coalesce(lead(ts) OVER (PARTITION BY id, session ORDER BY ts), last_ts) AS ts_end, exercise_id
+FROM s
+"""
+
+NAMED_LABEL_RUNS_SQL = f"""
+SELECT r.*, c.exercise_name FROM ({LABEL_RUNS_SQL}) r
+LEFT JOIN exercise_codes c ON r.exercise_id = c.exercise_id
+"""
+
+SESSIONS_ENDING_IN_EXERCISE_SQL = f"""
+WITH r AS ({LABEL_RUNS_SQL}),
+e AS (
+  SELECT id, session, arg_max_null(exercise_id, ts_start) AS last_exercise, MAX(ts_start) AS last_start,
+         arg_min_null(exercise_id, ts_start) IS NOT NULL AS starts_with_exercise
+  FROM r GROUP BY 1, 2
+)
+SELECT * FROM e WHERE last_exercise IS NOT NULL
+"""

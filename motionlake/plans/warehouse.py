@@ -273,3 +273,146 @@ def segments_vs_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = F.coalesce((F.col("seg_start") == F.col("first_ts")) & (F.col("seg_end") == F.col("last_ts")),
                          F.lit(False))
     return both.select("id", "session", "seg_start", "seg_end", "first_ts", "last_ts", matches.alias("matches"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the stored tables registered as views
+# imu_store, segment_store and exercise_codes. Tests compare the jobs above with it.
+
+#: Largest absolute axis value; NaN beats every number, NULL axes are skipped.
+ACC_PEAK_SQL = ("(CASE WHEN isnan(ax) OR isnan(ay) OR isnan(az) THEN CAST('NaN' AS FLOAT) "
+                "ELSE greatest(abs(ax), abs(ay), abs(az)) END)")
+GYRO_PEAK_SQL = ("(CASE WHEN isnan(gx) OR isnan(gy) OR isnan(gz) THEN CAST('NaN' AS FLOAT) "
+                 "ELSE greatest(abs(gx), abs(gy), abs(gz)) END)")
+
+UNIFIED_IMU_SQL = """
+SELECT id AS subject_id, ts, ax AS acc_x, ay AS acc_y, az AS acc_z,
+       gx AS gyroscope_x, gy AS gyroscope_y, gz AS gyroscope_z, session
+FROM imu_store
+"""
+
+UNIFIED_LABELS_SQL = """
+SELECT id AS subject_id, ts_start AS ts, exercise_id AS label, session FROM segment_store
+"""
+
+AXIS_PEAKS_SQL = f"""
+SELECT id AS subject_id, session, ts, {ACC_PEAK_SQL} AS acc_max, {GYRO_PEAK_SQL} AS gyro_max FROM imu_store
+"""
+
+SESSION_SPAN_SQL = """
+SELECT id AS subject_id, session, MIN(ts) AS first_ts, MAX(ts) AS last_ts FROM imu_store GROUP BY 1, 2
+"""
+
+SESSION_BOUNDS_SQL = """
+SELECT id AS subject_id,
+       MAX(ts) FILTER (WHERE session = 'structured') AS structured_end,
+       MIN(ts) FILTER (WHERE session = 'unstructured') AS unstructured_start
+FROM imu_store GROUP BY 1
+"""
+
+NULL_PADDING_SQL = f"""
+WITH s AS ({SESSION_SPAN_SQL})
+SELECT s.subject_id, s.session, 'label_at_start' AS reason FROM s
+JOIN segment_store g ON g.id = s.subject_id AND g.session = s.session AND g.ts_start = s.first_ts
+WHERE g.exercise_id IS NOT NULL
+UNION ALL
+SELECT s.subject_id, s.session, 'label_at_end' AS reason FROM s
+JOIN segment_store g ON g.id = s.subject_id AND g.session = s.session AND g.ts_start = s.last_ts
+WHERE g.exercise_id IS NOT NULL
+"""
+
+SESSION_GAP_SQL = f"""
+SELECT * FROM ({SESSION_BOUNDS_SQL}) WHERE structured_end >= unstructured_start
+"""
+
+PHYSICAL_LIMITS_SQL = f"""
+SELECT id AS subject_id, ts, {ACC_PEAK_SQL} AS acc_max, {GYRO_PEAK_SQL} AS gyro_max FROM imu_store
+WHERE {ACC_PEAK_SQL} > CAST(78.4532 AS FLOAT) OR {GYRO_PEAK_SQL} > CAST(2001 AS FLOAT)
+ORDER BY subject_id, ts
+"""
+
+VALIDATION_REPORT_SQL = f"""
+SELECT 'null_padding' AS rule, (SELECT COUNT(*) FROM ({NULL_PADDING_SQL})) AS n_violations
+UNION ALL SELECT 'session_gap', (SELECT COUNT(*) FROM ({SESSION_GAP_SQL}))
+UNION ALL SELECT 'physical_limits', (SELECT COUNT(*) FROM ({PHYSICAL_LIMITS_SQL}))
+"""
+
+VALIDATION_REPORT_WITH_PASS_SQL = f"""
+SELECT rule, n_violations, n_violations = 0 AS passed FROM ({VALIDATION_REPORT_SQL})
+"""
+
+SAMPLES_AND_EXERCISE_REFERENCE_SQL = """
+WITH s AS (
+  SELECT id, session, COUNT(*) AS n_samples, MIN(ts) AS first_ts, MAX(ts) AS last_ts
+  FROM imu_store GROUP BY 1, 2
+), g AS (
+  SELECT id, session, COUNT(*) AS n_segments,
+         SUM(CASE WHEN exercise_id IS NOT NULL THEN epoch_us(ts_end) - epoch_us(ts_start) END) / 1e6 AS ex
+  FROM segment_store GROUP BY 1, 2
+)
+SELECT s.*, COALESCE(g.n_segments, 0) AS n_segments, CAST(COALESCE(g.ex, 0) AS DOUBLE) AS exercise_seconds
+FROM s LEFT JOIN g USING (id, session)
+"""
+
+NAMED_SEGMENTS_SQL = """
+SELECT s.*, c.exercise_name FROM segment_store s LEFT JOIN exercise_codes c USING (exercise_id)
+"""
+
+DOUBLE_STORED_SQL = """
+SELECT id, ts, COUNT(*) AS n_rows, COUNT(DISTINCT session) AS n_sessions,
+       CASE WHEN COUNT(DISTINCT session) > 1 THEN 'overlap' ELSE 'reingest' END AS cause
+FROM imu_store GROUP BY 1, 2 HAVING COUNT(*) > 1
+"""
+
+SHARED_TICKS_SQL = """
+WITH t AS (
+  SELECT id, ts FROM imu_store GROUP BY 1, 2
+  HAVING bool_or(session = 'structured') AND bool_or(session = 'unstructured')
+)
+SELECT id, COUNT(*) AS n_shared, MIN(ts) AS first_shared, MAX(ts) AS last_shared FROM t GROUP BY 1
+"""
+
+SATURATION_COUNTS_SQL = f"""
+SELECT id, session, COUNT(*) AS n_samples,
+       COUNT(*) FILTER (WHERE {ACC_PEAK_SQL} > CAST(78.4532 AS FLOAT)) AS acc_over,
+       COUNT(*) FILTER (WHERE {GYRO_PEAK_SQL} > CAST(2001 AS FLOAT)) AS gyro_over,
+       COUNT(*) FILTER (WHERE {ACC_PEAK_SQL} > CAST(78.4532 AS FLOAT)
+                         OR {GYRO_PEAK_SQL} > CAST(2001 AS FLOAT)) AS any_over
+FROM imu_store GROUP BY 1, 2
+"""
+
+BOUT_STATS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM segment_store WHERE exercise_id IS NOT NULL),
+x AS (SELECT *, (epoch_us(ts_end) - epoch_us(ts_start)) / 1e6 AS s FROM d)
+SELECT x.exercise_id, c.exercise_name, COUNT(*) AS n_bouts, COUNT(DISTINCT id) AS n_subjects,
+       MIN(s) AS min_seconds, MAX(s) AS max_seconds, AVG(s) AS mean_seconds
+FROM x LEFT JOIN exercise_codes c USING (exercise_id) GROUP BY 1, 2
+"""
+
+EXERCISE_TOTALS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM segment_store WHERE exercise_id IS NOT NULL)
+SELECT d.id, d.session, d.exercise_id, c.exercise_name, COUNT(*) AS n_bouts,
+       SUM((epoch_us(ts_end) - epoch_us(ts_start)) / 1e6) AS seconds
+FROM d LEFT JOIN exercise_codes c USING (exercise_id) GROUP BY 1, 2, 3, 4
+"""
+
+EXTENT_VS_SPAN_SQL = """
+WITH g AS (SELECT id, session, MIN(ts_start) AS seg_start, MAX(ts_end) AS seg_end FROM segment_store GROUP BY 1, 2),
+s AS (SELECT id, session, MIN(ts) AS first_ts, MAX(ts) AS last_ts FROM imu_store GROUP BY 1, 2)
+SELECT COALESCE(g.id, s.id) AS id, COALESCE(g.session, s.session) AS session, seg_start, seg_end, first_ts, last_ts,
+       COALESCE(seg_start = first_ts AND seg_end = last_ts, false) AS matches
+FROM g FULL JOIN s ON g.id = s.id AND g.session = s.session
+"""
+
+#: Each sample with the code of the latest segment starting at or before it (as-of join).
+TAGGED_SAMPLES_SQL = """
+WITH d AS (SELECT DISTINCT id, session, ts_start, ts_end, exercise_id FROM segment_store),
+p AS (
+  SELECT id, session, ts_start,
+         arg_min_null(struct_pack(code := exercise_id, e := ts_end),
+                      struct_pack(r := exercise_id IS NULL, c := exercise_id, n := -epoch_us(ts_end))) AS pick
+  FROM d GROUP BY 1, 2, 3
+)
+SELECT i.*, CASE WHEN i.ts <= p.pick.e THEN p.pick.code END AS exercise_id
+FROM imu_store i ASOF LEFT JOIN p ON i.id = p.id AND i.session = p.session AND i.ts >= p.ts_start
+"""
