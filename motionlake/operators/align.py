@@ -86,19 +86,29 @@ def grid_bounds(bounds: DataFrame) -> DataFrame:
                          (F.floor(span / F.lit(STEP_US)).cast("long") + 1).alias("n_ticks"))
 
 
-def grid_rows(acc: DataFrame, gyro: DataFrame, chunk_ticks: int = DEFAULT_CHUNK_TICKS) -> DataFrame:
+def subject_grids(acc: DataFrame, gyro: DataFrame) -> DataFrame:
+    """(id, start_us, n_ticks) per subject, cached: it sizes the broadcast of every join
+    that needs a subject's grid origin, and is computed once for all of them."""
+    return grid_bounds(recording_bounds(acc, gyro)).cache()
+
+
+def grid_rows(acc: DataFrame, gyro: DataFrame, chunk_ticks: int = DEFAULT_CHUNK_TICKS,
+              bounds: DataFrame | None = None, ahead: tuple[str, ...] = ACC_CHANNELS,
+              behind: tuple[str, ...] = ()) -> DataFrame:
     """The compact grid: one row per tick holding a reading, plus one per chunk start.
 
     Columns: id, chunk, tick, start_us, n_ticks, next_tick (first tick of the
     next row in the chunk, or the chunk end), the six channels and the
     has_acc / has_gyro flags at the row's own tick, and per channel ``p_<c>``
     (struct t, v: last present value at or before the tick, across chunks);
-    accelerometer channels also get ``n_<c>`` (first present value after it).
-    Expanding each row over [tick, next_tick) gives the full grid.
+    channels in ``ahead`` (by default the accelerometer) also get ``n_<c>``
+    (first present value after the tick) and channels in ``behind`` get
+    ``q_<c>`` (last present value before it). Expanding each row over
+    [tick, next_tick) gives the full grid.
     """
     c = int(chunk_ticks)
     long = sensor_long(acc, gyro)
-    bounds = grid_bounds(recording_bounds(acc, gyro))
+    bounds = subject_grids(acc, gyro) if bounds is None else bounds
     placed = join_per_key(long, bounds, "id")
     off = F.unix_micros("ts") - F.col("start_us")
     placed = (placed.withColumn("off_us", off).where(F.pmod(F.col("off_us"), F.lit(STEP_US)) == 0)
@@ -130,16 +140,18 @@ def grid_rows(acc: DataFrame, gyro: DataFrame, chunk_ticks: int = DEFAULT_CHUNK_
         "*",
         F.coalesce(F.lead("tick").over(w), chunk_end).alias("next_tick"),
         *[F.last(f"s_{ch}", True).over(running).alias(f"pi_{ch}") for ch in CHANNELS],
-        *[F.expr(f"lead(s_{ch}, 1) IGNORE NULLS").over(w).alias(f"ni_{ch}") for ch in ACC_CHANNELS],
+        *[F.expr(f"lead(s_{ch}, 1) IGNORE NULLS").over(w).alias(f"ni_{ch}") for ch in ahead],
+        *[F.expr(f"lag(s_{ch}, 1) IGNORE NULLS").over(w).alias(f"qi_{ch}") for ch in behind],
     )
     carries = chunk_carries(rows, ["id"], "chunk",
                             last_of={ch: F.col(f"s_{ch}") for ch in CHANNELS},
-                            first_of={ch: F.col(f"s_{ch}") for ch in ACC_CHANNELS})
+                            first_of={ch: F.col(f"s_{ch}") for ch in ahead})
     joined = windowed.join(carries, ["id", "chunk"], "left")
     out = [F.col(k) for k in ("id", "chunk", "tick", "next_tick", "start_us", "n_ticks",
                               *CHANNELS, "has_acc", "has_gyro")]
     out += [F.coalesce(F.col(f"pi_{ch}"), F.col(f"prev_{ch}")).alias(f"p_{ch}") for ch in CHANNELS]
-    out += [F.coalesce(F.col(f"ni_{ch}"), F.col(f"next_{ch}")).alias(f"n_{ch}") for ch in ACC_CHANNELS]
+    out += [F.coalesce(F.col(f"ni_{ch}"), F.col(f"next_{ch}")).alias(f"n_{ch}") for ch in ahead]
+    out += [F.coalesce(F.col(f"qi_{ch}"), F.col(f"prev_{ch}")).alias(f"q_{ch}") for ch in behind]
     return joined.select(*out)
 
 
@@ -193,7 +205,7 @@ def expand(rows: DataFrame, mode: str = "fill", keep_chunk: bool = False) -> Dat
     return exploded.select(*cols)
 
 
-def clip_rows(rows: DataFrame, extents: DataFrame, mode: str = "fill",
+def clip_rows(rows: DataFrame, extents: DataFrame, bounds: DataFrame, mode: str = "fill",
               chunk_ticks: int = DEFAULT_CHUNK_TICKS) -> DataFrame:
     """Ticks of the aligned series inside each session extent, both ends inclusive.
 
@@ -201,10 +213,11 @@ def clip_rows(rows: DataFrame, extents: DataFrame, mode: str = "fill",
     and filling, so readings outside a session still shape its edge values; a
     tick inside two extents appears once per session. Only the ticks inside
     an extent are generated: each extent is cut into the chunks it covers and
-    equi-joined to the compact grid on (id, chunk).
+    equi-joined to the compact grid on (id, chunk). ``bounds`` is the
+    :func:`subject_grids` table the compact grid was built with.
     """
     c = int(chunk_ticks)
-    origin = rows.select("id", "start_us", "n_ticks").distinct()
+    origin = bounds
     off_lo = F.unix_micros("ts_start") - F.col("start_us")
     off_hi = F.unix_micros("ts_end") - F.col("start_us")
     lo = F.greatest(F.lit(0).cast("long"),

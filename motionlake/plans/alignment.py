@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from motionlake.constants import CHANNELS, DEFAULT_CHUNK_TICKS, GYRO_CHANNELS, STEP_US
 from motionlake.operators import align
-from motionlake.operators.chunked import neighbour_across_chunks
 from motionlake.operators.joins import join_per_key
 from motionlake.operators.segments import label_extent
 from motionlake.plans import tables
@@ -93,8 +92,9 @@ def gyro_only_times(spark: SparkSession, data_dir: str, chunk_ticks: int = DEFAU
     gyro_present = F.lit(False)
     for ch in GYRO_CHANNELS:
         gyro_present = gyro_present | F.col(ch).isNotNull()
+    # Gyroscope-only ticks are few, so shuffling them to meet the per-subject table is cheap.
     hits = rows.where(gyro_present & ~F.col("has_acc"))
-    joined = join_per_key(hits, first_acc, "id", "left")
+    joined = hits.join(first_acc, "id", "left")
     ts = F.timestamp_micros(F.col("start_us") + F.col("tick") * F.lit(STEP_US))
     leading = F.col("first_acc").isNull() | (F.col("tick") < F.col("first_acc"))
     return joined.select("id", ts.alias("ts"), leading.alias("leading"))
@@ -105,43 +105,43 @@ def fill_gap_report(spark: SparkSession, data_dir: str, chunk_ticks: int = DEFAU
 
     'acc' runs are ticks with ax missing, 'gyro' runs ticks with gx missing;
     kind is 'leading' (before the first present value), 'trailing' (after the
-    last) or 'interior'.
+    last) or 'interior'. A channel never present gives one leading run over
+    the whole grid. Every run is read off one row of the compact grid: the
+    present tick that ends it (with the previous present tick) or, for a
+    trailing run, the last present tick; no join or second pass is needed.
     """
-    rows = align.grid_rows(*_sensors(spark, data_dir), chunk_ticks)
-    grids = rows.select("id", "start_us", "n_ticks").distinct()
-    reports = []
+    rows = align.grid_rows(*_sensors(spark, data_dir), chunk_ticks, ahead=("ax", "gx"), behind=("ax", "gx"))
+    last_tick = F.col("n_ticks") - 1
+    runs = []
     for sensor, ch in (("acc", "ax"), ("gyro", "gx")):
-        present = rows.where(F.col(ch).isNotNull()).select(
-            "id", "tick", F.timestamp_micros(F.col("start_us") + F.col("tick") * F.lit(STEP_US)).alias("ts"))
-        with_prev = neighbour_across_chunks(present, ["id"], "ts", F.struct("ts", "tick"),
-                                            chunk_ticks * STEP_US, "prev", "prev")
-        interior = (with_prev.where(F.col("prev").isNotNull() & (F.col("tick") - F.col("prev")["tick"] > 1))
-                    .select("id", (F.col("prev")["tick"] + 1).alias("lo"), (F.col("tick") - 1).alias("hi"),
-                            F.lit("interior").alias("kind")))
-        ends = present.groupBy("id").agg(F.min("tick").alias("first"), F.max("tick").alias("last"))
-        g = grids.join(ends, "id", "left")
-        edges = g.select("id", F.explode(F.array(
-            F.struct(F.lit(0).cast("long").alias("lo"),
-                     F.coalesce(F.col("first") - 1, F.col("n_ticks") - 1).alias("hi"),
-                     F.lit("leading").alias("kind")),
-            F.struct((F.col("last") + 1).alias("lo"), (F.col("n_ticks") - 1).alias("hi"),
-                     F.lit("trailing").alias("kind")))).alias("e"))
-        edges = (edges.select("id", "e.lo", "e.hi", "e.kind")
-                 .where(F.col("lo").isNotNull() & (F.col("lo") <= F.col("hi"))))
-        gaps = interior.unionByName(edges)
-        reports.append(join_per_key(gaps, grids.select("id", "start_us"), "id").select(
-            "id", F.lit(sensor).alias("sensor"),
-            F.timestamp_micros(F.col("start_us") + F.col("lo") * F.lit(STEP_US)).alias("gap_start"),
-            F.timestamp_micros(F.col("start_us") + F.col("hi") * F.lit(STEP_US)).alias("gap_end"),
-            (F.col("hi") - F.col("lo") + 1).alias("n_ticks"), "kind"))
-    return reports[0].unionByName(reports[1])
+        here = F.col(ch).isNotNull()
+        q, n, p = F.col(f"q_{ch}"), F.col(f"n_{ch}"), F.col(f"p_{ch}")
+        tick = F.col("tick")
+
+        def run(cond, lo, hi, kind, s=sensor):
+            return F.when(cond & (lo <= hi), F.struct(F.lit(s).alias("sensor"), lo.alias("lo"), hi.alias("hi"),
+                                                       F.lit(kind).alias("kind")))
+        runs += [
+            run(here & q.isNotNull(), q["t"] + 1, tick - 1, "interior"),
+            run(here & q.isNull(), F.lit(0).cast("long"), tick - 1, "leading"),
+            run(here & n.isNull(), tick + 1, last_tick, "trailing"),
+            run((tick == 0) & ~here & p.isNull() & n.isNull(), F.lit(0).cast("long"), last_tick, "leading"),
+        ]
+    gaps = rows.select("id", "start_us", F.explode(F.array(*runs)).alias("g")).where(F.col("g").isNotNull())
+    return gaps.select(
+        "id", F.col("g")["sensor"].alias("sensor"),
+        F.timestamp_micros(F.col("start_us") + F.col("g")["lo"] * F.lit(STEP_US)).alias("gap_start"),
+        F.timestamp_micros(F.col("start_us") + F.col("g")["hi"] * F.lit(STEP_US)).alias("gap_end"),
+        (F.col("g")["hi"] - F.col("g")["lo"] + 1).alias("n_ticks"), F.col("g")["kind"].alias("kind"))
 
 
 def clip_to_session(spark: SparkSession, data_dir: str, chunk_ticks: int = DEFAULT_CHUNK_TICKS) -> DataFrame:
     """Aligned series cut to each labelled session's extent (rest included); DOUBLE channels."""
-    rows = align.grid_rows(*_sensors(spark, data_dir), chunk_ticks)
+    acc, gyro = _sensors(spark, data_dir)
+    bounds = align.subject_grids(acc, gyro)
+    rows = align.grid_rows(acc, gyro, chunk_ticks, bounds)
     extents = label_extent(tables.label_rows(spark, data_dir))
-    return align.clip_rows(rows, extents, "fill", chunk_ticks)
+    return align.clip_rows(rows, extents, bounds, "fill", chunk_ticks)
 
 
 def labels_outside_recording(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,8 +68,9 @@ def ingest_frames(acc: DataFrame, gyro: DataFrame, labels: DataFrame,
                   chunk_ticks: int = DEFAULT_CHUNK_TICKS) -> tuple[DataFrame, DataFrame]:
     """(samples, segments) ready to store: aligned, session-clipped, typed samples and
     run-length label segments."""
-    rows = align.grid_rows(acc, gyro, chunk_ticks)
-    clipped = align.clip_rows(rows, label_extent(labels), "fill", chunk_ticks)
+    bounds = align.subject_grids(acc, gyro)
+    rows = align.grid_rows(acc, gyro, chunk_ticks, bounds)
+    clipped = align.clip_rows(rows, label_extent(labels), bounds, "fill", chunk_ticks)
     return wh.conform_samples(clipped), wh.conform_segments(label_segments(labels))
 
 
