@@ -146,7 +146,8 @@ def grid_rows(acc: DataFrame, gyro: DataFrame, chunk_ticks: int = DEFAULT_CHUNK_
     carries = chunk_carries(rows, ["id"], "chunk",
                             last_of={ch: F.col(f"s_{ch}") for ch in CHANNELS},
                             first_of={ch: F.col(f"s_{ch}") for ch in ahead})
-    joined = windowed.join(carries, ["id", "chunk"], "left")
+    # Every chunk of rows has a summary row, so the inner join keeps all rows.
+    joined = windowed.join(carries, ["id", "chunk"], "inner")
     out = [F.col(k) for k in ("id", "chunk", "tick", "next_tick", "start_us", "n_ticks",
                               *CHANNELS, "has_acc", "has_gyro")]
     out += [F.coalesce(F.col(f"pi_{ch}"), F.col(f"prev_{ch}")).alias(f"p_{ch}") for ch in CHANNELS]
