@@ -1,0 +1 @@
+"""Learning from the aligned motion data: window features and exercise recognition."""

@@ -5,4 +5,5 @@
 * ``labels``     label segments, extents and the named exercise timeline
 * ``ingest``     raw folder to the partitioned warehouse, reruns and validation
 * ``warehouse``  views, rules, reports, lookups and repairs over stored tables
+* ``recognition`` exercise recognition from motion windows, scored on held-out subjects
 """

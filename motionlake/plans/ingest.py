@@ -48,7 +48,9 @@ def check_inputs(spark: SparkSession, data_dir: str, subject: str | None = None)
         raise MissingSensorFile(f"labelled subjects without both sensor files: {missing}")
 
 
-def _raw_inputs(spark: SparkSession, data_dir: str, subject: str | None):
+def raw_inputs(spark: SparkSession, data_dir: str, subject: str | None):
+    """Parsed (accelerometer, gyroscope, labels) of the raw folder, in table order; with
+    ``subject``, only that subject's rows (the file-name test reaches the Parquet reader)."""
     acc = tables.raw_acc(spark, data_dir)
     gyro = tables.raw_gyro(spark, data_dir)
     labels = tables.raw_labels(spark, data_dir)
@@ -78,7 +80,7 @@ def run_ingest(spark: SparkSession, data_dir: str, warehouse: str, mode: str = "
                subject: str | None = None, chunk_ticks: int = DEFAULT_CHUNK_TICKS) -> None:
     """Ingest the raw folder into ``warehouse`` (both tables)."""
     check_inputs(spark, data_dir, subject)
-    samples, segments = ingest_frames(*_raw_inputs(spark, data_dir, subject), chunk_ticks=chunk_ticks)
+    samples, segments = ingest_frames(*raw_inputs(spark, data_dir, subject), chunk_ticks=chunk_ticks)
     wh.write_samples(samples, f"{warehouse}/{SAMPLES_DIR}", mode)
     wh.write_segments(segments, f"{warehouse}/{SEGMENTS_DIR}", mode)
 
@@ -117,7 +119,7 @@ def ingest_one_subject(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_imu(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ingested samples in a fresh sample table (append) and read them back."""
-    samples, _ = ingest_frames(*_raw_inputs(spark, data_dir, None))
+    samples, _ = ingest_frames(*raw_inputs(spark, data_dir, None))
     path = f"{shared_dir(spark, 'sink-imu')}/{SAMPLES_DIR}"
     wh.write_samples(samples, path, "append")
     return wh.read_samples(spark, path)
@@ -169,7 +171,7 @@ def ingest_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ingested (subject, session): samples, duration, exercise share and local start date."""
-    acc, gyro, labels = _raw_inputs(spark, data_dir, None)
+    acc, gyro, labels = raw_inputs(spark, data_dir, None)
     samples, segments = ingest_frames(acc, gyro, labels)
     spans = samples.groupBy("id", "session").agg(
         F.count(F.lit(1)).alias("n_samples"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))

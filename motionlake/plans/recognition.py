@@ -15,7 +15,7 @@ def labelled_samples(spark: SparkSession, data_dir: str,
                      chunk_ticks: int = DEFAULT_CHUNK_TICKS) -> DataFrame:
     """The samples ingest would store (aligned, session-clipped), each tagged with the
     exercise of its label segment (NULL for rest)."""
-    acc, gyro, labels = ingest._raw_inputs(spark, data_dir, None)
+    acc, gyro, labels = ingest.raw_inputs(spark, data_dir, None)
     samples, segments = ingest.ingest_frames(acc, gyro, labels, chunk_ticks)
     return annotate_samples(samples, segments)
 
