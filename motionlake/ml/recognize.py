@@ -23,6 +23,8 @@ distributed by MLlib.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -107,29 +109,36 @@ def forest(num_trees: int = 40, max_depth: int = 10, seed: int = 17) -> Pipeline
     ])
 
 
-def held_out_predictions(features: DataFrame, folds: int = FOLDS, **forest_params) -> DataFrame:
+def held_out_predictions(features: DataFrame, folds: int = FOLDS, parallelism: int = FOLDS,
+                         **forest_params) -> DataFrame:
     """Predict every window with a forest trained on the other subject groups.
 
     ``features`` comes from :func:`window_features` and should be materialized
-    (it is read once per fold). Columns: id, session, window_start, n_samples,
-    pure, fold, exercise_id, predicted_id (NULL means rest), confidence (the
-    forest's probability for its prediction) and correct.
+    (it is read once per fold); up to ``parallelism`` folds are fitted at once.
+    Columns: id, session, window_start, n_samples, pure, fold, exercise_id,
+    predicted_id (NULL means rest), confidence (the forest's probability for
+    its prediction) and correct.
     """
     staged = features.withColumn("fold", subject_fold(folds)).withColumn("code", F.col("code").cast("string"))
     present = sorted(r["fold"] for r in staged.select("fold").distinct().collect())
     if len(present) < 2:
         raise ValueError("held-out scoring needs subjects in at least two groups")
-    parts = []
-    for fold in present:
+
+    def fit_fold(fold: int) -> DataFrame:
         model = forest(**forest_params).fit(staged.where(F.col("fold") != F.lit(fold)))
         codes = model.stages[0].labels
         scored = model.transform(staged.where(F.col("fold") == F.lit(fold)))
         predicted_code = F.element_at(F.array(*[F.lit(int(c)) for c in codes]),
                                       F.col("prediction").cast("int") + 1)
-        parts.append(scored.select(
+        return scored.select(
             *KEYS, "window_start", "n_samples", "pure", "fold", "exercise_id",
             F.when(predicted_code != F.lit(REST_CODE), predicted_code).alias("predicted_id"),
-            F.array_max(vector_to_array("probability")).alias("confidence")))
+            F.array_max(vector_to_array("probability")).alias("confidence"))
+
+    # Folds are independent fits over a small table; as in MLlib's CrossValidator, they are
+    # submitted from parallel threads so their jobs share the cluster instead of queueing.
+    with ThreadPoolExecutor(max_workers=min(len(present), parallelism)) as pool:
+        parts = list(pool.map(fit_fold, present))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
