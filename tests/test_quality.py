@@ -47,7 +47,7 @@ def test_session_order(spark, unstructured, fails):
     assert (quality.check_session_gap(imu(spark, rows)).count() == 1) == fails
 
 
-def test_session_gap_reference_case(spark):
+def test_session_gap_reports_structured_end_after_unstructured_start(spark):
     rows = [sample(1, "structured", 10), sample(1, "unstructured", 9)]
     out = quality.check_session_gap(imu(spark, [("1",) + r[1:] for r in rows])).collect()
     assert [(r.subject_id, r.structured_end, r.unstructured_start) for r in out] == [("1", at(10), at(9))]
