@@ -126,3 +126,19 @@ def test_scores_count_every_window(spark, cohort):
     rest = scores.where(F.col("exercise_id").isNull()).first()
     assert rest["n_windows"] == len(SUBJECTS) * PLAN.count(None) * 3
     assert pd.notna(rest["recall"])
+
+
+def test_window_features_shuffle_by_window_after_partial_aggregation(spark):
+    # Made-up tagged samples for the test: one subject, three windows.
+    rows = [("000001", "structured", f"2016-02-17 16:25:0{s}.000000", 1.0, 2.0, 3.0, 4.0, 5.0, 6.0, code)
+            for s, code in ((0, None), (1, 2), (3, 2), (5, None))]
+    tagged = (spark.createDataFrame(rows, "id string, session string, ts string, ax double, ay double, "
+                                          "az double, gx double, gy double, gz double, exercise_id int")
+              .withColumn("ts", F.to_timestamp("ts")))
+    features = recognize.window_features(tagged)
+    plan = features._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 1
+    assert "id#" in exchanges[0] and "session#" in exchanges[0] and "window#" in exchanges[0]
+    assert "partial_" in plan
+    assert features.count() == 3
