@@ -1,166 +1,183 @@
 """Adaptive context-mixing range coder for 16-bit token ids.
 
-Ids are coded in blocks that start from the same fresh state, so each can be read alone. An id is
-four digits of base 16. For each digit three adaptive distributions make a prediction: by the
-digits before it (order 0), also by the id before (order 1), and by the two ids before (order 2).
-They are averaged with weights that follow how well each of them did lately in this block, and
-the mixed distribution drives a carryless range coder with 32-bit output words.
-
-Many blocks are coded side by side as numpy lanes: step t codes the t-th id of every block.
-All arithmetic is on integers, so every machine reads what another one wrote.
+Ids are coded in blocks that start from the same fresh state, so each can be read alone. Three
+models predict the next id: the id that last followed the two ids before (order 2), the one that
+last followed the id before (order 1), and how often each id has occurred in the block (order 0).
+Their shares of the range are mixed by how often each was right lately at its present confidence.
+An id new to its block is written as 16 plain bits. The mix drives a carryless range coder.
+
+A block is a grid: 64 rows of up to 1024 successive ids. Step t codes the t-th id of every row of
+every block at hand with numpy; rows of a block share what they learn. All arithmetic is on
+integers, so every machine reads what another one wrote.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-BLOCK_IDS = 2048
-LANES = 2048  # blocks side by side: bounds the memory of the distributions to about 200 MB
-ROWS = 1024  # distributions per order and block, by a hash of the context
-BITS = 15  # precision of the distributions
-RATE = 4  # adaption: a distribution moves by 1/16 towards each digit seen
-FLOOR = 24  # least share of a digit in 2**BITS
-MASK = np.uint64(0xFFFFFFFF)
-WORD = np.uint64(32)
-
-#: Row d: the cumulative distribution a digit d pulls towards (entry i: share of digits < i).
-TARGETS = np.where(np.arange(16) <= np.arange(16)[:, None], 0, 1 << BITS).astype(np.int32).clip(max=(1 << BITS) - 1).astype(np.int16)
-ROW = np.dtype("V32")  # a distribution as one item, which numpy copies at once
-EVEN = ((np.arange(16) << BITS) // 16).astype(np.int16)
+ROWS, COLUMNS = 64, 1024
+BLOCK_IDS = ROWS * COLUMNS
+#: Blocks coded side by side: bounds the memory to about 60 MB.
+SIDE_BY_SIDE = 64
+CONTEXTS = 1 << 13
+#: Shares of the range are multiples of 1 / 2**SHARE_BITS.
+SHARE_BITS = 12
+ORDER_2, ORDER_1, ORDER_0, NEW = range(4)
+MASK, WORD = np.uint64(0xFFFFFFFF), np.uint64(32)
 
 
 class _Model:
-    """The distributions, weights and contexts of all lanes."""
-
-    def __init__(self, lanes: int):
-        self.tables = [np.tile(EVEN, lanes * ROWS).view(ROW) for _ in range(3)]
-        self.base = np.arange(lanes, dtype=np.int64) * ROWS
-        self.skill = np.full((3, lanes), 1 << 11, dtype=np.int32)
-        self.flat = np.arange(lanes, dtype=np.int64) * 17
-        self.mixed = np.full((lanes, 17), 1 << BITS, dtype=np.int32)
-        self.floor = (np.arange(16) * FLOOR).astype(np.int32)
-        self.one = self.two = np.zeros(lanes, dtype=np.int64)
-
-    def start_id(self) -> None:
-        self.seeds = 0, self.one * 40503 + 7, (self.one * 31337 + self.two * 60493) + 11
-
-    def predict(self, prefix: np.ndarray) -> None:
-        """Mix the three distributions for the digit after ``prefix`` (1, then the digits so far)."""
-        hashed = prefix * 2654435761
-        self.at = [self.base + (((seed * 2246822519 + hashed) >> 13) & (ROWS - 1)) for seed in self.seeds]
-        self.rows = [table.take(at).view(np.int16).reshape(-1, 16) for table, at in zip(self.tables, self.at)]
-        squared = self.skill.astype(np.int64) ** 2
-        weights = ((squared << 10) // squared.sum(0)).astype(np.int32)
-        weights[0] = 1024 - weights[1] - weights[2]
-        mixed = self.rows[0] * weights[0][:, None]
-        mixed += self.rows[1] * weights[1][:, None]
-        mixed += self.rows[2] * weights[2][:, None]
-        mixed >>= 10
-        mixed *= (1 << BITS) - 16 * FLOOR
-        mixed >>= BITS
-        mixed += self.floor
-        self.mixed[:, :16] = mixed
-
-    def learn(self, digit: np.ndarray) -> None:
-        pull = TARGETS[digit]
-        place = self.flat - np.arange(len(digit)) + digit  # in rows of 16
-        last = digit == 15
-        for k, (table, at, row) in enumerate(zip(self.tables, self.at, self.rows)):
-            flat = row.ravel()
-            high = np.where(last, 1 << BITS, flat[np.minimum(place + 1, flat.size - 1)])
-            self.skill[k] += (high - flat[place] - self.skill[k]) >> 5
-            change = pull - row
-            change >>= RATE
-            change += row
-            table[at] = change.view(ROW).ravel()
-        np.maximum(self.skill, 64, out=self.skill)
-
-    def end_id(self, ids: np.ndarray) -> None:
+    """What the blocks have learnt. ``history`` gets each step's ids, by block and row."""
+
+    def __init__(self, blocks: int):
+        self.blocks = blocks
+        self.block = np.repeat(np.arange(blocks), ROWS)
+        self.after = [np.zeros(blocks * CONTEXTS, np.int32) for _ in range(2)]  # confidence and id
+        self.one = self.two = np.zeros(blocks * ROWS, np.int64)
+        self.outcomes = np.tile(np.array([2, 2, 2, 10]), (blocks * 16, 1)).astype(np.int64)
+        self.history = np.zeros((COLUMNS, blocks * ROWS), np.uint16)
+        self.step = self.bits = 0
+        self.below = np.zeros((blocks, 65537), np.int32)
+        self.base = self.block * 65537
+        self.sorted = np.zeros(blocks, np.uint16)
+
+    def predict(self) -> None:
+        """The predicted ids and the bounds of the four shares, for every row."""
+        if self.step and not self.step & (self.step - 1):  # at steps 1, 2, 4, ...: order 0 afresh
+            seen = self.history[:self.step].reshape(self.step, self.blocks, ROWS).transpose(1, 0, 2).reshape(self.blocks, -1)
+            for k, ids in enumerate(seen):
+                np.cumsum(np.bincount(ids, minlength=65536), out=self.below[k, 1:])
+            self.sorted = np.sort(seen, axis=1).ravel()
+            self.bits = seen.shape[1].bit_length() - 1
+        at = self.block * CONTEXTS
+        self.at = at + ((self.one * 2 + self.one // 4096) & (CONTEXTS - 1)), at + (((self.one * 40503 + self.two * 30011) >> 3) & (CONTEXTS - 1))
+        self.told = [table.take(at) for table, at in zip(self.after, self.at)]
+        if not self.step % 4:
+            share = self.outcomes * ((1 << SHARE_BITS) - 4) // self.outcomes.sum(1)[:, None] + 1
+            self.bound = np.zeros((self.blocks * 16, 5), np.int64)
+            np.cumsum(share, axis=1, out=self.bound[:, 1:])
+            self.bound[:, 4] = 1 << SHARE_BITS
+            self.outcomes -= self.outcomes >> 5
+        self.gate = self.block * 16 + (self.told[1] >> 16) * 4 + (self.told[0] >> 16)
+
+    def counted(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of the history that order 0 knows: how many ids are smaller, and how many are equal."""
+        at, below = self.base + ids, self.below.ravel()
+        under = below.take(at)
+        return under, below.take(at + 1) - under
+
+    def share(self, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at, bound = self.gate * 5 + kind, self.bound.ravel()
+        start = bound.take(at)
+        return start, bound.take(at + 1) - start
+
+    def learn(self, ids: np.ndarray, kind: np.ndarray) -> None:
+        for table, at, told in zip(self.after, self.at, self.told):
+            sure = told >> 16
+            right = (told & 0xFFFF) == ids
+            # A right guess gains confidence, a wrong one loses it and is replaced at none.
+            table[at] = np.where(right, told + ((sure < 3) << 16), np.where(sure > 0, told - 65536, ids))
+        self.outcomes += np.bincount(self.gate * 4 + kind, minlength=self.outcomes.size).reshape(-1, 4) * 8
+        self.history[self.step] = ids
         self.two, self.one = self.one, ids
+        self.step += 1
 
 
-def encode(ids: np.ndarray) -> list[bytes]:
-    """Code a (blocks, ids per block) array: one byte string for each block."""
-    return [coded for at in range(0, len(ids), LANES) for coded in _encode(ids[at:at + LANES].astype(np.int64))]
+def _narrow(low: np.ndarray, span: np.ndarray, start: np.ndarray, width: np.ndarray, bits: int | np.ndarray) -> None:
+    """Keep the part [start, start + width) / 2**bits of each range."""
+    span >>= np.asarray(bits).astype(np.uint64)
+    low += span * start.astype(np.uint64)
+    span *= width.astype(np.uint64)
 
 
 def _renew(low: np.ndarray, span: np.ndarray, small: np.ndarray) -> None:
-    """Shift out the top words of the lanes ``small``; a span across a word border is cut there."""
+    """Shift out the top words of the rows ``small``; a span across a word border is cut there."""
     a, b = low[small], span[small]
     crosses = ((a ^ (a + b - np.uint64(1))) >> WORD) != 0
     low[small] = a << WORD
     span[small] = np.where(crosses, np.uint64(1 << 32) - (a & MASK), b) << WORD
 
 
-def _encode(ids: np.ndarray) -> list[bytes]:
-    lanes, steps = ids.shape
-    model = _Model(lanes)
-    low, span = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64)
-    out_lane, out_word = [], []
-    for step in range(steps):
-        model.start_id()
-        now, prefix = np.ascontiguousarray(ids[:, step]), np.ones(lanes, np.int64)
-        for shift in (12, 8, 4, 0):
-            digit = (now >> shift) & 15
-            model.predict(prefix)
-            flat = model.mixed.ravel()
-            start, end = flat[model.flat + digit], flat[model.flat + digit + 1]
-            span >>= np.uint64(BITS)
-            low += span * start.astype(np.uint64)
-            span *= (end - start).astype(np.uint64)
-            small = np.flatnonzero(span <= MASK)
-            if small.size:
-                out_lane.append(small)
-                out_word.append((low[small] >> WORD).astype("<u4"))
-                _renew(low, span, small)
-            model.learn(digit)
-            prefix = prefix * 16 + digit
-        model.end_id(now)
+def encode(ids: np.ndarray) -> list[bytes]:
+    """Code ids (0 to 65535) in blocks of ``BLOCK_IDS``, the last one shorter."""
+    coded = []
+    full = len(ids) // BLOCK_IDS
+    for first in range(0, full, SIDE_BY_SIDE):
+        last = min(full, first + SIDE_BY_SIDE)
+        coded += _encode(ids[first * BLOCK_IDS:last * BLOCK_IDS].reshape(last - first, ROWS, COLUMNS))
+    if rest := len(ids) - full * BLOCK_IDS:
+        columns = -(-rest // ROWS)
+        padded = np.append(ids[full * BLOCK_IDS:], np.zeros(columns * ROWS - rest, ids.dtype))
+        coded += _encode(padded.reshape(1, ROWS, columns))
+    return coded
+
+
+def _encode(grid: np.ndarray) -> list[bytes]:
+    blocks, _, steps = grid.shape
+    by_step = np.ascontiguousarray(grid.reshape(-1, steps).T).astype(np.int64)
+    model, rows = _Model(blocks), blocks * ROWS
+    low, span = np.zeros(rows, np.uint64), np.full(rows, (1 << 64) - 1, np.uint64)
+    out_row, out_word = [], []
+    for ids in by_step:
+        model.predict()
+        under, often = model.counted(ids)
+        kind = np.where(often > 0, ORDER_0, NEW)
+        kind[(model.told[0] & 0xFFFF) == ids] = ORDER_1
+        kind[(model.told[1] & 0xFFFF) == ids] = ORDER_2
+        _narrow(low, span, *model.share(kind), SHARE_BITS)
+        counted, new = kind == ORDER_0, kind == NEW
+        _narrow(low, span, np.where(counted, under, ids * new), np.where(counted, often, 1), counted * model.bits + new * 16)
+        small = np.flatnonzero(span <= MASK)
+        if small.size:
+            out_row.append(small)
+            out_word.append((low[small] >> WORD).astype("<u4"))
+            _renew(low, span, small)
+        model.learn(ids, kind)
     for word in (low >> WORD, low & MASK):
-        out_lane.append(np.arange(lanes))
+        out_row.append(np.arange(rows))
         out_word.append(word.astype("<u4"))
-    lane = np.concatenate(out_lane)
-    words = np.concatenate(out_word)[np.argsort(lane, kind="stable")].tobytes()
-    ends = (np.cumsum(np.bincount(lane, minlength=lanes)) * 4).tolist()
-    return [words[a:b] for a, b in zip([0, *ends], ends)]
+    row = np.concatenate(out_row)
+    words = np.concatenate(out_word)[np.argsort(row, kind="stable")]
+    sizes = np.bincount(row, minlength=rows).reshape(blocks, ROWS)
+    ends = np.cumsum(sizes.sum(1))
+    return [size.astype("<u2").tobytes() + words[end - size.sum():end].tobytes() for size, end in zip(sizes, ends)]
 
 
-def decode(coded: list[bytes], ids_per_block: int) -> np.ndarray:
-    """The (blocks, ids per block) array that ``encode`` was given."""
-    parts = [_decode(coded[at:at + LANES], ids_per_block) for at in range(0, len(coded), LANES)]
-    return np.concatenate(parts) if parts else np.zeros((0, ids_per_block), np.int64)
+def decode(coded: list[bytes], n_ids: int) -> np.ndarray:
+    """The ``n_ids`` ids that ``encode`` was given."""
+    full, rest = divmod(n_ids, BLOCK_IDS)
+    parts = [_decode(coded[at:min(full, at + SIDE_BY_SIDE)], COLUMNS) for at in range(0, full, SIDE_BY_SIDE)]
+    if rest:
+        parts.append(_decode(coded[full:], -(-rest // ROWS))[:rest])
+    return np.concatenate(parts) if parts else np.zeros(0, np.uint16)
 
 
 def _decode(coded: list[bytes], steps: int) -> np.ndarray:
-    lanes = len(coded)
-    model = _Model(lanes)
-    words = np.frombuffer(b"".join(coded) + bytes(8), "<u4").astype(np.uint64)
-    sizes = np.array([len(c) // 4 for c in coded])
+    blocks = len(coded)
+    model, rows = _Model(blocks), blocks * ROWS
+    sizes = np.concatenate([np.frombuffer(c, "<u2", ROWS) for c in coded]).astype(np.int64)
+    words = np.frombuffer(b"".join(c[2 * ROWS:] for c in coded) + bytes(8), "<u4").astype(np.uint64)
     at = np.cumsum(sizes) - sizes
     code = (words[at] << WORD) | words[at + 1]
     at += 2
-    low, span = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64)
-    ids = np.empty((steps, lanes), np.int64)
-    for step in range(steps):
-        model.start_id()
-        prefix = np.ones(lanes, np.int64)
-        for _ in range(4):
-            model.predict(prefix)
-            span >>= np.uint64(BITS)
-            share = np.minimum((code - low) // span, np.uint64((1 << BITS) - 1)).astype(np.int32)
-            below = (model.mixed[:, :16] <= share[:, None]).view(np.uint64)
-            digit = ((below[:, 0] + below[:, 1]) * np.uint64(0x0101010101010101) >> np.uint64(56)).astype(np.int64) - 1
-            flat = model.mixed.ravel()
-            start, end = flat[model.flat + digit], flat[model.flat + digit + 1]
-            low += span * start.astype(np.uint64)
-            span *= (end - start).astype(np.uint64)
-            small = np.flatnonzero(span <= MASK)
-            if small.size:
-                _renew(low, span, small)
-                code[small] = (code[small] << WORD) | words[at[small]]
-                at[small] += 1
-            model.learn(digit)
-            prefix = prefix * 16 + digit
-        ids[step] = now = prefix - 65536
-        model.end_id(now)
-    return ids.T
+    low, span = np.zeros(rows, np.uint64), np.full(rows, (1 << 64) - 1, np.uint64)
+    for _ in range(steps):
+        model.predict()
+        share = np.minimum((code - low) // (span >> np.uint64(SHARE_BITS)), np.uint64((1 << SHARE_BITS) - 1)).astype(np.int64)
+        gate, bound = model.gate * 5, model.bound.ravel()
+        kind = (share >= bound.take(gate + 1)).astype(np.int64) + (share >= bound.take(gate + 2)) + (share >= bound.take(gate + 3))
+        _narrow(low, span, *model.share(kind), SHARE_BITS)
+        counted, new = kind == ORDER_0, kind == NEW
+        bits = counted * model.bits + new * 16
+        place = np.minimum((code - low) // (span >> bits.astype(np.uint64)), (np.uint64(1) << bits.astype(np.uint64)) - np.uint64(1)).astype(np.int64)
+        ids = np.where(new, place, np.where(kind == ORDER_1, model.told[0], model.told[1]) & 0xFFFF)
+        ids = np.where(counted, model.sorted.take((model.block << model.bits) + place * counted), ids).astype(np.int64)
+        under, often = model.counted(ids)
+        _narrow(low, span, np.where(counted, under, ids * new), np.where(counted, often, 1), bits)
+        small = np.flatnonzero(span <= MASK)
+        if small.size:
+            _renew(low, span, small)
+            code[small] = (code[small] << WORD) | words[at[small]]
+            at[small] += 1
+        model.learn(ids, kind)
+    return np.ascontiguousarray(model.history[:steps].T).ravel()
