@@ -34,6 +34,34 @@ def stored(df: DataFrame, purpose: str, **options: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Rows of one or two numbers that may be broadcast: about 100 MB.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def if_small(df: DataFrame) -> DataFrame:
+    """A stored table of a few numbers per row, marked for broadcast if its row count allows."""
+    return F.broadcast(df) if df.count() <= MAX_BROADCAST_ROWS else df
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """(node, component) for links (a, b): the smallest node that each one can reach.
+
+    Every node takes the smallest label around it, then the label of its label, until nothing
+    changes: rounds grow with the logarithm of a component's width. Nodes without links are absent.
+    """
+    both = edges.select(F.col("a").alias("node"), F.col("b").alias("other")).union(edges.select("b", "a"))
+    both = stored(both.where("node != other").distinct(), "links")
+    labels = stored(both.groupBy("node").agg(F.least("node", F.min("other")).alias("component")), "labels")
+    while True:
+        around = both.join(labels.select(F.col("node").alias("other"), "component"), "other").groupBy("node").agg(F.min("component").alias("seen"))
+        nearer = labels.join(around, "node").select("node", F.least("component", "seen").alias("nearer"), "component")
+        up = labels.select(F.col("node").alias("nearer"), F.col("component").alias("up"))
+        after = stored(nearer.join(up, "nearer").select("node", F.col("up").alias("component"), (F.col("up") != F.col("component")).alias("moved")), "labels")
+        labels = after.select("node", "component")
+        if after.where("moved").isEmpty():
+            return labels
+
+
 def tokenizer_dir(path: str | None = None) -> str:
     """The folder of vocabulary files: an argument, or the TOKENIZER_DIR environment variable."""
     found = path or os.environ.get("TOKENIZER_DIR")

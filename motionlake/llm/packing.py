@@ -111,10 +111,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     rest = [c for c in pieces.columns if c != "length"]
     order = [c for c in ("doc_id", "piece") if c in rest]
-    pieces = stored(pieces, "pieces")
+    pieces = stored(pieces, "pieces", compression="zstd")
     # Ties of a length are spread by the other keys, so a frequent length fills many partitions.
     ranged = pieces.repartitionByRange("length", *order).sortWithinPartitions("length", *order)
-    kept = stored(ranged.select("length", *rest, F.monotonically_increasing_id().alias("_row")), "packing")
+    kept = stored(ranged.select("length", *rest, F.monotonically_increasing_id().alias("_row")), "packing", compression="zstd")
     part = F.shiftright("_row", 33)
     # Rows of one length lie side by side in each range partition: few groups in all.
     groups = kept.groupBy("length", part.alias("_part")).agg(F.min("_row").alias("_first"), F.count("*").alias("_count"))

@@ -38,10 +38,14 @@ VOTERS = ("signs", "decorated words", "bare signs", "capitals", "shouted words",
 TRUSTED = 0.9999
 #: Documents that the linear scorer is fitted on, at most about as many.
 SAMPLE_DOCS = 16_000
+#: A document is rejected from this probability on: clean documents are worth more than a miss.
+REJECT_FROM = 0.9
 BUCKETS = 1 << 18
 BEGINNINGS = 4, 6
 STEPS = 250
-PENALTY = 1e-4
+PENALTY = 1e-5
+#: Chi-square of a feature that tells rejected documents from others.
+LEAST_CHI2 = 30
 
 
 def votes(text: str) -> list[int]:
@@ -107,9 +111,18 @@ def estimate_accuracies(patterns: list[tuple[tuple[int, ...], int]], rounds: int
 
 
 def fit_linear(rows: list[np.ndarray], target: np.ndarray) -> tuple[np.ndarray, float]:
-    """Logistic regression over rows of feature numbers, by Adam on the whole sample."""
+    """Logistic regression over rows of feature numbers, by Adam on the whole sample.
+
+    Only evidence against a document counts, so a long one cannot outweigh a defect by being long.
+    Features whose share of rejected documents may be chance take no part, as the fit would learn
+    single documents by heart from them.
+    """
     index = np.concatenate(rows) if rows else np.zeros(0, int)
     row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    rate = np.clip(target.mean() if len(rows) else 0.5, 1e-3, 1 - 1e-3)
+    seen, bad = np.bincount(index, minlength=BUCKETS), np.bincount(index, target[row], BUCKETS)
+    telling = np.maximum(bad - seen * rate, 0) ** 2 > LEAST_CHI2 * rate * (1 - rate) * np.maximum(seen, 1)
+    index, row = index[telling[index]], row[telling[index]]
     # Both kinds of documents weigh the same in all.
     worth = target / max(target.sum(), 1e-9) + (1 - target) / max((1 - target).sum(), 1e-9)
     weights = np.zeros(BUCKETS + 1)
@@ -122,6 +135,7 @@ def fit_linear(rows: list[np.ndarray], target: np.ndarray) -> tuple[np.ndarray,
         mean += 0.1 * (slope - mean)
         spread += 0.01 * (slope ** 2 - spread)
         weights -= 0.08 * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-9)
+        np.maximum(weights[:-1], 0, out=weights[:-1])
     return weights[:-1].astype(np.float32), float(weights[-1])
 
 
@@ -203,4 +217,4 @@ def classify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     model = fit(documents, read_table(spark, data_dir, "labels"))
     scored = documents.select("doc_id", reject_probability("text", model).alias("reject_score"))
-    return scored.withColumn("kept", F.col("reject_score") < 0.5)
+    return scored.withColumn("kept", F.col("reject_score") < REJECT_FROM)
