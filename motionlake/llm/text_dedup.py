@@ -6,8 +6,11 @@ number of bits in which two sketches differ estimates a high similarity closely,
 candidates go without a look at their sets. Links are confirmed on the full shingle sets.
 
 Large groups are never paired up. Documents with equal sets count as one. In each bucket every
-document is first compared with one leader; only documents that the links so far leave in
-different components are then compared with each other, until no such pair is unchecked.
+document is first compared with one leader, twice with different ones. What is then left are
+buckets that hold several components. Their documents are joined by their rarest shingles: of two
+sets with the wanted similarity, the rarest tenth of the smaller one and the rarest fifth of the
+larger one have a shingle in common, so no link is lost and texts that only share a passage, however
+many there are, don't meet.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motionlake.llm.common import components, if_small, read_table, stored, whole_texts
@@ -85,8 +88,8 @@ def differing_bits(one: str, other: str) -> Column:
     return sum((F.bit_count(F.col(f"{one}.sketch")[k].bitwiseXOR(F.col(f"{other}.sketch")[k])) for k in range(SKETCH_WORDS)), F.lit(0))
 
 
-def confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets have 100 * intersection >= percent * union."""
+def full_sets(doc_ids: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """(doc_id, hashes): the whole shingle sets of the named documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
@@ -96,15 +99,40 @@ def confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
                 yield pa.record_batch([part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)))],
                                       ["doc_id", "hashes"])
 
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
-    sets = texts.join(if_small(wanted), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(run, "doc_id long, hashes array<long>")
-    sets = stored(sets, "shingle-sets")
+    wanted = stored(doc_ids.distinct(), "candidates")
+    sets = texts.join(if_small(wanted), "doc_id", "left_semi").select("doc_id", "text")
+    return stored(sets.mapInArrow(run, "doc_id long, hashes array<long>"), "shingle-sets")
+
+
+def confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets have 100 * intersection >= percent * union."""
+    sets = full_sets(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")), texts, words)
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("hashes").alias(f"_{name}"))
     both = pairs.join(side("b"), "b").join(side("a"), "a")
     shared = F.size(F.array_intersect("_a", "_b"))
     return both.where(100 * shared >= percent * (F.size("_a") + F.size("_b") - shared)).select("a", "b")
 
 
+def pairs_by_rare_shingles(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """All pairs (a, b) of ``members`` (doc_id, component) in different components that can reach
+    the similarity, and few others."""
+    sets = full_sets(members.select("doc_id"), texts, words).join(members, "doc_id")
+    each = sets.select("doc_id", "component", F.size("hashes").alias("n"), F.explode("hashes").alias("hash"))
+    common = each.groupBy("hash").agg(F.count("*").alias("docs")).where("docs > 1")
+    own = Window.partitionBy("doc_id")
+    # Shingles of one document only are its rarest, but no other document has them.
+    place = F.row_number().over(own.orderBy("docs", "hash")) + F.col("n") - F.count("*").over(own)
+    each = each.join(common, "hash").withColumn("place", place)
+    each = each.where(F.col("place") <= F.col("n") - F.ceil(percent * F.col("n") / 100.0) + 1)
+    each = stored(each.select("doc_id", "component", "n", "hash", "place"), "rare-shingles")
+    small = each.where(F.col("place") <= F.col("n") - F.ceil(2 * percent * F.col("n") / (100.0 + percent)) + 1)
+    x, y = small.alias("x"), each.alias("y")
+    ordered = (F.col("x.n") < F.col("y.n")) | ((F.col("x.n") == F.col("y.n")) & (F.col("x.doc_id") != F.col("y.doc_id")))
+    met = x.join(y, (F.col("x.hash") == F.col("y.hash")) & (F.col("x.component") != F.col("y.component")) & ordered
+                 & (100 * F.col("x.n") >= percent * F.col("y.n")))
+    return met.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
 def near_duplicates(texts: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for rows (doc_id, text) with distinct ids.
 
@@ -135,14 +163,10 @@ def near_duplicates(texts: DataFrame, words: int = 5, percent: int = 80) -> Data
             led = groups.select(F.col("node").alias("leader"), F.col("component").alias("_leading"))
             pairs = placed.join(led, "leader").where("component != _leading").groupBy("doc_id").agg(F.min("leader").alias("leader"))
             pairs = pairs.select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b")).distinct()
-            one, other = sketches.alias("x"), sketches.alias("y")
-            pairs = pairs.join(one, F.col("a") == F.col("x.doc_id")).join(other, F.col("b") == F.col("y.doc_id")).where(differing_bits("x", "y") <= limit)
         else:
-            full = placed.join(sketches, "doc_id")
-            one, other = full.alias("x"), full.alias("y")
-            pairs = one.join(other, (F.col("x.band") == F.col("y.band")) & (F.col("x.doc_id") < F.col("y.doc_id"))
-                             & (F.col("x.component") != F.col("y.component")) & (differing_bits("x", "y") <= limit))
-            pairs = pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+            pairs = pairs_by_rare_shingles(placed.select("doc_id", "component").distinct(), texts, words, percent)
+        one, other = sketches.alias("x"), sketches.alias("y")
+        pairs = pairs.join(one, F.col("a") == F.col("x.doc_id")).join(other, F.col("b") == F.col("y.doc_id")).where(differing_bits("x", "y") <= limit)
         pairs = pairs.select("a", "b")
         pairs = stored(pairs if checked is None else pairs.join(checked, ["a", "b"], "left_anti"), "pairs")
         if pairs.isEmpty():
