@@ -9,8 +9,8 @@ Large groups are never paired up. Documents with equal sets count as one. In eac
 document is first compared with one leader, twice with different ones. What is then left are
 buckets that hold several components. Their documents are joined by their rarest shingles: of two
 sets with the wanted similarity, the rarest tenth of the smaller one and the rarest fifth of the
-larger one have a shingle in common, so no link is lost and texts that only share a passage, however
-many there are, don't meet.
+larger one have a shingle in common. There the odd sketches are those of the whole sets: they never
+differ in more bits than the sets differ in shingles, so they rule out pairs without losing a link.
 """
 
 from __future__ import annotations
@@ -49,11 +49,19 @@ def sample_set(hashes: np.ndarray) -> np.ndarray:
 def odd_sketches(samples: np.ndarray) -> np.ndarray:
     """One row of 64-bit words for each row of samples: the parity of how many fall on each bit."""
     place = mixed(samples.astype(np.uint64) * np.uint64(SAMPLES) + np.arange(SAMPLES, dtype=np.uint64)) % np.uint64(SKETCH_BITS)
-    flat = (np.arange(len(samples))[:, None] * SKETCH_BITS + place.astype(np.int64)).ravel()
-    odd = np.bincount(flat, minlength=len(samples) * SKETCH_BITS) & 1
+    return parities(np.repeat(np.arange(len(samples)), SAMPLES), place.ravel(), len(samples))
+
+
+def parities(row: np.ndarray, place: np.ndarray, rows: int) -> np.ndarray:
+    """For each row, as 64-bit words: whether an odd number of its places is equal to each bit."""
+    odd = np.bincount(row * SKETCH_BITS + place.astype(np.int64), minlength=rows * SKETCH_BITS) & 1
     return np.packbits(odd.astype(np.uint8)).view("<i8").reshape(-1, SKETCH_WORDS)
 
 
+def list_column(rows: np.ndarray) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(pa.array(rows.view(np.int64).ravel()), rows.shape[1]).cast(pa.list_(pa.int64()))
+
+
 def most_differing_bits(similarity: float) -> int:
     """Differing sketch bits to expect of two sets whose similarity is ``MARGIN`` below."""
     apart = 2 * SAMPLES * (1 - max(similarity - MARGIN, 0))
@@ -75,9 +83,8 @@ def fingerprints(texts: DataFrame, words: int) -> DataFrame:
             bands = np.zeros((len(table), BANDS), np.uint64)
             for k in range(BAND_SIZE):
                 bands = mixed(bands * np.uint64(31) + table[:, k::BAND_SIZE] + np.arange(BANDS, dtype=np.uint64))
-            lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.view(np.int64).ravel()), x.shape[1]).cast(pa.list_(pa.int64()))
-                     for x in (bands, odd_sketches(table))]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), *lists],
+            yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
+                                   list_column(bands), list_column(odd_sketches(table))],
                                   ["doc_id", "n_shingles", "set_key", "bands", "sketch"])
 
     return texts.select("doc_id", "text").mapInArrow(
@@ -89,19 +96,21 @@ def differing_bits(one: str, other: str) -> Column:
 
 
 def full_sets(doc_ids: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """(doc_id, hashes): the whole shingle sets of the named documents."""
+    """(doc_id, hashes, sketch): the whole shingle sets of the named documents and their odd sketches."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 found = [x.view(np.int64) for x in shingle_sets(part.column("text"), words)]
                 ends = np.cumsum([0, *map(len, found)])
-                yield pa.record_batch([part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)))],
-                                      ["doc_id", "hashes"])
+                hashes = np.concatenate(found)
+                sketch = parities(np.repeat(np.arange(len(found)), np.diff(ends)), hashes & (SKETCH_BITS - 1), len(found))
+                yield pa.record_batch([part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes)),
+                                       list_column(sketch)], ["doc_id", "hashes", "sketch"])
 
     wanted = stored(doc_ids.distinct(), "candidates")
     sets = texts.join(if_small(wanted), "doc_id", "left_semi").select("doc_id", "text")
-    return stored(sets.mapInArrow(run, "doc_id long, hashes array<long>"), "shingle-sets")
+    return stored(sets.mapInArrow(run, "doc_id long, hashes array<long>, sketch array<long>"), "shingle-sets")
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -117,19 +126,19 @@ def pairs_by_rare_shingles(members: DataFrame, texts: DataFrame, words: int, per
     """All pairs (a, b) of ``members`` (doc_id, component) in different components that can reach
     the similarity, and few others."""
     sets = full_sets(members.select("doc_id"), texts, words).join(members, "doc_id")
-    each = sets.select("doc_id", "component", F.size("hashes").alias("n"), F.explode("hashes").alias("hash"))
+    each = sets.select("doc_id", "component", "sketch", F.size("hashes").alias("n"), F.explode("hashes").alias("hash"))
     common = each.groupBy("hash").agg(F.count("*").alias("docs")).where("docs > 1")
     own = Window.partitionBy("doc_id")
     # Shingles of one document only are its rarest, but no other document has them.
     place = F.row_number().over(own.orderBy("docs", "hash")) + F.col("n") - F.count("*").over(own)
     each = each.join(common, "hash").withColumn("place", place)
     each = each.where(F.col("place") <= F.col("n") - F.ceil(percent * F.col("n") / 100.0) + 1)
-    each = stored(each.select("doc_id", "component", "n", "hash", "place"), "rare-shingles")
+    each = stored(each.select("doc_id", "component", "sketch", "n", "hash", "place"), "rare-shingles")
     small = each.where(F.col("place") <= F.col("n") - F.ceil(2 * percent * F.col("n") / (100.0 + percent)) + 1)
     x, y = small.alias("x"), each.alias("y")
     ordered = (F.col("x.n") < F.col("y.n")) | ((F.col("x.n") == F.col("y.n")) & (F.col("x.doc_id") != F.col("y.doc_id")))
     met = x.join(y, (F.col("x.hash") == F.col("y.hash")) & (F.col("x.component") != F.col("y.component")) & ordered
-                 & (100 * F.col("x.n") >= percent * F.col("y.n")))
+                 & ((100 + percent) * differing_bits("x", "y") <= (100 - percent) * (F.col("x.n") + F.col("y.n"))))
     return met.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
 
 
