@@ -59,35 +59,46 @@ def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return hashes
 
 
+class Words:
+    """The words of a batch of texts: their hashes, and where they and the texts begin and end.
+
+    Word i is ``data[starts[i]:ends[i]]``; text k has the words ``firsts[k]`` to ``firsts[k + 1]``.
+    """
+
+    def __init__(self, texts: pa.Array):
+        texts = texts.cast(pa.string()).fill_null("")
+        bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
+        content = texts.buffers()[2]
+        data = np.frombuffer(content, np.uint8) if content else np.zeros(0, np.uint8)
+        self.data, bounds = data[bounds[0]:bounds[-1]], bounds - bounds[0]
+        inside = ~SPACE[self.data]
+        begins = inside.copy()
+        begins[1:] &= ~inside[:-1]
+        edges = bounds[:-1][bounds[:-1] < len(inside)]
+        begins[edges] = inside[edges]
+        stops = inside.copy()
+        stops[:-1] &= ~inside[1:]
+        last = bounds[1:][bounds[1:] > 0] - 1
+        stops[last] = inside[last]
+        self.starts, self.ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
+        self.hashes = _word_hashes(self.data, self.starts, self.ends)
+        self.firsts = np.searchsorted(self.starts, bounds)
+
+
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The sorted distinct hashes of each text's shingles of ``words`` words.
 
     A text with fewer words has its whole sequence as one; null or no words give an empty set.
     """
-    texts = texts.cast(pa.string()).fill_null("")
-    bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
-    content = texts.buffers()[2]
-    data = np.frombuffer(content, np.uint8) if content else np.zeros(0, np.uint8)
-    data, bounds = data[bounds[0]:bounds[-1]], bounds - bounds[0]
-    inside = ~SPACE[data]
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
-    edges = bounds[:-1][bounds[:-1] < len(data)]
-    begins[edges] = inside[edges]
-    stops = inside.copy()
-    stops[:-1] &= ~inside[1:]
-    last = bounds[1:][bounds[1:] > 0] - 1
-    stops[last] = inside[last]
-    starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    hashes = _word_hashes(data, starts, ends)
+    found = Words(texts)
+    hashes, firsts = found.hashes, found.firsts
     chained = hashes[:max(0, len(hashes) - words + 1)]
     for k in range(1, words):
         chained = mixed(chained * np.uint64(BASE) + hashes[k:k + len(chained)])
-    firsts = np.searchsorted(starts, bounds)
     for first, upto in zip(firsts[:-1].tolist(), firsts[1:].tolist()):
         if upto - first >= words:
-            found = np.sort(chained[first:upto - words + 1])
-            yield found[np.append(True, found[1:] != found[:-1])]
+            own = np.sort(chained[first:upto - words + 1])
+            yield own[np.append(True, own[1:] != own[:-1])]
         elif upto > first:
             whole = hashes[first:first + 1]
             for k in range(first + 1, upto):
