@@ -43,8 +43,12 @@ def wall_clock(text: Column) -> Column:
     return F.when(cut.rlike(VALID_TEXT), cut.try_cast("timestamp_ntz"))
 
 
+#: Years whose clock changes are listed in advance; in others every time is checked exactly.
+FIRST_YEAR, LAST_YEAR = 1900, 2100
+
+
 @functools.lru_cache(maxsize=16)
-def transition_dates(zone: str = RAW_ZONE, first_year: int = 1900, last_year: int = 2100) -> tuple:
+def transition_dates(zone: str = RAW_ZONE, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> tuple:
     """Local dates on which ``zone`` changes its UTC offset, derived from the zone rules.
 
     Only wall times on these dates can be non-existent or ambiguous, so the
@@ -91,7 +95,7 @@ def dst_problem(wall: Column, zone: str = RAW_ZONE) -> Column:
     dates = transition_dates(zone)
     if not dates:
         return _dst_exact(wall, zone)
-    return F.when(F.to_date(wall).isin(list(dates)), _dst_exact(wall, zone))
+    return F.when(F.to_date(wall).isin(list(dates)) | ~F.year(wall).between(FIRST_YEAR, LAST_YEAR), _dst_exact(wall, zone))
 
 
 def instant(wall: Column, zone: str = RAW_ZONE) -> Column:

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from motionlake.constants import ACC_CHANNELS, CHANNELS, DEFAULT_CHUNK_TICKS, GYRO_CHANNELS, STEP_US
 from motionlake.operators.chunked import chunk_carries, present
-from motionlake.operators.joins import join_per_key
+from motionlake.operators.joins import computed_once, join_per_key
 from motionlake.sources.raw import ORDER_COL, with_order
 
 AXES = ("x", "y", "z")
@@ -87,9 +87,9 @@ def grid_bounds(bounds: DataFrame) -> DataFrame:
 
 
 def subject_grids(acc: DataFrame, gyro: DataFrame) -> DataFrame:
-    """(id, start_us, n_ticks) per subject, cached: it sizes the broadcast of every join
-    that needs a subject's grid origin, and is computed once for all of them."""
-    return grid_bounds(recording_bounds(acc, gyro)).cache()
+    """(id, start_us, n_ticks) per subject, computed once for every join that needs a
+    subject's grid origin."""
+    return computed_once(grid_bounds(recording_bounds(acc, gyro)))
 
 
 def grid_rows(acc: DataFrame, gyro: DataFrame, chunk_ticks: int = DEFAULT_CHUNK_TICKS,

@@ -43,9 +43,10 @@ def check_inputs(spark: SparkSession, data_dir: str, subject: str | None = None)
         inv = inv.where(F.col("id") == F.lit(subject))
     bad = inv.where((F.col("has_structured") | F.col("has_unstructured"))
                     & ~(F.col("has_acc") & F.col("has_gyro")))
-    missing = [r["id"] for r in bad.select("id").limit(20).collect()]
-    if missing:
-        raise MissingSensorFile(f"labelled subjects without both sensor files: {missing}")
+    found = bad.agg(F.count("*").alias("n"), F.slice(F.array_sort(F.collect_set("id")), 1, 20).alias("some")).first()
+    if found["n"]:
+        raise MissingSensorFile(f"{found['n']} labelled subjects without both sensor files, first {found['some']}; "
+                                "raw_inventory lists all")
 
 
 def raw_inputs(spark: SparkSession, data_dir: str, subject: str | None):
@@ -56,7 +57,7 @@ def raw_inputs(spark: SparkSession, data_dir: str, subject: str | None):
     labels = tables.raw_labels(spark, data_dir)
     if subject is not None:
         # The name test can be pushed to the Parquet reader; the exact id test follows.
-        acc, gyro, labels = (df.where(F.col("file_path").contains(f"-{subject}_"))
+        acc, gyro, labels = (df.where(F.col("file_path").contains(f"-{subject}"))
                              for df in (acc, gyro, labels))
     acc = scan_accelerometer(acc, RAW_ZONE, keep_order=True)
     gyro = scan_gyroscope(gyro, RAW_ZONE, keep_order=True)
@@ -119,6 +120,7 @@ def ingest_one_subject(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_imu(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ingested samples in a fresh sample table (append) and read them back."""
+    check_inputs(spark, data_dir)
     samples, _ = ingest_frames(*raw_inputs(spark, data_dir, None))
     path = f"{shared_dir(spark, 'sink-imu')}/{SAMPLES_DIR}"
     wh.write_samples(samples, path, "append")
@@ -171,6 +173,7 @@ def ingest_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ingested (subject, session): samples, duration, exercise share and local start date."""
+    check_inputs(spark, data_dir)
     acc, gyro, labels = raw_inputs(spark, data_dir, None)
     samples, segments = ingest_frames(acc, gyro, labels)
     spans = samples.groupBy("id", "session").agg(

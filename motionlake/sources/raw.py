@@ -9,7 +9,7 @@ A raw data set is a folder of small Parquet files, one per subject and stream
   carries the relative ``file_path`` it came from.
 
 Both keep a hidden ``_ord`` column, the row's position in table order
-(a hash of the source file, the row index within it), which decides which
+(the name of the source file, the row index within it), which decides which
 row wins when a subject repeats a time.
 """
 
@@ -31,10 +31,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _order_column() -> Column:
-    # Two longs instead of the path text keep shuffled rows small. All rows of one
-    # subject's stream come from one file, so only the row index orders them.
-    return F.struct(F.xxhash64(F.col("_metadata.file_path")).alias("src"),
+def order_column() -> Column:
+    # Part files of a table are read in any order, but their names tell their place.
+    return F.struct(F.col("_metadata.file_name").alias("src"),
                     F.col("_metadata.row_index").alias("row")).alias(ORDER_COL)
 
 
@@ -44,7 +43,7 @@ def read_raw_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.parquet(path)
-    return df.select("*", _order_column())
+    return df.select("*", order_column())
 
 
 def read_raw_folder(spark: SparkSession, root: str, stream: str, schema=None) -> DataFrame:
@@ -57,14 +56,14 @@ def read_raw_folder(spark: SparkSession, root: str, stream: str, schema=None) ->
         reader = reader.schema(schema)
     df = reader.parquet(f"{root.rstrip('/')}/{stream}")
     rel = F.regexp_extract(F.col("_metadata.file_path"), rf"/({stream}/.*)$", 1)
-    return df.select(rel.alias("file_path"), "*", _order_column())
+    return df.select(rel.alias("file_path"), "*", order_column())
 
 
 def with_order(df: DataFrame) -> DataFrame:
     """Ensure a table-order column exists (row position for in-memory inputs)."""
     if ORDER_COL in df.columns:
         return df
-    return df.withColumn(ORDER_COL, F.struct(F.lit(0).cast("long").alias("src"),
+    return df.withColumn(ORDER_COL, F.struct(F.lit("").alias("src"),
                                              F.monotonically_increasing_id().alias("row")))
 
 

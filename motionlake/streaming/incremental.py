@@ -19,9 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionlake.constants import RAW_ACC_SCHEMA, RAW_GYRO_SCHEMA, RAW_LABEL_SCHEMA
+from motionlake.constants import IMU_SCHEMA, RAW_ACC_SCHEMA, RAW_GYRO_SCHEMA, RAW_LABEL_SCHEMA, SEGMENT_SCHEMA
 from motionlake.functions.paths import file_kind, subject_id
-from motionlake.operators.joins import join_per_key
 from motionlake.operators.segments import label_segments
 from motionlake.plans.ingest import SAMPLES_DIR, SEGMENTS_DIR, ingest_frames
 from motionlake.session import shared_dir
@@ -31,33 +30,32 @@ from motionlake.streaming.sources import table_stream
 
 #: Staged raw rows: one wide schema for the three raw streams.
 STAGED_SCHEMA = ("file_path STRING, Timestamp STRING, v1 DOUBLE, v2 DOUBLE, v3 DOUBLE, "
-                 "_ord STRUCT<src: BIGINT, row: BIGINT>, batch BIGINT")
+                 "_ord STRUCT<src: STRING, row: BIGINT>, batch BIGINT, subject STRING")
 
 
 def _stage(batch: DataFrame, batch_id: int, staged: str) -> None:
-    ordered = batch.withColumn(ORDER_COL, F.struct(F.lit(batch_id).cast("long").alias("src"),
-                                                   F.monotonically_increasing_id().alias("row")))
-    ordered.write.mode("overwrite").parquet(f"{staged}/batch={batch_id}")
+    placed = batch.withColumn("subject", subject_id(F.col("file_path")))
+    placed.write.mode("overwrite").partitionBy("subject").parquet(f"{staged}/batch={batch_id}")
 
 
-def _staged_rows(spark: SparkSession, staged: str) -> DataFrame:
-    return spark.read.schema(STAGED_SCHEMA).parquet(staged)
-
-
-def _touched(batch: DataFrame) -> DataFrame:
-    return batch.select(subject_id(F.col("file_path")).alias("id")).distinct()
+def _touched_rows(spark: SparkSession, staged: str, batch_id: int) -> DataFrame:
+    """Everything staged so far of the subjects that a batch touches; other folders are not read."""
+    rows = spark.read.schema(STAGED_SCHEMA).parquet(staged)
+    # A batch touches no more subjects than it has files.
+    subjects = [r["subject"] for r in rows.where(F.col("batch") == batch_id).select("subject").distinct().collect()]
+    return rows.where(F.col("subject").isin(subjects)).drop("batch", "subject")
 
 
 def _raw_union(spark: SparkSession, data_dir: str) -> DataFrame:
     acc = table_stream(spark, data_dir, "accel_samples", RAW_ACC_SCHEMA).select(
         "file_path", "Timestamp", F.col("Accelerometer_X").alias("v1"),
-        F.col("Accelerometer_Y").alias("v2"), F.col("Accelerometer_Z").alias("v3"))
+        F.col("Accelerometer_Y").alias("v2"), F.col("Accelerometer_Z").alias("v3"), ORDER_COL)
     gyro = table_stream(spark, data_dir, "gyro_samples", RAW_GYRO_SCHEMA).select(
         "file_path", "Timestamp", F.col("Gyroscope_X").alias("v1"),
-        F.col("Gyroscope_Y").alias("v2"), F.col("Gyroscope_Z").alias("v3"))
+        F.col("Gyroscope_Y").alias("v2"), F.col("Gyroscope_Z").alias("v3"), ORDER_COL)
     labels = table_stream(spark, data_dir, "label_samples", RAW_LABEL_SCHEMA).select(
         "file_path", "Timestamp", F.col("Exercise").alias("v1"),
-        F.lit(None).cast("double").alias("v2"), F.lit(None).cast("double").alias("v3"))
+        F.lit(None).cast("double").alias("v2"), F.lit(None).cast("double").alias("v3"), ORDER_COL)
     return acc.unionByName(gyro).unionByName(labels)
 
 
@@ -85,13 +83,11 @@ def stream_ingest(spark: SparkSession, data_dir: str, warehouse: str, work: str)
     """Ingest raw files continuously into ``warehouse``; each batch re-ingests the subjects it
     touched from all rows staged so far."""
     staged = f"{work}/staged"
+    spark.createDataFrame([], IMU_SCHEMA).write.mode("ignore").parquet(f"{warehouse}/{SAMPLES_DIR}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _stage(batch, batch_id, staged)
-        touched = _touched(spark.read.schema(STAGED_SCHEMA).parquet(f"{staged}/batch={batch_id}"))
-        rows = join_per_key(_staged_rows(spark, staged)
-                            .withColumn("id", subject_id(F.col("file_path"))), touched, "id", "left_semi")
-        acc, gyro, labels = _split(rows.drop("id"))
+        acc, gyro, labels = _split(_touched_rows(spark, staged, batch_id))
         samples, segments = ingest_frames(scan_accelerometer(acc, keep_order=True),
                                           scan_gyroscope(gyro, keep_order=True),
                                           scan_labels(labels, keep_order=True))
@@ -111,18 +107,15 @@ def stream_ingest_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_segments(spark: SparkSession, data_dir: str, out: str, work: str) -> None:
     """Keep the stored segment table up to date while label rows arrive."""
     staged = f"{work}/staged"
+    spark.createDataFrame([], SEGMENT_SCHEMA).write.mode("ignore").parquet(out)
     labels_stream = table_stream(spark, data_dir, "label_samples", RAW_LABEL_SCHEMA).select(
         "file_path", "Timestamp", F.col("Exercise").alias("v1"),
-        F.lit(None).cast("double").alias("v2"), F.lit(None).cast("double").alias("v3"))
+        F.lit(None).cast("double").alias("v2"), F.lit(None).cast("double").alias("v3"), ORDER_COL)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _stage(batch, batch_id, staged)
-        new = spark.read.schema(STAGED_SCHEMA).parquet(f"{staged}/batch={batch_id}")
-        touched = scan_labels(new.select("file_path", "Timestamp", F.col("v1").alias("Exercise"))) \
-            .select("id", "session").distinct()
-        rows = scan_labels(_staged_rows(spark, staged).select(
+        rows = scan_labels(_touched_rows(spark, staged, batch_id).select(
             "file_path", "Timestamp", F.col("v1").alias("Exercise"), ORDER_COL), keep_order=True)
-        rows = join_per_key(rows, touched, ["id", "session"], "left_semi")
         wh.write_segments(label_segments(rows), out, "overwrite")
 
     _run(labels_stream, handle, f"{work}/checkpoint")

@@ -24,7 +24,9 @@ ALERTS_SCHEMA = "id STRING, ts TIMESTAMP, sensor STRING, peak DOUBLE"
 
 
 def run_to_end(df: DataFrame, out: str, checkpoint: str) -> None:
-    """Process everything available now into a Parquet sink, then stop."""
+    """Process everything available now into a Parquet sink, then stop. An empty stream leaves
+    an empty table."""
+    df.sparkSession.createDataFrame([], df.schema).write.mode("ignore").parquet(out)
     query = (df.writeStream.format("parquet").option("path", out)
              .option("checkpointLocation", checkpoint)
              .outputMode("append").trigger(availableNow=True).start())

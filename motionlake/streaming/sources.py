@@ -5,20 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from motionlake.session import configure
+from motionlake.sources.raw import order_column
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, schema,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``table`` in ``folder`` as they arrive.
 
-    The table is either a folder ``<folder>/<table>/`` of files or single
-    ``<table>.parquet`` files dropped into ``folder``; the glob filter keeps
-    other tables in the same folder out of the stream.
+    The table is ``<table>.parquet``, a file or a folder of part files, or several files
+    ``<table>*.parquet``. Rows carry their place in the table, so that its order does not depend
+    on when a file arrives.
     """
     configure(spark)
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{table}*.parquet")
-              .option("recursiveFileLookup", "true"))
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet").select("*", order_column())
