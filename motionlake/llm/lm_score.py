@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motionlake.llm.common import read_table, stored, whole_texts
@@ -175,21 +175,16 @@ def _learn_weights(words: DataFrame, table: np.ndarray) -> np.ndarray:
     return weights.reshape(gates, len(ORDERS))
 
 
-def _spelling_scores(words: DataFrame, table: np.ndarray, weights: np.ndarray) -> DataFrame:
-    """(hash, count, spelt): log10 probability of each word's spelling."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spelling = Spelling(batch.column("word"))
-            cost = np.zeros(len(spelling.bytes))
-            for at in range(0, len(cost), BLOCK):
-                part = slice(at, at + BLOCK)
-                for k, bit, slots in spelling.bits(part):
-                    chance, _, _ = _predict(table, weights, k, bit, slots, 0)
-                    cost[part] += np.log10(np.where(bit == 1, chance, 1 - chance))
-            spelt = np.add.reduceat(cost, spelling.starts) if len(cost) else cost
-            yield pa.record_batch([batch.column("hash"), batch.column("count"), pa.array(spelt)], ["hash", "count", "spelt"])
-
-    return words.mapInArrow(run, "hash long, count long, spelt double")
+def _spelling_scores(words: pa.Array, table: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """log10 probability of each word's spelling."""
+    spelling = Spelling(words)
+    cost = np.zeros(len(spelling.bytes))
+    for at in range(0, len(cost), BLOCK):
+        part = slice(at, at + BLOCK)
+        for k, bit, slots in spelling.bits(part):
+            chance, _, _ = _predict(table, weights, k, bit, slots, 0)
+            cost[part] += np.log10(np.where(bit == 1, chance, 1 - chance))
+    return np.add.reduceat(cost, spelling.starts) if len(cost) else cost
 
 
 def score(texts: DataFrame) -> DataFrame:
@@ -200,31 +195,42 @@ def score(texts: DataFrame) -> DataFrame:
     tokens are its lower-cased words and one end. Null counts as empty: only the end is scored.
     """
     chunks = stored(_chunks(texts).withColumn("chunk", F.monotonically_increasing_id()), "chunks", compression="zstd")
-    each = chunks.select(F.explode(F.arrays_zip("hashes", "groups", "counts", "words")).alias("w")).select("w.*")
-    grouped = each.groupBy(F.col("hashes").alias("hash"), F.col("groups").alias("group")).agg(F.sum("counts").alias("inside"), F.any_value("words").alias("word"))
-    grouped = stored(grouped, "words-by-group", compression="zstd")
-    sizes = {r["group"]: r["n"] for r in grouped.groupBy("group").agg(F.sum("inside").alias("n")).collect()}
-    inside = np.array([max(sizes.get(g, 0), 1) for g in range(GROUPS)])
-    words = stored(grouped.groupBy("hash").agg(F.sum("inside").alias("count"), F.any_value("word").alias("word")), "words", compression="zstd")
-    trained = words.where("count > 0")
+    each = chunks.select("chunk", F.posexplode(F.arrays_zip("hashes", "groups", "counts", "words")).alias("at", "w"))
+    each = each.select("chunk", "at", F.col("w.hashes").alias("hash"), F.col("w.groups").alias("group"), F.col("w.counts").alias("n"), F.col("w.words").alias("word"))
+    # A word has one row per chunk and group, however frequent it is.
+    word, inside = Window.partitionBy("hash").orderBy("group"), Window.partitionBy("hash", "group")
+    whole = word.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    each = each.select("chunk", "at", "hash", "group", "n", "word", F.sum("n").over(whole).alias("count"),
+                       F.sum("n").over(inside).alias("inside"), (F.row_number().over(word) == 1).alias("is_first"))
+    words = stored(each, "words", compression="zstd")
+    in_group = {r["group"]: r["n"] for r in words.groupBy("group").agg(F.sum("n").alias("n")).collect()}
+    group_tokens = np.array([max(in_group.get(g, 0), 1) for g in range(GROUPS)])
+    trained = words.where("is_first and count > 0")
     found = trained.agg(F.count("*").alias("distinct"), F.sum("count").alias("tokens"), F.count_if(F.col("count") == 1).alias("once")).first()
     ends = chunks.select(F.explode("doc_ids").alias("doc_id")).where(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 != 0).count()
     tokens, distinct = (found["tokens"] or 0) + ends, found["distinct"] + (ends > 0)
     new = (found["once"] + 1) / (tokens + 2)  # share of words that training had not seen before
     table = _count_contexts(trained)
-    spelt = _spelling_scores(words, table, _learn_weights(trained, table))
-    wanted = chunks.select(F.col("chunk").alias("of_chunk"), F.posexplode(F.arrays_zip("hashes", "groups")).alias("at", "w"))
-    wanted = wanted.select("of_chunk", "at", F.col("w.hashes").alias("hash"), F.col("w.groups").alias("group"))
-    known = wanted.join(grouped.select("hash", "group", "inside").join(spelt, "hash"), ["hash", "group"]).drop("hash")
+    weights = _learn_weights(trained, table)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first, place = np.unique(batch.column("hash").to_numpy(), return_index=True, return_inverse=True)
+            spelt = _spelling_scores(batch.column("word").take(pa.array(first)), table, weights)[place]
+            group, inside, count = (batch.column(c).to_numpy() for c in ("group", "inside", "count"))
+            usual = (1 - OVERALL) * inside / group_tokens[group] + OVERALL * count / max(tokens, 1)
+            own = np.log10((1 - new) * usual + new * 10 ** np.maximum(spelt, -290))
+            yield pa.record_batch([batch.column("chunk"), batch.column("at"), batch.column("count"), pa.array(own)], ["of_chunk", "at", "count", "own"])
+
+    known = words.select("chunk", "at", "hash", "group", "word", "count", "inside").mapInArrow(look_up, "of_chunk long, at int, count long, own double")
     base = lambda c: np.log10((c + 0.1) / (tokens + 0.1 * (distinct + 1)))
     end_score = math.log10((1 - new) * ends / tokens + new * 2 ** -8) if tokens else math.log10(2 ** -8)
 
     def add_up(chunk: pa.Table, looked_up: pa.Table) -> pa.Table:
-        count, within, group, spelling = (np.zeros(looked_up.num_rows) for _ in range(4))
-        for name, values in (("count", count), ("inside", within), ("group", group), ("spelt", spelling)):
-            values[looked_up["at"].to_numpy()] = looked_up[name].to_numpy()
-        usual = (1 - OVERALL) * within / inside[group.astype(int)] + OVERALL * count / max(tokens, 1)
-        values = base(count), np.log10((1 - new) * usual + new * 10 ** np.maximum(spelling, -290)), (count > 0).astype(float)
+        count, scores = np.zeros(looked_up.num_rows), np.zeros(looked_up.num_rows)
+        at = looked_up["at"].to_numpy()
+        count[at], scores[at] = looked_up["count"].to_numpy(), looked_up["own"].to_numpy()
+        values = base(count), scores, (count > 0).astype(float)
         sizes, place = np.array(chunk["sizes"][0].as_py(), np.int64), np.frombuffer(chunk["places"][0].as_py(), "<i4")
         doc = np.repeat(np.arange(len(sizes)), sizes)
         low, own, seen = (np.bincount(doc, v[place], len(sizes)) for v in values)
