@@ -311,11 +311,12 @@ FROM imu_store GROUP BY 1
 """
 
 NULL_PADDING_SQL = f"""
-SELECT subject_id, session, UNNEST(edges) AS reason FROM (
-    SELECT subject_id, span.session, LIST_FILTER([IF(ts_start = first_ts, 'label_at_start', NULL),
-                                                  IF(ts_start = last_ts, 'label_at_end', NULL)], e -> e IS NOT NULL) AS edges
+SELECT * FROM (
+    SELECT subject_id, span.session, UNNEST([IF(ts_start = first_ts, 'label_at_start', NULL),
+                                             IF(ts_start = last_ts, 'label_at_end', NULL)]) AS reason
     FROM segment_store AS seg, ({SESSION_SPAN_SQL}) AS span
     WHERE exercise_id IS NOT NULL AND seg.id = subject_id AND seg.session = span.session)
+WHERE reason IS NOT NULL
 """
 
 SESSION_GAP_SQL = f"""
