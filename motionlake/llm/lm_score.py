@@ -46,7 +46,7 @@ def held_out(doc_id: int | None) -> bool:
 
 
 def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    size = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False).astype(np.int64))
+    size = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     at = 0
     while at < batch.num_rows:
         upto = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + CHUNK_BYTES, side="right")))
@@ -84,7 +84,7 @@ def _chunks(texts: DataFrame) -> DataFrame:
             spelt = pa.Array.from_buffers(pa.binary(), len(hashes), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(letters)])
             one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
             yield pa.record_batch([one(pa.array(doc_ids, pa.int64())), one(pa.array(sizes, pa.int64())),
-                                   one(pc.binary_length(part.column("text")).cast(pa.int64())), pa.array([place.astype("<i4").tobytes()]),
+                                   one(pc.fill_null(pc.binary_length(part.column("text")), 0).cast(pa.int64())), pa.array([place.astype("<i4").tobytes()]),
                                    one(pa.array(hashes.view(np.int64))), one(pa.array(by_word[first])), one(pa.array(counts, pa.int64())), one(spelt)],
                                   ["doc_ids", "sizes", "lengths", "places", "hashes", "groups", "counts", "words"])
 

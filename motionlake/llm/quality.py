@@ -38,8 +38,8 @@ VOTERS = ("signs", "decorated words", "bare signs", "capitals", "shouted words",
 TRUSTED = 0.9999
 #: Documents that the linear scorer is fitted on, at most about as many.
 SAMPLE_DOCS = 16_000
-#: A document is rejected from this probability on: clean documents are worth more than a miss.
-REJECT_FROM = 0.9
+#: A document is rejected from this probability on.
+REJECT_FROM = 0.5
 BUCKETS = 1 << 18
 BEGINNINGS = 4, 6
 STEPS = 250
