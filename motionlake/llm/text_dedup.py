@@ -35,6 +35,8 @@ SHIFT = mixed(np.arange(1001, SAMPLES + 1001, dtype=np.uint64)).astype(np.uint32
 #: Similarity that an estimate may fall below the wanted one: five standard deviations.
 MARGIN = 0.2
 LEADER_ROUNDS = 2
+#: Rarer shingles kept beside each one, to tell whether a pair has met before.
+LOOK_BACK = 12
 
 
 def sample_set(hashes: np.ndarray) -> np.ndarray:
@@ -128,17 +130,23 @@ def pairs_by_rare_shingles(members: DataFrame, texts: DataFrame, words: int, per
     sets = full_sets(members.select("doc_id"), texts, words).join(members, "doc_id")
     each = sets.select("doc_id", "component", "sketch", F.size("hashes").alias("n"), F.explode("hashes").alias("hash"))
     common = each.groupBy("hash").agg(F.count("*").alias("docs")).where("docs > 1")
-    own = Window.partitionBy("doc_id")
+    own = Window.partitionBy("doc_id").orderBy("docs", "hash")
     # Shingles of one document only are its rarest, but no other document has them.
-    place = F.row_number().over(own.orderBy("docs", "hash")) + F.col("n") - F.count("*").over(own)
+    place = F.row_number().over(own) + F.col("n") - F.count("*").over(Window.partitionBy("doc_id"))
     each = each.join(common, "hash").withColumn("place", place)
+    each = each.withColumn("before", F.collect_list("hash").over(own.rowsBetween(-LOOK_BACK, -1)))
     each = each.where(F.col("place") <= F.col("n") - F.ceil(percent * F.col("n") / 100.0) + 1)
-    each = stored(each.select("doc_id", "component", "sketch", "n", "hash", "place"), "rare-shingles")
+    each = stored(each.select("doc_id", "component", "sketch", "n", "hash", "place", "before"), "rare-shingles")
     small = each.where(F.col("place") <= F.col("n") - F.ceil(2 * percent * F.col("n") / (100.0 + percent)) + 1)
     x, y = small.alias("x"), each.alias("y")
     ordered = (F.col("x.n") < F.col("y.n")) | ((F.col("x.n") == F.col("y.n")) & (F.col("x.doc_id") != F.col("y.doc_id")))
+    sizes = F.col("x.n") + F.col("y.n")
+    # A pair is wanted at its first common shingle only: none stands before it, and all others must follow.
+    first = ~F.arrays_overlap("x.before", "y.before")
+    follow = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")) + 1
     met = x.join(y, (F.col("x.hash") == F.col("y.hash")) & (F.col("x.component") != F.col("y.component")) & ordered
-                 & ((100 + percent) * differing_bits("x", "y") <= (100 - percent) * (F.col("x.n") + F.col("y.n"))))
+                 & ((100 + percent) * follow >= percent * sizes)
+                 & ((100 + percent) * differing_bits("x", "y") <= (100 - percent) * sizes) & first)
     return met.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
 
 
