@@ -46,20 +46,38 @@ def if_small(df: DataFrame) -> DataFrame:
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) for links (a, b): the smallest node that each one can reach.
 
-    Every node takes the smallest label around it, then the label of its label, until nothing
-    changes: rounds grow with the logarithm of a component's width. Nodes without links are absent.
+    Every node points to the smallest one around it, and pointers are followed to their ends. The
+    links are then drawn anew between those ends, where fewer are left each time, until none is.
+    Nodes without links are absent.
     """
-    both = edges.select(F.col("a").alias("node"), F.col("b").alias("other")).union(edges.select("b", "a"))
-    both = stored(both.where("node != other").distinct(), "links")
-    labels = stored(both.groupBy("node").agg(F.least("node", F.min("other")).alias("component")), "labels")
-    while True:
-        around = both.join(labels.select(F.col("node").alias("other"), "component"), "other").groupBy("node").agg(F.min("component").alias("seen"))
-        nearer = labels.join(around, "node").select("node", F.least("component", "seen").alias("nearer"), "component")
-        up = labels.select(F.col("node").alias("nearer"), F.col("component").alias("up"))
-        after = stored(nearer.join(up, "nearer").select("node", F.col("up").alias("component"), (F.col("up") != F.col("component")).alias("moved")), "labels")
-        labels = after.select("node", "component")
-        if after.where("moved").isEmpty():
-            return labels
+    edges = stored(edges.select("a", "b").where("a != b").distinct(), "links")
+    levels = []
+    while not edges.isEmpty():
+        both = edges.select(F.col("a").alias("node"), F.col("b").alias("other")).union(edges.select("b", "a"))
+        ends = stored(both.groupBy("node").agg(F.least("node", F.min("other")).alias("component")), "labels")
+        while True:
+            up = ends.where("node != component").select(F.col("node").alias("component"), F.col("component").alias("_up"))
+            after = stored(ends.join(if_small(up), "component", "left").select("node", F.coalesce("_up", "component").alias("component"), F.col("_up").isNotNull().alias("moved")), "labels")
+            ends = after.select("node", "component")
+            if after.where("moved").isEmpty():
+                break
+        levels.append(ends)
+        moved = if_small(ends.where("node != component"))
+        for side in ("a", "b"):
+            edges = edges.join(moved.select(F.col("node").alias(side), F.col("component").alias("_end")), side, "left").withColumn(side, F.coalesce("_end", side)).drop("_end")
+        edges = stored(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct(), "links")
+    if not levels:
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    labels = levels.pop()
+    while levels:
+        labels = stored(relabelled(levels.pop(), labels), "labels")
+    return labels
+
+
+def relabelled(labels: DataFrame, joined: DataFrame) -> DataFrame:
+    """The (node, component) of ``labels`` after the components named in ``joined`` got new names."""
+    new = joined.where("node != component").select(F.col("node").alias("component"), F.col("component").alias("_new"))
+    return labels.join(if_small(new), "component", "left").select("node", F.coalesce("_new", "component").alias("component"))
 
 
 def tokenizer_dir(path: str | None = None) -> str:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from motionlake.llm.common import components, if_small, read_table, stored, whole_texts
+from motionlake.llm.common import components, if_small, read_table, relabelled, stored, whole_texts
 from motionlake.llm.shingles import mixed, shingle_sets
 
 BANDS, BAND_SIZE = 32, 5
@@ -167,18 +167,18 @@ def near_duplicates(texts: DataFrame, words: int = 5, percent: int = 80) -> Data
     sketches = first.select("doc_id", "sketch")
     limit = most_differing_bits(percent / 100)
 
-    links = checked = None
+    checked = None
     groups = member.select(F.col("doc_id").alias("node")).distinct().withColumn("component", F.col("node"))
     for turn in range(LEADER_ROUNDS + 1):
         placed = member.join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
-        mixed_buckets = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                                   F.min_by("doc_id", F.xxhash64("doc_id", F.lit(turn)) if turn else F.col("doc_id")).alias("leader"))
-        placed = stored(placed.join(mixed_buckets.where("low != high").select("band", "leader"), "band"), "mixed-buckets")
+        leader = F.min_by(F.struct("doc_id", "component"), F.xxhash64("doc_id", F.lit(turn)) if turn else F.col("doc_id"))
+        mixed_buckets = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), leader.alias("led"))
+        mixed_buckets = mixed_buckets.where("low != high").select("band", F.col("led.doc_id").alias("leader"), F.col("led.component").alias("_leading"))
+        placed = stored(placed.join(mixed_buckets, "band"), "mixed-buckets")
         if placed.isEmpty():
             break
         if turn < LEADER_ROUNDS:
-            led = groups.select(F.col("node").alias("leader"), F.col("component").alias("_leading"))
-            pairs = placed.join(led, "leader").where("component != _leading").groupBy("doc_id").agg(F.min("leader").alias("leader"))
+            pairs = placed.where("component != _leading").groupBy("doc_id").agg(F.min("leader").alias("leader"))
             pairs = pairs.select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b")).distinct()
         else:
             pairs = pairs_by_rare_shingles(placed.select("doc_id", "component").distinct(), texts, words, percent)
@@ -190,10 +190,9 @@ def near_duplicates(texts: DataFrame, words: int = 5, percent: int = 80) -> Data
             continue
         found = stored(confirm(pairs, texts, words, percent), "confirmed")
         checked = pairs if checked is None else checked.union(pairs)
-        links = found if links is None else links.union(found)
-        known = components(links).withColumnRenamed("component", "_joined")
-        alone = member.select(F.col("doc_id").alias("node")).distinct()
-        groups = stored(alone.join(known, "node", "left").select("node", F.coalesce("_joined", "node").alias("component")), "groups")
+        for side in ("a", "b"):
+            found = found.join(groups.withColumnRenamed("node", side), side).withColumn(side, F.col("component")).drop("component")
+        groups = stored(relabelled(groups, components(found)), "groups")
     named = classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
     named = named.select("set_key", F.coalesce("component", "first_id").alias("component_id"))
     # Documents without words share a key that no class has.
