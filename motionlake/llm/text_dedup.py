@@ -128,13 +128,14 @@ def pairs_by_rare_shingles(members: DataFrame, texts: DataFrame, words: int, per
     """All pairs (a, b) of ``members`` (doc_id, component) in different components that can reach
     the similarity, and few others."""
     sets = full_sets(members.select("doc_id"), texts, words).join(members, "doc_id")
-    each = sets.select("doc_id", "component", "sketch", F.size("hashes").alias("n"), F.explode("hashes").alias("hash"))
+    each = sets.select("doc_id", F.explode("hashes").alias("hash"))
     common = each.groupBy("hash").agg(F.count("*").alias("docs")).where("docs > 1")
     own = Window.partitionBy("doc_id").orderBy("docs", "hash")
     # Shingles of one document only are its rarest, but no other document has them.
-    place = F.row_number().over(own) + F.col("n") - F.count("*").over(Window.partitionBy("doc_id"))
-    each = each.join(common, "hash").withColumn("place", place)
-    each = each.withColumn("before", F.collect_list("hash").over(own.rowsBetween(-LOOK_BACK, -1)))
+    last = F.count("*").over(Window.partitionBy("doc_id")) - F.row_number().over(own)
+    before = F.collect_list("hash").over(own.rowsBetween(-LOOK_BACK, -1))
+    each = each.join(common, "hash").select("doc_id", "hash", last.alias("after"), before.alias("before"))
+    each = each.join(sets.select("doc_id", "component", "sketch", F.size("hashes").alias("n")), "doc_id").withColumn("place", F.col("n") - F.col("after"))
     each = each.where(F.col("place") <= F.col("n") - F.ceil(percent * F.col("n") / 100.0) + 1)
     each = stored(each.select("doc_id", "component", "sketch", "n", "hash", "place", "before"), "rare-shingles")
     small = each.where(F.col("place") <= F.col("n") - F.ceil(2 * percent * F.col("n") / (100.0 + percent)) + 1)
