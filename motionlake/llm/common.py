@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,12 +56,14 @@ def components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         both = edges.select(F.col("a").alias("node"), F.col("b").alias("other")).union(edges.select("b", "a"))
         ends = stored(both.groupBy("node").agg(F.least("node", F.min("other")).alias("component")), "labels")
-        while True:
-            up = ends.where("node != component").select(F.col("node").alias("component"), F.col("component").alias("_up"))
-            after = stored(ends.join(if_small(up), "component", "left").select("node", F.coalesce("_up", "component").alias("component"), F.col("_up").isNotNull().alias("moved")), "labels")
-            ends = after.select("node", "component")
-            if after.where("moved").isEmpty():
-                break
+        final, moving = [ends.where("node = component")], ends.where("node != component")
+        while not moving.isEmpty():  # only pointers that have not reached an end are looked up again
+            up = reduce(DataFrame.union, final[1:], moving).select(F.col("node").alias("component"), F.col("component").alias("_up"))
+            after = moving.join(if_small(up), "component", "left").select("node", F.coalesce("_up", "component").alias("component"), F.col("_up").isNotNull().alias("moved"))
+            after = stored(after, "labels")
+            final.append(after.where("not moved").drop("moved"))
+            moving = after.where("moved").drop("moved")
+        ends = reduce(DataFrame.union, final)
         levels.append(ends)
         moved = if_small(ends.where("node != component"))
         for side in ("a", "b"):
