@@ -120,8 +120,10 @@ def quarantine_reasons(rows: DataFrame) -> DataFrame:
     for a in axes:
         missing = missing | a.isNull() | F.isnan(a)
         over = over | F.coalesce(F.abs(a) > limit, F.lit(False))
-    w = Window.partitionBy("file_path", "_wall")
+    # Rows without a valid time repeat nothing: each is its own group, however many a file has.
+    w = Window.partitionBy("file_path", "_wall", "_alone")
     staged = rows.withColumn("_wall", wall).withColumn("_key", _value_key())
+    staged = staged.withColumn("_alone", F.when(F.col("_wall").isNull(), F.monotonically_increasing_id()))
     conflict = (F.col("_wall").isNotNull()
                 & (F.min("_key").over(w) != F.max("_key").over(w)))
     reasons = F.array(

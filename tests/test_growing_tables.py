@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from motionlake.functions.timestamps import dst_problem
 from motionlake.operators.align import merge_sensors
 from motionlake.plans import ingest, labels, tables
+from motionlake.plans.inputs import quarantine_reasons
 from motionlake.streaming import incremental, limits
 from tests.conftest import write_raw
 
@@ -84,3 +85,12 @@ def test_sinks_need_both_sensor_files_and_count_all_gaps(spark):
         pq.write_table(gyro.slice(0, 0), f"{folder}/gyro_samples.parquet/part-{k:05d}.parquet")
     with pytest.raises(ingest.MissingSensorFile, match="25 labelled subjects"):
         ingest.sink_imu(spark, folder)
+
+
+def test_quarantine_keeps_every_row_without_a_valid_time(spark):
+    """Rows whose time cannot be read never count as repeats of each other."""
+    rows = [("f", "no time", "acc", float(i), 0.0, 0.0) for i in range(20)]
+    rows += [("f", "2016-02-17 11:25:00.000", "acc", x, 0.0, 0.0) for x in (1.0, 2.0)]
+    found = quarantine_reasons(spark.createDataFrame(rows, "file_path string, Timestamp string, sensor string, x double, y double, z double"))
+    reasons = sorted(tuple(r["reasons"]) for r in found.collect())
+    assert reasons == [("bad_time",)] * 20 + [("conflicting_repeat",)] * 2
