@@ -1,15 +1,15 @@
 """Log probabilities of texts by online logistic context mixing.
 
-The model codes a word bit by bit. Five predictors look up, by a hash of the 1, 2, 3, 4 or 6 bytes
-before, how often the next bit was 1 in the vocabulary of the training texts. Their log odds are
-combined by weights that a gate selects from the bit's place and from how many predictors know
-their context; the weights are refined online, step by step, while the vocabulary is read. The
-resulting probability of a spelling is mixed with the word's frequency in the training texts, in
-the share that new words have there. A text's most frequent word, hashed to one of 16 groups, tells
-its language or kind; frequencies are those within the group, and the choice of group is paid for.
-
-Counts of words and contexts cover the whole training corpus and are gathered by shuffles. Texts
-are handled in chunks: each distinct word of a chunk is looked up once, by a join.
+A text is read as its lower-cased words with one border after each. The model codes these bytes bit
+by bit. Five predictors know how often training texts had the next bit after the same 1, 2, 3, 4 or
+6 bytes, which reach across words. Their log odds are combined by weights that a gate selects from
+the bit's place and from how many predictors know their context; the weights are refined online
+while the counts are read.
+
+Contexts are exact, and their counts grow with the corpus. They are dealt out by the three nearest
+bytes, so that one task has all that is known about a longer context; what is known about shorter
+ones is small and goes to every task. Texts are handled in chunks: each distinct run of seven
+bytes in a chunk is priced once, and its price is sent back to the chunk.
 """
 
 from __future__ import annotations
@@ -21,23 +21,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionlake.llm.common import read_table, stored, whole_texts
-from motionlake.llm.shingles import Words, mixed
+from motionlake.llm.common import by_size, read_table, stored, whole_texts
+from motionlake.llm.shingles import Words
 
 ORDERS = (1, 2, 3, 4, 6)
-SLOTS = 1 << 18
-GROUPS = 16
-#: Share of a word's frequency over all groups in its frequency within one.
-OVERALL = 0.05
+REACH = max(ORDERS)
+START, END = bytes(REACH), b"\n"
 CHUNK_BYTES = 24_000_000
-STEP, BLOCK = 8192, 1 << 17  # bytes per step of learning, and per block of scoring
+STEP, BLOCK = 8192, 1 << 17  # runs per step of learning, and per block of work
 RATE = 0.5
-END_OF_WORD = 32
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[65:91] += 32
+GATES = 8 * (len(ORDERS) + 1)
 
 
 def held_out(doc_id: int | None) -> bool:
@@ -54,137 +50,181 @@ def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         at = upto
 
 
-def _groups(hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """Each text's group, by its most frequent word (of several, the one with the smallest hash)."""
-    groups = np.zeros(len(firsts) - 1, np.int64)
-    for k, (first, upto) in enumerate(zip(firsts[:-1].tolist(), firsts[1:].tolist())):
-        if upto > first:
-            own = np.sort(hashes[first:upto])
-            begins = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
-            groups[k] = int(own[begins[np.diff(np.append(begins, len(own))).argmax()]]) % GROUPS
-    return groups
-
-
 def _chunks(texts: DataFrame) -> DataFrame:
-    """One row per chunk of texts: its distinct words with their training counts, and for each
-    text the places of its words in that list."""
+    """One row per chunk of texts, with the words of each joined by single blanks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in _portions(batch)):
-            words = Words(part.column("text"))
-            doc_ids, sizes = part.column("doc_id").to_pylist(), np.diff(words.firsts)
-            group = _groups(words.hashes, words.firsts)
-            by_word = np.repeat(group, sizes)
-            _, first, place = np.unique(mixed(words.hashes + by_word.astype(np.uint64)), return_index=True, return_inverse=True)
-            hashes = words.hashes[first]
-            trained = np.array([not held_out(d) for d in doc_ids])
-            counts = np.bincount(place[np.repeat(trained, sizes)], minlength=len(hashes))
-            starts, lengths = words.starts[first], words.ends[first] - words.starts[first]
-            ends = np.cumsum(lengths)
-            letters = LOWER[words.data[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]]
-            spelt = pa.Array.from_buffers(pa.binary(), len(hashes), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(letters)])
-            one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-            yield pa.record_batch([one(pa.array(doc_ids, pa.int64())), one(pa.array(sizes, pa.int64())),
-                                   one(pc.fill_null(pc.binary_length(part.column("text")), 0).cast(pa.int64())), pa.array([place.astype("<i4").tobytes()]),
-                                   one(pa.array(hashes.view(np.int64))), one(pa.array(by_word[first])), one(pa.array(counts, pa.int64())), one(spelt)],
-                                  ["doc_ids", "sizes", "lengths", "places", "hashes", "groups", "counts", "words"])
-
-    return texts.select("doc_id", "text").mapInArrow(
-        run, "doc_ids array<long>, sizes array<long>, lengths array<long>, places binary, hashes array<long>, groups array<long>, counts array<long>, words array<binary>")
-
-
-class Spelling:
-    """The bytes of words, each followed by a blank, with their hashed contexts."""
-
-    def __init__(self, words: pa.Array):
-        offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
-        raw = np.frombuffer(words.buffers()[2], np.uint8)[offsets[0]:offsets[-1]] if words.buffers()[2] else np.zeros(0, np.uint8)
-        self.bytes = np.insert(raw, offsets[1:] - offsets[0], END_OF_WORD).astype(np.int64)
-        self.starts = offsets[:-1] - offsets[0] + np.arange(len(words))
-        sizes = np.diff(np.append(self.starts, len(self.bytes)))
-        inner = np.arange(len(self.bytes)) - np.repeat(self.starts, sizes)
-        hashed, self.contexts = np.zeros(len(self.bytes), np.uint64), []
-        for back in range(1, max(ORDERS) + 1):
-            before = np.full(len(self.bytes), 256, np.int64)
-            before[back:] = self.bytes[:-back] if back < len(self.bytes) else before[back:]
-            hashed = hashed * np.uint64(1_000_003) + np.where(inner >= back, before, 256).astype(np.uint64)
-            if back in ORDERS:
-                self.contexts.append(mixed(hashed + np.uint64(back)))
-
-    def bits(self, part: slice) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """(number, bit, slot by order) for the eight bits of the bytes in ``part``."""
-        node, byte = np.ones(len(self.bytes[part]), np.int64), self.bytes[part]
-        for k in range(8):
-            salt = node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-            slots = np.stack([((c[part] + salt) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(46)).astype(np.int64) for c in self.contexts])
-            bit = (byte >> (7 - k)) & 1
-            yield k, bit, slots
-            node = node * 2 + bit
-
-
-def _count_contexts(words: DataFrame) -> np.ndarray:
-    """How often each bit followed each hashed context: an array (order, slot, bit)."""
+            raw = [(x or "").encode() for x in part.column("text").to_pylist()]
+            columns = part.column("doc_id").to_pylist(), [len(x) for x in raw], [b" ".join(x.lower().split()) for x in raw]
+            kinds = pa.int64(), pa.int64(), pa.binary()
+            yield pa.record_batch([pa.array([c], pa.list_(k)) for c, k in zip(columns, kinds)], ["doc_ids", "lengths", "texts"])
+
+    return texts.select("doc_id", "text").mapInArrow(run, "doc_ids array<long>, lengths array<long>, texts array<binary>")
+
+
+def _runs(texts: list[bytes]) -> np.ndarray:
+    """For every byte of the texts and for their ends: the bytes before, the nearest in the highest
+    place, and then the byte itself, as one number."""
+    data = np.frombuffer(b"".join(x for text in texts for x in (START, text, END)), np.uint8)
+    runs = data[REACH:].astype(np.int64)
+    for back in range(1, REACH + 1):
+        runs |= data[REACH - back:len(data) - back].astype(np.int64) << (8 * (REACH + 1 - back))
+    begins = np.cumsum([0] + [len(text) + REACH + 1 for text in texts[:-1]])
+    inside = np.ones(len(data), bool)
+    inside[(begins[:, None] + np.arange(REACH)).ravel()] = False
+    return runs[inside[REACH:]]
+
+
+def _first(values: np.ndarray) -> np.ndarray:
+    """Where each stretch of equal values begins."""
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, np.int64)
+
+
+def _packed(values: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    """Four-byte numbers as one binary value per stretch."""
+    return pa.Array.from_buffers(pa.binary(), len(firsts), [None, pa.py_buffer((np.append(firsts, len(values)) * 4).astype(np.int32)), pa.py_buffer(values)])
+
+
+def _unpacked(column: pa.Array | pa.ChunkedArray, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _count_runs(chunks: DataFrame) -> DataFrame:
+    """Each chunk's distinct runs with their training counts: a row for each three nearest bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(len(ORDERS) * SLOTS * 2, np.int64)
-        for batch in batches:
-            spelling = Spelling(batch.column("word"))
-            for at in range(0, len(spelling.bytes), BLOCK):
-                for _, bit, slots in spelling.bits(slice(at, at + BLOCK)):
-                    for order, slot in enumerate(slots):
-                        seen[order * SLOTS * 2:(order + 1) * SLOTS * 2] += np.bincount(slot * 2 + bit, minlength=SLOTS * 2)
-        used = np.flatnonzero(seen)
-        yield pa.record_batch([pa.array(used), pa.array(seen[used])], ["slot", "n"])
-
-    counted = words.select("word").mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros(len(ORDERS) * SLOTS * 2, np.float32)  # no more rows than that, whatever the corpus
-    table[counted["slot"].to_numpy()] = counted["n"].to_numpy()
-    return table.reshape(len(ORDERS), SLOTS, 2)
-
-
-def _predict(table: np.ndarray, weights: np.ndarray, k: int, bit: np.ndarray, slots: np.ndarray, own: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Probability of a 1, the predictors' log odds and the gates. ``own`` is 1 for words that the
-    counts include, which are left out again."""
-    seen = np.stack([table[order][slot] for order, slot in enumerate(slots)])
-    ones, zeros = seen[..., 1] - own * bit, seen[..., 0] - own * (1 - bit)
-    odds = np.log((ones + 0.4) / (zeros + 0.4))
-    gate = k * (len(ORDERS) + 1) + (ones + zeros > 1).sum(0)
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            texts, kept = row["texts"], np.array([held_out(d) for d in row["doc_ids"]])
+            runs, at = np.empty(sum(map(len, texts)) + len(texts), np.int64), 0
+            for part in by_size(texts, BLOCK):
+                some = texts[part.start:part.stop]
+                found = _runs(some) * 2 + np.repeat(kept[part.start:part.stop], [len(x) + 1 for x in some])
+                runs[at:at + len(found)] = found
+                at += len(found)
+            runs.sort()
+            trained = (runs & 1 == 0).view(np.uint8)
+            runs >>= 1
+            first = _first(runs)
+            counts, runs = np.add.reduceat(trained, first, dtype=np.int64), runs[first]
+            near = runs >> 32
+            first = _first(near)
+            yield pa.record_batch([pa.array(np.full(len(first), row["chunk"])), pa.array(near[first]), _packed(runs.astype("<u4"), first), _packed(counts.astype("<u4"), first)],
+                                  ["of_chunk", "near", "runs", "counts"])
+
+    return chunks.select("chunk", "doc_ids", "texts").mapInArrow(run, "of_chunk long, near long, runs binary, counts binary")
+
+
+def _evidence(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For (context, byte) pairs as numbers: how often each of the byte's eight bits came after the
+    context and the bits before it, and how often the other bit did. An array (bit, 2, pair)."""
+    found, place = np.unique(pairs, return_inverse=True)
+    total, seen = np.bincount(place, counts, len(found)), []
+    for k in range(9):
+        first = _first(found >> (8 - k))
+        seen.append(np.repeat(np.add.reduceat(total, first), np.diff(np.append(first, len(found)))))
+    return np.stack([np.stack([seen[k + 1], seen[k] - seen[k + 1]]) for k in range(8)]).astype(np.float32)[..., place]
+
+
+class Short:
+    """What is known about contexts of one and two bytes: at most 2**24 pairs, whatever the corpus."""
+
+    def __init__(self, counted: DataFrame):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                near = np.repeat(batch.column("near").to_numpy(), pc.binary_length(batch.column("runs")).to_numpy() // 4)
+                pairs, place = np.unique(near >> 8 << 8 | _unpacked(batch.column("runs"), "<u4") & 255, return_inverse=True)
+                yield pa.record_batch([pa.array(pairs), pa.array(np.bincount(place, _unpacked(batch.column("counts"), "<u4")).astype(np.int64))], ["pair", "n"])
+
+        table = counted.select("near", "runs", "counts").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow().sort_by("pair")
+        self.pairs, self.counts = table["pair"].to_numpy(), table["n"].to_numpy()
+
+    def evidence(self) -> np.ndarray:
+        return np.stack([_evidence(self.pairs >> 16 << 8 | self.pairs & 255, self.counts), _evidence(self.pairs, self.counts)])
+
+
+def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by ``near`` in portions of about ``BLOCK`` runs; equal ones stay together."""
+    kept: list[pa.RecordBatch] = []
+    for batch in (b for b in batches if b.num_rows):
+        near, size = batch.column("near").to_numpy(), np.cumsum(pc.binary_length(batch.column("runs")).to_numpy() // 4)
+        at, borders = 0, _first(near)[1:].tolist()
+        for first in borders:
+            if size[first - 1] - (size[at - 1] if at else 0) >= BLOCK or first == borders[-1]:
+                yield pa.Table.from_batches([*kept, batch.slice(at, first - at)])
+                kept, at = [], first
+        kept.append(batch.slice(at))
+    if kept:
+        yield pa.Table.from_batches(kept)
+
+
+def _known(table: pa.Table, short: Short, brief: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Counts of the distinct runs, the evidence on them (order, bit, 2, run), and each row's places there."""
+    near = np.repeat(table["near"].to_numpy(), pc.binary_length(table["runs"]).to_numpy() // 4)
+    runs, place = np.unique(near << 32 | _unpacked(table["runs"], "<u4"), return_inverse=True)
+    counts = np.bincount(place, _unpacked(table["counts"], "<u4"), len(runs))
+    long = [_evidence(runs >> 8 * (REACH + 1 - order) << 8 | runs & 255, counts) for order in ORDERS[2:]]
+    return counts, np.concatenate([brief[..., np.searchsorted(short.pairs, runs >> 40 << 8 | runs & 255)], np.stack(long)]), place
+
+
+def _predict(seen: np.ndarray, weights: np.ndarray, k: int, own: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Probability of the bit that came, the predictors' log odds for it and the gates. ``own`` is 1
+    for runs that the counts include, which are left out again."""
+    came, other = seen[:, k, 0] - own, seen[:, k, 1]
+    odds = np.log((came + 0.4) / (other + 0.4))
+    gate = k * (len(ORDERS) + 1) + (came + other > 1).sum(0)
     return 1 / (1 + np.exp(-np.clip((weights[gate].T * odds).sum(0), -12, 12))), odds, gate
 
 
-def _learn_weights(words: DataFrame, table: np.ndarray) -> np.ndarray:
+def _learn_weights(dealt: DataFrame, short: Short) -> np.ndarray:
     """Refine the gated weights online in every partition, and average them by what each has read."""
-    gates = 8 * (len(ORDERS) + 1)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, read = np.full((gates, len(ORDERS)), 0.3), np.zeros(gates)
-        for batch in batches:
-            spelling = Spelling(batch.column("word"))
-            for at in range(0, len(spelling.bytes), STEP):
-                for k, bit, slots in spelling.bits(slice(at, at + STEP)):
-                    chance, odds, gate = _predict(table, weights, k, bit, slots, 1)
-                    n = np.bincount(gate, minlength=gates)
-                    slope = np.stack([np.bincount(gate, (bit - chance) * o, gates) for o in odds], axis=1)
-                    weights += RATE * slope / np.maximum(n, 50)[:, None]
-                    read += n
+        weights, read, brief = np.full((GATES, len(ORDERS)), 0.3), np.zeros(GATES), short.evidence()
+        for table in _together(batches):
+            counts, seen, _ = _known(table, short, brief)
+            mixed_up = np.random.default_rng(0).permutation(np.flatnonzero(counts))  # neighbours are alike
+            for at in range(0, len(mixed_up), STEP):
+                some = mixed_up[at:at + STEP]
+                n, known = counts[some], seen[..., some]
+                for k in range(8):
+                    chance, odds, gate = _predict(known, weights, k, 1)
+                    came = np.bincount(gate, n, GATES)
+                    slope = np.stack([np.bincount(gate, (1 - chance) * o * n, GATES) for o in odds], axis=1)
+                    weights += RATE * slope / np.maximum(came, 50)[:, None]
+                    read += came
         yield pa.record_batch([pa.array((weights * read[:, None]).ravel()), pa.array(np.repeat(read, len(ORDERS))), pa.array(np.arange(weights.size))], ["w", "n", "at"])
 
-    rows = words.select("word").mapInArrow(run, "w double, n double, at long").groupBy("at").agg(F.sum("w").alias("w"), F.sum("n").alias("n")).collect()
-    weights = np.full(gates * len(ORDERS), 0.3)
+    rows = dealt.mapInArrow(run, "w double, n double, at long").groupBy("at").agg(F.sum("w").alias("w"), F.sum("n").alias("n")).collect()
+    weights = np.full(GATES * len(ORDERS), 0.3)
     for row in rows:
         if row["n"]:
             weights[row["at"]] = row["w"] / row["n"]
-    return weights.reshape(gates, len(ORDERS))
+    return weights.reshape(GATES, len(ORDERS))
+
+
+def _price_runs(dealt: DataFrame, short: Short, weights: np.ndarray) -> DataFrame:
+    """The log10 probability of each run's last byte after the others, for every chunk that has it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        brief = short.evidence()
+        for table in _together(batches):
+            _, seen, place = _known(table, short, brief)
+            price = sum(np.log10(_predict(seen, weights, k, 0)[0]) for k in range(8)).astype("<f4")[place]
+            sizes = pc.binary_length(table["runs"]).to_numpy() // 4
+            columns = [table[c].combine_chunks() for c in ("of_chunk", "near", "runs")]
+            yield pa.record_batch([*columns, _packed(price, np.cumsum(sizes) - sizes)], ["of_chunk", "near", "runs", "prices"])
+
+    return dealt.mapInArrow(run, "of_chunk long, near long, runs binary, prices binary")
 
 
-def _spelling_scores(words: pa.Array, table: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """log10 probability of each word's spelling."""
-    spelling = Spelling(words)
-    cost = np.zeros(len(spelling.bytes))
-    for at in range(0, len(cost), BLOCK):
-        part = slice(at, at + BLOCK)
-        for k, bit, slots in spelling.bits(part):
-            chance, _, _ = _predict(table, weights, k, bit, slots, 0)
-            cost[part] += np.log10(np.where(bit == 1, chance, 1 - chance))
-    return np.add.reduceat(cost, spelling.starts) if len(cost) else cost
+def _count_words(chunks: DataFrame) -> DataFrame:
+    """Each chunk's distinct words, as hashes, with their training counts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            words = Words(pa.array(row["texts"], pa.binary()))
+            hashes, place = np.unique(words.hashes, return_inverse=True)
+            trained = np.repeat([not held_out(d) for d in row["doc_ids"]], np.diff(words.firsts))
+            counts = np.bincount(place[trained], minlength=len(hashes))
+            yield pa.record_batch([pa.array(np.full(len(hashes), row["chunk"])), pa.array(hashes.view(np.int64)), pa.array(counts)], ["of_chunk", "hash", "n"])
+
+    return chunks.select("chunk", "doc_ids", "texts").mapInArrow(run, "of_chunk long, hash long, n long")
 
 
 def score(texts: DataFrame) -> DataFrame:
@@ -195,54 +235,48 @@ def score(texts: DataFrame) -> DataFrame:
     tokens are its lower-cased words and one end. Null counts as empty: only the end is scored.
     """
     chunks = stored(_chunks(texts).withColumn("chunk", F.monotonically_increasing_id()), "chunks", compression="zstd")
-    each = chunks.select("chunk", F.posexplode(F.arrays_zip("hashes", "groups", "counts", "words")).alias("at", "w"))
-    each = each.select("chunk", "at", F.col("w.hashes").alias("hash"), F.col("w.groups").alias("group"), F.col("w.counts").alias("n"), F.col("w.words").alias("word"))
-    # A word has one row per chunk and group, however frequent it is.
-    word, inside = Window.partitionBy("hash").orderBy("group"), Window.partitionBy("hash", "group")
-    whole = word.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    each = each.select("chunk", "at", "hash", "group", "n", "word", F.sum("n").over(whole).alias("count"),
-                       F.sum("n").over(inside).alias("inside"), (F.row_number().over(word) == 1).alias("is_first"))
-    words = stored(each, "words", compression="zstd")
-    in_group = {r["group"]: r["n"] for r in words.groupBy("group").agg(F.sum("n").alias("n")).collect()}
-    group_tokens = np.array([max(in_group.get(g, 0), 1) for g in range(GROUPS)])
-    trained = words.where("is_first and count > 0")
-    found = trained.agg(F.count("*").alias("distinct"), F.sum("count").alias("tokens"), F.count_if(F.col("count") == 1).alias("once")).first()
+    words = stored(_count_words(chunks), "words", compression="zstd")
+    totals = stored(words.groupBy("hash").agg(F.sum("n").alias("count")), "word-counts", compression="zstd")
+    found = totals.where("count > 0").agg(F.count("*").alias("distinct"), F.sum("count").alias("tokens")).first()
     ends = chunks.select(F.explode("doc_ids").alias("doc_id")).where(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 != 0).count()
     tokens, distinct = (found["tokens"] or 0) + ends, found["distinct"] + (ends > 0)
-    new = (found["once"] + 1) / (tokens + 2)  # share of words that training had not seen before
-    table = _count_contexts(trained)
-    weights = _learn_weights(trained, table)
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first, place = np.unique(batch.column("hash").to_numpy(), return_index=True, return_inverse=True)
-            spelt = _spelling_scores(batch.column("word").take(pa.array(first)), table, weights)[place]
-            group, inside, count = (batch.column(c).to_numpy() for c in ("group", "inside", "count"))
-            usual = (1 - OVERALL) * inside / group_tokens[group] + OVERALL * count / max(tokens, 1)
-            own = np.log10((1 - new) * usual + new * 10 ** np.maximum(spelt, -290))
-            yield pa.record_batch([batch.column("chunk"), batch.column("at"), batch.column("count"), pa.array(own)], ["of_chunk", "at", "count", "own"])
-
-    known = words.select("chunk", "at", "hash", "group", "word", "count", "inside").mapInArrow(look_up, "of_chunk long, at int, count long, own double")
+
+    counted = stored(_count_runs(chunks), "runs", compression="zstd")
+    short = Short(counted)
+    dealt = counted.repartition("near").sortWithinPartitions("near")
+    prices = _price_runs(dealt, short, _learn_weights(dealt, short))
+    known = words.select("of_chunk", "hash").join(totals, "hash").select("of_chunk", "hash", "count")
+    known = known.unionByName(prices, allowMissingColumns=True)
     base = lambda c: np.log10((c + 0.1) / (tokens + 0.1 * (distinct + 1)))
-    end_score = math.log10((1 - new) * ends / tokens + new * 2 ** -8) if tokens else math.log10(2 ** -8)
 
     def add_up(chunk: pa.Table, looked_up: pa.Table) -> pa.Table:
-        count, scores = np.zeros(looked_up.num_rows), np.zeros(looked_up.num_rows)
-        at = looked_up["at"].to_numpy()
-        count[at], scores[at] = looked_up["count"].to_numpy(), looked_up["own"].to_numpy()
-        values = base(count), scores, (count > 0).astype(float)
-        sizes, place = np.array(chunk["sizes"][0].as_py(), np.int64), np.frombuffer(chunk["places"][0].as_py(), "<i4")
-        doc = np.repeat(np.arange(len(sizes)), sizes)
-        low, own, seen = (np.bincount(doc, v[place], len(sizes)) for v in values)
-        own += end_score - math.log10(GROUPS)
-        doc_ids = chunk["doc_ids"][0].as_py()
+        texts, doc_ids = chunk["texts"][0].as_py(), chunk["doc_ids"][0].as_py()
+        of_word = pc.is_valid(looked_up["hash"])
+        counts = looked_up.filter(of_word).select(["hash", "count"]).sort_by("hash")
+        priced = looked_up.filter(pc.invert(of_word)).select(["near", "runs", "prices"]).sort_by("near")
+        hashes, counts = counts["hash"].to_numpy(), counts["count"].to_numpy()
+        runs = np.repeat(priced["near"].to_numpy(), pc.binary_length(priced["runs"]).to_numpy() // 4) << 32 | _unpacked(priced["runs"], "<u4")
+        prices = _unpacked(priced["prices"], "<f4")
+
+        sizes, own, low, seen = [], [], [], []
+        for part in by_size(texts, BLOCK):
+            some = texts[part.start:part.stop]
+            each = prices[np.searchsorted(runs, _runs(some))].astype(np.float64)
+            own.append(np.add.reduceat(each, np.cumsum([0] + [len(x) + 1 for x in some[:-1]])))
+            words = Words(pa.array(some, pa.binary()))
+            n = np.diff(words.firsts)
+            count, doc = counts[np.searchsorted(hashes, words.hashes.view(np.int64))] if len(hashes) else np.zeros(0), np.repeat(np.arange(len(some)), n)
+            sizes.append(n)
+            low.append(np.bincount(doc, base(count), len(some)))
+            seen.append(np.bincount(doc, count > 0, len(some)))
+        sizes, own, low, seen = map(np.concatenate, (sizes, own, low, seen))
         return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "held_out": pa.array(map(held_out, doc_ids), pa.bool_()), "n_tokens": sizes + 1,
                          "n_known": np.rint(seen).astype(np.int64) + (ends > 0), "train_tokens": np.full(len(sizes), tokens, np.int64),
                          "base_score": low + base(ends), "score": own,
                          "bits_per_byte": -own / math.log10(2) / np.maximum(chunk["lengths"][0].as_py(), 1)})
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
-    return chunks.select("chunk", "doc_ids", "sizes", "lengths", "places").groupBy("chunk").cogroup(known.groupBy("of_chunk")).applyInArrow(add_up, schema)
+    return chunks.select("chunk", "doc_ids", "lengths", "texts").groupBy("chunk").cogroup(known.groupBy("of_chunk")).applyInArrow(add_up, schema)
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
