@@ -1,8 +1,8 @@
 """Credentials in texts: fixed patterns, and strings that a primed compressor finds new.
 
 Three patterns always count: an assignment to a secret-sounding name, an access key id, and a
-long run of hexadecimal digits. Further candidates are long strings of letters and digits near a
-sensitive word. Each is compressed with zstandard, primed with the text around it and with the
+long run of hexadecimal digits. Further candidates are the bodies of private key blocks, and long
+strings of letters and digits near a sensitive word or next in a list that began near one. Each is compressed with zstandard, primed with the text around it and with the
 identifiers of the document. An ordinary identifier is repeated or assembled from known parts and
 costs few bytes; one that costs nearly all its length is random, so it is reported too.
 """
@@ -30,6 +30,7 @@ LEAST_VALUE = 6
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 DIGIT, LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
 SENSITIVE = re.compile(r"key|secret|token|passw|credential|auth|bearer|private|signature", re.IGNORECASE)
+KEY_BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----\s*(\S.*?)-----END ", re.DOTALL)
 IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]{5,}")
 #: Characters on either side that prime the compressor, and the nearer ones searched for a sensitive word.
 AROUND, NEAR = 2000, 60
@@ -48,18 +49,31 @@ def marginal_bytes(candidate: bytes, known: bytes) -> int:
     return len(press.compress(candidate)) - len(press.compress(b""))
 
 
-def _novel(text: str, found: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
-    names = None
+def _candidates(text: str, found: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """Places of strings in a sensitive context that ``found`` does not have."""
+    blocks = [(m.start(1), m.start(1) + len(m[1].rstrip())) for m in KEY_BLOCK.finditer(text)]
+    yield from blocks
+    found = found + [(start, 3, end) for start, end in blocks]
+    carried = -NEAR - 1  # end of the last string in a sensitive context, which the next in a list shares
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
-        if not (DIGIT.search(m[0]) and LETTER.search(m[0])) or any(s < end and start < e for s, _, e in found):
+        if not (DIGIT.search(m[0]) and LETTER.search(m[0])):
             continue
-        if not SENSITIVE.search(text, max(0, start - NEAR), start) and not SENSITIVE.search(text, end, end + NEAR):
+        if start - carried > NEAR and not SENSITIVE.search(text, max(0, start - NEAR), start) and not SENSITIVE.search(text, end, end + NEAR):
             continue
+        carried = end
+        if not any(s < end and start < e for s, _, e in found):
+            yield start, end
+
+
+def _novel(text: str, found: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    names = None
+    for start, end in _candidates(text, found):
+        candidate = text[start:end]
         if names is None:
             names = " ".join(dict.fromkeys(x for x in IDENTIFIER.findall(text) if not DIGIT.search(x)))
         known = f"{names} {text[max(0, start - AROUND):start]} {text[end:end + AROUND]}"
-        if marginal_bytes(m[0].encode(), known.encode()) >= NOVELTY * len(m[0]):
+        if marginal_bytes(candidate.encode(), known.encode()) >= NOVELTY * len(candidate):
             yield start, 3, end
 
 
