@@ -3,14 +3,18 @@
 Three patterns always count: an assignment to a secret-sounding name, an access key id, and a
 long run of hexadecimal digits. Further candidates are the bodies of private key blocks, and long
 strings of letters and digits near a sensitive word or next in a list that began near one. Each is compressed with zstandard, primed with the text around it and with the
-identifiers of the document. An ordinary identifier is repeated or assembled from known parts and
-costs few bytes; one that costs nearly all its length is random, so it is reported too.
+identifiers of the document, but not with copies of itself. An ordinary identifier is assembled from
+known parts and costs few bytes; one that costs nearly as much as a random string of the same length
+and alphabet is reported too.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,6 +30,7 @@ ASSIGN = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 LEAST_VALUE = 6
+LEAST_COPY = 12
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 DIGIT, LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
@@ -34,8 +39,11 @@ KEY_BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----\s*(\S.
 IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]{5,}")
 #: Characters on either side that prime the compressor, and the nearer ones searched for a sensitive word.
 AROUND, NEAR = 2000, 60
-#: Share of a candidate's length that it must add to the compressed size to count as new.
+#: Share of what a random string adds to the compressed size that a candidate must add to count as new.
 NOVELTY = 0.75
+#: Alphabets of random strings, the smallest first.
+ALPHABETS = [string.digits + "ABCDEF", string.digits + "abcdef", string.digits + string.ascii_uppercase,
+             string.digits + string.ascii_lowercase, string.digits + string.ascii_letters + "+/"]
 MASK = "[SECRET]"
 
 
@@ -66,14 +74,29 @@ def _candidates(text: str, found: list[tuple[int, int, int]]) -> Iterator[tuple[
             yield start, end
 
 
+def _random_like(candidate: str) -> str:
+    """A random string with the length and the alphabet of ``candidate``, always the same one."""
+    symbols = set(candidate)
+    alphabet = next((a for a in ALPHABETS if symbols <= set(a)), ALPHABETS[-1])
+    return "".join(random.Random(len(candidate)).choices(alphabet, k=len(candidate)))
+
+
 def _novel(text: str, found: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
     names = None
     for start, end in _candidates(text, found):
         candidate = text[start:end]
         if names is None:
-            names = " ".join(dict.fromkeys(x for x in IDENTIFIER.findall(text) if not DIGIT.search(x)))
-        known = f"{names} {text[max(0, start - AROUND):start]} {text[end:end + AROUND]}"
-        if marginal_bytes(candidate.encode(), known.encode()) >= NOVELTY * len(candidate):
+            names = Counter(x for x in IDENTIFIER.findall(text) if not DIGIT.search(x))
+            copies = Counter(CANDIDATE.findall(text))
+        own = Counter(IDENTIFIER.findall(candidate))
+        others = " ".join(x for x, n in names.items() if x not in own or n > own[x] * max(1, copies[candidate]))
+        reach = AROUND + end - start  # a copy that begins within AROUND is there in full
+        before, after = text[max(0, start - reach):start], text[end:end + reach]
+        # A copy may stand alone where this one follows the name that it is assigned to.
+        for part in {candidate, *(x for x in candidate.split("=") if len(x) >= LEAST_COPY)}:
+            before, after = (x.replace(part, " " * len(part)) for x in (before, after))
+        known = f"{others} {before[-AROUND:]} {after[:AROUND]}".encode()
+        if marginal_bytes(candidate.encode(), known) >= NOVELTY * marginal_bytes(_random_like(candidate).encode(), known):
             yield start, 3, end
 
 
