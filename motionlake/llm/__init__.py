@@ -13,4 +13,7 @@ Each module holds one operator with a general DataFrame interface and a job
 * ``vector_dedup``   near-duplicate embeddings by neighbour-graph descent
 * ``text_dedup``     near-duplicate documents by odd sketches
 * ``token_store``    token ids in entropy-coded, checksummed blocks
+* ``toxicity``       toxicity by a weighted grammar over clauses
+* ``token_alignment``  tokens of two vocabularies aligned by the bytes they share
+* ``filter_audit``   what each text filter removes, alone and in any order
 """
