@@ -18,15 +18,14 @@ from pyspark.sql import functions as F
 
 from motionlake.constants import DEFAULT_CHUNK_TICKS, RAW_ZONE
 from motionlake.operators import align
-from motionlake.operators.quality import validation_report
+from motionlake.operators.quality import VIOLATION_SCHEMA, ValidationError, check_stored, validation_report
 from motionlake.operators.segments import label_extent, label_segments
 from motionlake.plans import inputs, tables
-from motionlake.session import shared_dir
+from motionlake.plans.tables import SAMPLES_DIR, SEGMENTS_DIR
+from motionlake.session import configure, shared_dir
 from motionlake.sources import warehouse as wh
 from motionlake.sources.raw import scan_accelerometer, scan_gyroscope, scan_labels
-
-SAMPLES_DIR = "imu"
-SEGMENTS_DIR = "segments"
+from motionlake.sources.raw_folder import read_raw_folder
 
 #: Subject ingested by :func:`ingest_one_subject` (an id from the study's raw files).
 EXAMPLE_SUBJECT = "001003"
@@ -38,7 +37,11 @@ class MissingSensorFile(Exception):
 
 def check_inputs(spark: SparkSession, data_dir: str, subject: str | None = None) -> None:
     """Fail when a labelled subject lacks a sensor file (a glob would silently skip it)."""
-    inv = inputs.raw_inventory(spark, data_dir)
+    check_inventory(inputs.raw_inventory(spark, data_dir), subject)
+
+
+def check_inventory(inv: DataFrame, subject: str | None = None) -> None:
+    """:func:`check_inputs` for an inventory of raw files."""
     if subject is not None:
         inv = inv.where(F.col("id") == F.lit(subject))
     bad = inv.where((F.col("has_structured") | F.col("has_unstructured"))
@@ -81,7 +84,10 @@ def run_ingest(spark: SparkSession, data_dir: str, warehouse: str, mode: str = "
                subject: str | None = None, chunk_ticks: int = DEFAULT_CHUNK_TICKS) -> None:
     """Ingest the raw folder into ``warehouse`` (both tables)."""
     check_inputs(spark, data_dir, subject)
-    samples, segments = ingest_frames(*raw_inputs(spark, data_dir, subject), chunk_ticks=chunk_ticks)
+    _store(*ingest_frames(*raw_inputs(spark, data_dir, subject), chunk_ticks=chunk_ticks), warehouse, mode)
+
+
+def _store(samples: DataFrame, segments: DataFrame, warehouse: str, mode: str) -> None:
     wh.write_samples(samples, f"{warehouse}/{SAMPLES_DIR}", mode)
     wh.write_segments(segments, f"{warehouse}/{SEGMENTS_DIR}", mode)
 
@@ -94,6 +100,22 @@ def ingest_cohort(spark: SparkSession, data_dir: str, warehouse: str | None = No
     return wh.read_samples(spark, f"{root}/{SAMPLES_DIR}")
 
 
+def ingest_raw_folder(spark: SparkSession, root: str, warehouse: str | None = None, mode: str = "append",
+                      subject: str | None = None) -> DataFrame:
+    """Ingest a delivered folder with one file per subject and stream (see
+    :mod:`motionlake.sources.raw_folder`); returns the stored sample table as read back.
+
+    A session without a label file is absent. ``subject`` limits the run to one subject's files.
+    """
+    configure(spark)
+    files, acc, gyro, labels = read_raw_folder(spark, root, subject)
+    check_inventory(inputs.file_inventory(files), subject)
+    target = warehouse or shared_dir(spark, "warehouse")
+    _store(*ingest_frames(scan_accelerometer(acc, keep_order=True), scan_gyroscope(gyro, keep_order=True),
+                          scan_labels(labels, keep_order=True)), target, mode)
+    return wh.read_samples(spark, f"{target}/{SAMPLES_DIR}")
+
+
 def ingest_subject(spark: SparkSession, data_dir: str, subject: str | None = None,
                    all_subjects: bool = False, warehouse: str | None = None,
                    mode: str = "append") -> DataFrame:
@@ -171,6 +193,18 @@ def ingest_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation_report(samples, segments)
 
 
+def warehouse_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the raw cohort to the earlier warehouse, validate all that is stored there then, and
+    return the violating rows of the three rules."""
+    root = _seed_warehouse(spark, data_dir)
+    run_ingest(spark, data_dir, root, "append")
+    try:
+        check_stored(tables.imu_store(spark, root), tables.segment_store(spark, root))
+    except ValidationError as failure:
+        return failure.rows
+    return spark.createDataFrame([], VIOLATION_SCHEMA)
+
+
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ingested (subject, session): samples, duration, exercise share and local start date."""
     check_inputs(spark, data_dir)

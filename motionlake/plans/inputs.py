@@ -83,7 +83,11 @@ def daylight_saving_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subject seen in any raw file: which of its four raw files exist, and whether it
     can be ingested (both sensors and at least one label file)."""
-    files = _all_texts(spark, data_dir).select("file_path").distinct()
+    return file_inventory(_all_texts(spark, data_dir).select("file_path").distinct())
+
+
+def file_inventory(files: DataFrame) -> DataFrame:
+    """:func:`raw_inventory` for a list of files, given by their relative ``file_path``."""
     kind = file_kind(F.col("file_path"))
     flags = (files.groupBy(subject_id(F.col("file_path")).alias("id"))
              .agg(*[F.coalesce(F.max(kind == k), F.lit(False)).alias(f"has_{k}")

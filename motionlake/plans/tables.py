@@ -1,7 +1,12 @@
-"""Loading the tables of a data folder (``<folder>/<table>.parquet``)."""
+"""Loading the tables of a data folder (``<folder>/<table>.parquet``).
+
+The two stored tables are also found in a warehouse, as ingest writes it (``<warehouse>/imu`` and
+``<warehouse>/segments``), so every job over stored tables takes either folder.
+"""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +26,10 @@ CODES_TABLE = "exercise_codes"
 IMU_TABLE = "imu_store"
 SEGMENT_TABLE = "segment_store"
 
+#: The same two tables in a warehouse.
+SAMPLES_DIR = "imu"
+SEGMENTS_DIR = "segments"
+
 
 def raw_acc(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
@@ -55,13 +64,23 @@ def exercise_codes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("exercise_id").cast("int"), F.col("exercise_name").cast("string"))
 
 
-def imu_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The earlier warehouse's sample table, read with its declared types."""
+def _stored(spark: SparkSession, folder: str, names: tuple[str, str], schema) -> DataFrame:
+    """A stored table of ``folder``, which is a data folder or a warehouse that ingest wrote."""
     configure(spark)
-    return spark.read.schema(IMU_SCHEMA).parquet(table_path(data_dir, IMU_TABLE)).select(*IMU_COLUMNS)
+    flat, partitioned = names
+    try:
+        return spark.read.schema(schema).parquet(table_path(folder, flat))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{partitioned}")
 
 
-def segment_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    configure(spark)
-    return (spark.read.schema(SEGMENT_SCHEMA).parquet(table_path(data_dir, SEGMENT_TABLE))
-            .select(*SEGMENT_COLUMNS))
+def imu_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored samples of a data folder or of a warehouse, with their declared types."""
+    return _stored(spark, folder, (IMU_TABLE, SAMPLES_DIR), IMU_SCHEMA).select(*IMU_COLUMNS)
+
+
+def segment_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored label segments, like :func:`imu_store`."""
+    return _stored(spark, folder, (SEGMENT_TABLE, SEGMENTS_DIR), SEGMENT_SCHEMA).select(*SEGMENT_COLUMNS)

@@ -1,7 +1,8 @@
 """Jobs over the stored warehouse tables: views, rules, reports, lookups and repairs.
 
-The stored tables here are the earlier cohort's ``imu_store`` (samples) and
-``segment_store`` (label segments) of a data folder.
+The stored tables are the earlier cohort's ``imu_store`` (samples) and ``segment_store`` (label
+segments) of a data folder, or the two tables of a warehouse that ingest wrote: every job takes
+either folder.
 """
 
 from __future__ import annotations

@@ -1,12 +1,10 @@
 """Readers for raw sensor and label recordings.
 
 A raw data set is a folder of small Parquet files, one per subject and stream
-(``acc/``, ``gyro/``, ``exercise_labels/<session>/``). It can be read two ways:
-
-* :func:`read_raw_folder` reads that folder layout directly and derives each
-  row's ``file_path`` relative to the raw root;
-* :func:`read_raw_table` reads a flattened table in which every row already
-  carries the relative ``file_path`` it came from.
+(``acc/``, ``gyro/``, ``exercise_labels/<session>/``), which
+:mod:`motionlake.sources.raw_folder` reads. :func:`read_raw_table` here reads a
+flattened table, in which every row already carries the relative ``file_path``
+it came from.
 
 Both keep a hidden ``_ord`` column, the row's position in table order
 (the name of the source file, the row index within it), which decides which
@@ -46,19 +44,6 @@ def read_raw_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return df.select("*", order_column())
 
 
-def read_raw_folder(spark: SparkSession, root: str, stream: str, schema=None) -> DataFrame:
-    """Read the per-subject files of one stream ('acc', 'gyro' or 'exercise_labels').
-
-    ``file_path`` becomes the path relative to ``root``, as in the flattened tables.
-    """
-    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(f"{root.rstrip('/')}/{stream}")
-    rel = F.regexp_extract(F.col("_metadata.file_path"), rf"/({stream}/.*)$", 1)
-    return df.select(rel.alias("file_path"), "*", order_column())
-
-
 def with_order(df: DataFrame) -> DataFrame:
     """Ensure a table-order column exists (row position for in-memory inputs)."""
     if ORDER_COL in df.columns:
