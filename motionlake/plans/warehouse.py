@@ -15,6 +15,7 @@ from motionlake.functions.peaks import axis_peak, over_acc_limit, over_gyro_limi
 from motionlake.operators import quality
 from motionlake.operators.chunked import neighbour_across_chunks
 from motionlake.operators.joins import join_per_key
+from motionlake.operators.repetitions import count_repetitions as bout_repetitions
 from motionlake.operators.segments import annotate_samples as tag_samples
 from motionlake.operators.segments import exercise_names as name_segments
 from motionlake.plans import tables
@@ -248,6 +249,11 @@ def exercise_signal_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged.groupBy("exercise_id").agg(*aggs)
 
 
+def count_repetitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the exercise of every stored bout was repeated, from its acceleration."""
+    return bout_repetitions(tables.imu_store(spark, data_dir), tables.segment_store(spark, data_dir))
+
+
 def segment_consistency_check(spark: SparkSession, data_dir: str,
                               chunk_us: int = DEFAULT_CHUNK_TICKS * STEP_US) -> DataFrame:
     """Stored segments that do not tile their session: gaps or overlaps, equal neighbours,
@@ -415,3 +421,29 @@ p AS (
 SELECT i.*, CASE WHEN i.ts <= p.pick.e THEN p.pick.code END AS exercise_id
 FROM imu_store i ASOF LEFT JOIN p ON i.id = p.id AND i.session = p.session AND i.ts >= p.ts_start
 """
+
+#: For every exercise bout the number of cycles, of 1 to its whole seconds, with the greatest swing.
+REPETITIONS_SQL = """
+WITH b AS (
+  SELECT DISTINCT *, epoch_us(ts_end) - epoch_us(ts_start) AS t FROM segment_store WHERE exercise_id IS NOT NULL
+), r AS (
+  SELECT DISTINCT b.*, i.ts, i.ax, i.ay, i.az FROM b JOIN imu_store i
+  ON i.id = b.id AND i.session = b.session AND i.ts >= b.ts_start AND i.ts < b.ts_end
+), v AS (
+  SELECT * FROM (UNPIVOT r ON ax, ay, az INTO NAME axis VALUE value) WHERE isfinite(value)
+), d AS (
+  SELECT *, value - AVG(value) OVER w AS d, MIN(value) OVER w < MAX(value) OVER w AS moves
+  FROM v WINDOW w AS (PARTITION BY id, session, ts_start, ts_end, exercise_id, axis)
+), f AS (
+  SELECT id, session, ts_start, ts_end, exercise_id, k, axis,
+         SUM(d * cos(2 * pi() * k * (epoch_us(ts) - epoch_us(ts_start)) / t)) AS c,
+         SUM(d * sin(2 * pi() * k * (epoch_us(ts) - epoch_us(ts_start)) / t)) AS s
+  FROM d, LATERAL (SELECT UNNEST(range(1, t // 1000000 + 1)) AS k) WHERE moves GROUP BY ALL
+), p AS (
+  SELECT id, session, ts_start, ts_end, exercise_id, k, SUM(c * c + s * s) AS swing FROM f GROUP BY ALL
+), n AS (
+  SELECT id, session, ts_start, ts_end, exercise_id, arg_max(k, (swing, -k)) AS repetitions FROM p GROUP BY ALL
+)
+SELECT b.* EXCLUDE t, COALESCE(n.repetitions, 0) AS repetitions
+FROM b LEFT JOIN n USING (id, session, ts_start, ts_end, exercise_id)
+"""

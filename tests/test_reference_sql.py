@@ -41,6 +41,7 @@ CASES = {
     "exercise_time_totals": (warehouse.exercise_time_totals, warehouse.EXERCISE_TOTALS_SQL),
     "segments_vs_samples": (warehouse.segments_vs_samples, warehouse.EXTENT_VS_SPAN_SQL),
     "annotate_samples": (warehouse.annotate_samples, warehouse.TAGGED_SAMPLES_SQL),
+    "count_repetitions": (warehouse.count_repetitions, warehouse.REPETITIONS_SQL),
 }
 
 
