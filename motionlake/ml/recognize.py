@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -72,7 +72,7 @@ def window_features(tagged: DataFrame, window_us: int = WINDOW_US) -> DataFrame:
     code = F.coalesce(F.col("exercise_id"), F.lit(REST_CODE))
     window = F.floor(F.unix_micros("ts") / F.lit(int(window_us))).cast("long")
     staged = tagged.select(
-        *KEYS, window.alias("window"), code.alias("code"),
+        *KEYS, "ts", window.alias("window"), code.alias("code"),
         *[_clean(F.col(c)).alias(c) for c in CHANNELS],
         _magnitude(ACC_CHANNELS).alias("acc_mag"), _magnitude(GYRO_CHANNELS).alias("gyro_mag"))
     aggs = []
@@ -82,6 +82,7 @@ def window_features(tagged: DataFrame, window_us: int = WINDOW_US) -> DataFrame:
     for m in ("acc_mag", "gyro_mag"):
         aggs += [F.avg(m).alias(f"mean_{m}"), F.stddev_pop(m).alias(f"std_{m}")]
     per_window = staged.groupBy(*KEYS, "window").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
         F.count(F.lit(1)).alias("n_samples"),
         F.mode("code", deterministic=True).alias("code"),
         (F.min("code") == F.max("code")).alias("pure"),
@@ -89,7 +90,7 @@ def window_features(tagged: DataFrame, window_us: int = WINDOW_US) -> DataFrame:
     start = F.timestamp_micros(F.col("window") * F.lit(int(window_us)))
     label = F.when(F.col("code") != F.lit(REST_CODE), F.col("code"))
     return per_window.select(
-        *KEYS, start.alias("window_start"), "n_samples", label.alias("exercise_id"), "code", "pure",
+        *KEYS, start.alias("window_start"), "first_ts", "last_ts", "n_samples", label.alias("exercise_id"), "code", "pure",
         *[F.coalesce(F.col(n).cast("double"), F.lit(0.0)).alias(n) for n in feature_names()])
 
 
@@ -109,6 +110,30 @@ def forest(num_trees: int = 40, max_depth: int = 10, seed: int = 17) -> Pipeline
     ])
 
 
+def predicted_code(model: PipelineModel) -> Column:
+    """The exercise code that a fitted forest predicts for a row; NULL means rest."""
+    codes = F.array(*[F.lit(int(c)) for c in model.stages[0].labels])
+    code = F.element_at(codes, F.col("prediction").cast("int") + 1)
+    return F.when(code != F.lit(REST_CODE), code)
+
+
+def predict_windows(labelled: DataFrame, unlabelled: DataFrame, **forest_params) -> DataFrame:
+    """``unlabelled`` windows with ``predicted_id``, from a forest trained on all ``labelled`` ones.
+
+    Both come from :func:`window_features`. Where the labelled windows know fewer than two codes there
+    is nothing to tell apart, and every window gets the one code, or rest.
+    """
+    codes = [r["code"] for r in labelled.select("code").distinct().limit(2).collect()]
+    if len(codes) < 2:
+        known = [c for c in codes if c != REST_CODE]
+        return unlabelled.withColumn("predicted_id", F.lit(known[0] if known else None).cast("int"))
+    as_text = F.col("code").cast("string")
+    model = forest(**forest_params).fit(labelled.withColumn("code", as_text))
+    # The indexer knows only codes it was fitted on; the true code of these windows is not used.
+    scored = model.transform(unlabelled.withColumn("code", F.lit(model.stages[0].labels[0])))
+    return scored.select(*[c for c in unlabelled.columns if c != "code"], predicted_code(model).cast("int").alias("predicted_id"))
+
+
 def held_out_predictions(features: DataFrame, folds: int = FOLDS, parallelism: int = FOLDS,
                          **forest_params) -> DataFrame:
     """Predict every window with a forest trained on the other subject groups.
@@ -126,13 +151,10 @@ def held_out_predictions(features: DataFrame, folds: int = FOLDS, parallelism: i
 
     def fit_fold(fold: int) -> DataFrame:
         model = forest(**forest_params).fit(staged.where(F.col("fold") != F.lit(fold)))
-        codes = model.stages[0].labels
         scored = model.transform(staged.where(F.col("fold") == F.lit(fold)))
-        predicted_code = F.element_at(F.array(*[F.lit(int(c)) for c in codes]),
-                                      F.col("prediction").cast("int") + 1)
         return scored.select(
             *KEYS, "window_start", "n_samples", "pure", "fold", "exercise_id",
-            F.when(predicted_code != F.lit(REST_CODE), predicted_code).alias("predicted_id"),
+            predicted_code(model).alias("predicted_id"),
             F.array_max(vector_to_array("probability")).alias("confidence"))
 
     # Folds are independent fits over a small table; as in MLlib's CrossValidator, they are

@@ -206,6 +206,38 @@ def expand(rows: DataFrame, mode: str = "fill", keep_chunk: bool = False) -> Dat
     return exploded.select(*cols)
 
 
+def extent_ticks(extents: DataFrame, bounds: DataFrame) -> DataFrame:
+    """(id, session, lo, hi): first and last tick inside each extent; extents without ticks are left out."""
+    off_lo = F.unix_micros("ts_start") - F.col("start_us")
+    off_hi = F.unix_micros("ts_end") - F.col("start_us")
+    lo = F.greatest(F.lit(0).cast("long"),
+                    F.when(off_lo <= 0, F.lit(0).cast("long"))
+                    .otherwise(((off_lo + F.lit(STEP_US - 1)) / F.lit(STEP_US)).cast("long")))
+    hi = F.least(F.col("n_ticks") - 1,
+                 F.when(off_hi < 0, F.lit(-1).cast("long"))
+                 .otherwise((off_hi / F.lit(STEP_US)).cast("long")))
+    return (join_per_key(extents.select("id", "session", "ts_start", "ts_end"), bounds, "id")
+            .select("id", "session", lo.alias("lo"), hi.alias("hi"))
+            .where(F.col("lo") <= F.col("hi")))
+
+
+def uncovered_stretches(extents: DataFrame, bounds: DataFrame) -> DataFrame:
+    """(id, ts_start, ts_end): the longest runs of a subject's ticks that lie in none of its extents.
+
+    A subject has a few extents, so its own window over them is small. One without extents has a
+    single stretch, its whole recording.
+    """
+    spans = extent_ticks(extents, bounds).select("id", "lo", "hi")
+    # An end mark after the last tick closes the stretch behind the last extent.
+    marks = spans.unionByName(bounds.select("id", F.col("n_ticks").alias("lo"), F.col("n_ticks").alias("hi")))
+    earlier = Window.partitionBy("id").orderBy("lo", "hi").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = (marks.withColumn("first", F.coalesce(F.max("hi").over(earlier), F.lit(-1)) + 1)
+            .withColumn("last", F.col("lo") - 1).where(F.col("first") <= F.col("last")))
+    instant = lambda tick: F.timestamp_micros(F.col("start_us") + F.col(tick) * F.lit(STEP_US))
+    return (join_per_key(gaps.select("id", "first", "last"), bounds, "id")
+            .select("id", instant("first").alias("ts_start"), instant("last").alias("ts_end")))
+
+
 def clip_rows(rows: DataFrame, extents: DataFrame, bounds: DataFrame, mode: str = "fill",
               chunk_ticks: int = DEFAULT_CHUNK_TICKS) -> DataFrame:
     """Ticks of the aligned series inside each session extent, both ends inclusive.
@@ -218,18 +250,7 @@ def clip_rows(rows: DataFrame, extents: DataFrame, bounds: DataFrame, mode: str
     :func:`subject_grids` table the compact grid was built with.
     """
     c = int(chunk_ticks)
-    origin = bounds
-    off_lo = F.unix_micros("ts_start") - F.col("start_us")
-    off_hi = F.unix_micros("ts_end") - F.col("start_us")
-    lo = F.greatest(F.lit(0).cast("long"),
-                    F.when(off_lo <= 0, F.lit(0).cast("long"))
-                    .otherwise(((off_lo + F.lit(STEP_US - 1)) / F.lit(STEP_US)).cast("long")))
-    hi = F.least(F.col("n_ticks") - 1,
-                 F.when(off_hi < 0, F.lit(-1).cast("long"))
-                 .otherwise((off_hi / F.lit(STEP_US)).cast("long")))
-    spans = (join_per_key(extents.select("id", "session", "ts_start", "ts_end"), origin, "id")
-             .select("id", "session", lo.alias("lo"), hi.alias("hi"))
-             .where(F.col("lo") <= F.col("hi")))
+    spans = extent_ticks(extents, bounds)
     pieces = spans.select("id", "session", "lo", "hi",
                           F.explode(F.sequence((F.col("lo") / F.lit(c)).cast("long"),
                                                (F.col("hi") / F.lit(c)).cast("long"))).alias("chunk"))

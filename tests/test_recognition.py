@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from motionlake.ml import recognize
 from motionlake.plans import recognition
-from tests.conftest import local_text
+from tests.conftest import local_text, utc_at, write_raw
 
 SUBJECTS = [f"00{n:04d}" for n in range(1, 10)]
 BLOCK_MS = 6_000
@@ -142,3 +142,43 @@ def test_window_features_shuffle_by_window_after_partial_aggregation(spark):
     assert "id#" in exchanges[0] and "session#" in exchanges[0] and "window#" in exchanges[0]
     assert "partial_" in plan
     assert features.count() == 3
+
+
+def test_unlabelled_motion_gets_a_timeline(spark, cohort, tmp_path):
+    """One subject has no labels at all, the others only for their first half."""
+    for name in ("accel_samples", "gyro_samples"):
+        pq.write_table(pq.read_table(f"{cohort}/{name}.parquet"), f"{tmp_path}/{name}.parquet")
+    labels = pq.read_table(f"{cohort}/label_samples.parquet").to_pandas()
+    order = labels.groupby("file_path").cumcount()
+    half = len(PLAN) * BLOCK_MS // 10 // 2
+    alone = labels.file_path.str.contains(SUBJECTS[-1])
+    kept = labels[(order < half) & ~alone]
+    pq.write_table(pa.Table.from_pandas(kept, preserve_index=False), f"{tmp_path}/label_samples.parquet")
+
+    found = recognition.recognize_unlabelled(spark, str(tmp_path)).toPandas().sort_values(["id", "ts_start"])
+    assert found.groupby("id").stretch_start.nunique().eq(1).all() and set(found.id) == set(SUBJECTS)
+    true = labels[(order >= half) | alone].copy()
+    right = 0
+    for subject, rows in found.groupby("id"):
+        assert (rows.ts_start.iloc[1:].to_numpy() == rows.ts_end.iloc[:-1].to_numpy()).all()
+        assert (rows.exercise_id.fillna(0).diff().iloc[1:] != 0).all()
+        ticks = (rows.ts_end.iloc[-1] - rows.ts_start.iloc[0]) / pd.Timedelta("10ms")
+        codes = true[true.file_path.str.contains(subject)].Exercise.fillna(0).to_numpy()
+        assert rows.stretch_start.iloc[0] == rows.ts_start.iloc[0] and ticks == len(codes) - 1
+        at = ((rows.ts_start - rows.ts_start.iloc[0]) / pd.Timedelta("10ms")).round().astype(int).to_numpy()
+        predicted = rows.exercise_id.fillna(0).to_numpy()[np.searchsorted(at, np.arange(len(codes)), "right") - 1]
+        right += (predicted == codes).mean()
+    assert right / len(SUBJECTS) >= 0.9
+
+
+@pytest.mark.parametrize("sessions, stretches", [
+    ({"structured": [(10, 1.0), (80, None)]}, [(0, 0), (90, 90)]),
+    ({"structured": [(-20, 1.0), (30, None)], "unstructured": [(20, 1.0), (50, None)]}, [(60, 90)]),
+    ({"structured": [(0, 1.0), (90, None)]}, []),
+    ({}, [(0, 90)])])
+def test_stretches_are_the_ticks_outside_all_sessions(spark, raw_dir, sessions, stretches):
+    ticks = [(t, 1.0, 1.0, 1.0) for t in range(0, 100, 10)]
+    write_raw(raw_dir, ticks, ticks, sessions=sessions)
+    rows = recognition.recognize_unlabelled(spark, raw_dir).collect()
+    assert sorted((r.stretch_start, r.ts_end) for r in rows if r.ts_start == r.stretch_start) == [
+        (utc_at(a), utc_at(b)) for a, b in stretches]
