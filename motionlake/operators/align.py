@@ -18,7 +18,8 @@ Plan. Readings (not ticks) are the unit of work until the very end:
    with the first acc and gyro reading merged (the full outer merge).
 4. Windows per (id, chunk) find, for each row, the last present value of each
    channel at or before it and (accelerometer) the first present value after
-   it; a per-chunk summary carries these across chunk borders.
+   it. These rows are stored; a summary of each chunk, read from there, carries
+   values across chunk borders.
 5. Each row expands into the ticks up to the next row with ``explode``; the
    values of a tick are plain expressions of the row. The expansion is
    local: no shuffle follows, and no array is longer than a chunk.
@@ -32,6 +33,7 @@ from pyspark.sql import functions as F
 from motionlake.constants import ACC_CHANNELS, CHANNELS, DEFAULT_CHUNK_TICKS, GYRO_CHANNELS, STEP_US
 from motionlake.operators.chunked import chunk_carries, present
 from motionlake.operators.joins import computed_once, join_per_key
+from motionlake.session import stored
 from motionlake.sources.raw import ORDER_COL, with_order
 
 AXES = ("x", "y", "z")
@@ -111,7 +113,10 @@ def grid_rows(acc: DataFrame, gyro: DataFrame, chunk_ticks: int = DEFAULT_CHUNK_
     bounds = subject_grids(acc, gyro) if bounds is None else bounds
     placed = join_per_key(long, bounds, "id")
     off = F.unix_micros("ts") - F.col("start_us")
-    placed = (placed.withColumn("off_us", off).where(F.pmod(F.col("off_us"), F.lit(STEP_US)) == 0)
+    # A bare comparison would let the optimizer test ts for NULL inside the scan, where parsing the
+    # text a second time, branch by branch, costs more than all other steps together.
+    on_grid = F.coalesce(F.pmod(F.col("off_us"), F.lit(STEP_US)) == 0, F.lit(False))
+    placed = (placed.withColumn("off_us", off).where(on_grid)
               .withColumn("tick", (F.col("off_us") / F.lit(STEP_US)).cast("long"))
               .withColumn("chunk", (F.col("tick") / F.lit(c)).cast("long"))
               .select("id", "chunk", "tick", "start_us", "n_ticks", "sensor", *AXES, ORDER_COL))
@@ -131,23 +136,24 @@ def grid_rows(acc: DataFrame, gyro: DataFrame, chunk_ticks: int = DEFAULT_CHUNK_
                  _first_reading("acc").alias("a"), _first_reading("gyro").alias("g"))
             .select("id", "chunk", "tick", "start_us", "n_ticks", *_unpack_readings()))
     # Structs (t, v) of present values, for carrying values forward and backward.
-    for ch in CHANNELS:
-        rows = rows.withColumn(f"s_{ch}", present(F.col("tick"), F.col(ch)))
+    here = {ch: present(F.col("tick"), F.col(ch)) for ch in CHANNELS}
     w = Window.partitionBy("id", "chunk").orderBy("tick")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     chunk_end = F.least((F.col("chunk") + 1) * F.lit(c), F.col("n_ticks"))
-    windowed = rows.select(
-        "*",
+    windowed = rows.select("*", *[here[ch].alias(f"s_{ch}") for ch in CHANNELS]).select(
+        *rows.columns,
         F.coalesce(F.lead("tick").over(w), chunk_end).alias("next_tick"),
         *[F.last(f"s_{ch}", True).over(running).alias(f"pi_{ch}") for ch in CHANNELS],
         *[F.expr(f"lead(s_{ch}, 1) IGNORE NULLS").over(w).alias(f"ni_{ch}") for ch in ahead],
         *[F.expr(f"lag(s_{ch}, 1) IGNORE NULLS").over(w).alias(f"qi_{ch}") for ch in behind],
     )
-    carries = chunk_carries(rows, ["id"], "chunk",
-                            last_of={ch: F.col(f"s_{ch}") for ch in CHANNELS},
-                            first_of={ch: F.col(f"s_{ch}") for ch in ahead})
+    # Kept once: the summary of all chunks and the rows it is joined to both read it, so that the
+    # readings are parsed and shuffled a single time.
+    windowed = stored(windowed, "compact-grid")
+    carries = chunk_carries(windowed, ["id"], "chunk", last_of={ch: F.col(f"pi_{ch}") for ch in CHANNELS},
+                            first_of={ch: here[ch] for ch in ahead})
     # Every chunk of rows has a summary row, so the inner join keeps all rows.
-    joined = windowed.join(carries, ["id", "chunk"], "inner")
+    joined = join_per_key(windowed, carries, ["id", "chunk"])
     out = [F.col(k) for k in ("id", "chunk", "tick", "next_tick", "start_us", "n_ticks",
                               *CHANNELS, "has_acc", "has_gyro")]
     out += [F.coalesce(F.col(f"pi_{ch}"), F.col(f"prev_{ch}")).alias(f"p_{ch}") for ch in CHANNELS]
@@ -309,4 +315,4 @@ def offgrid_readings(acc: DataFrame, gyro: DataFrame) -> DataFrame:
     off = F.unix_micros("ts") - F.col("start_us")
     return (join_per_key(firsts, bounds, "id")
             .select("id", "ts", "sensor", F.pmod(off, F.lit(STEP_US)).alias("offset_us"))
-            .where(F.col("offset_us") != 0))
+            .where(F.coalesce(F.col("offset_us") != 0, F.lit(False))))

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motionlake.constants import DEFAULT_CHUNK_TICKS, STEP_US
-from motionlake.operators.chunked import chunk_carries, time_chunk
+from motionlake.operators.chunked import neighbour_across_chunks, time_chunk
 from motionlake.operators.joins import join_per_key
+from motionlake.session import stored
 from motionlake.sources.raw import ORDER_COL, with_order
 
 #: Default time span of a segmentation chunk (the same span as an alignment chunk).
@@ -34,49 +35,34 @@ def label_segments(labels: DataFrame, chunk_us: int = DEFAULT_CHUNK_US) -> DataF
     ``labels`` has (id, session, ts, exercise_id) and optionally the table order
     ``_ord``, which picks the row kept when a time repeats.
 
-    Runs are found per (id, session, time chunk): a row starts a run when its
-    code differs from the previous row's. For the first row of a chunk, the
-    previous row is the last row of the nearest earlier chunk, taken from a
-    per-chunk summary; the summary also gives the first run start of each
-    later chunk, which ends the last run of a chunk.
+    Runs are found per (id, session, time chunk): a row starts a run when its code differs from the
+    previous row's. Only those rows and the first one of each chunk are kept, a few for many labels.
+    Each chunk's first row also tells the chunk's last code and time, which decide whether it goes on
+    with the run of the chunk before and where that run ends.
     """
-    lab = with_order(labels).withColumn("chunk", time_chunk(F.col("ts"), chunk_us))
     keys = [*KEYS, "chunk"]
+    lab = with_order(labels).withColumn("chunk", time_chunk(F.col("ts"), chunk_us))
     lab = (lab.repartition(*keys)
            .groupBy(*keys, "ts")
            .agg(F.min(F.struct(F.col(ORDER_COL).alias("o"), F.col("exercise_id").alias("code")))
                 ["code"].alias("code")))
     w = Window.partitionBy(*keys).orderBy("ts")
-    prev = F.lag(F.struct(F.col("code").alias("code"))).over(w)
-    lab = lab.withColumn("prev_in", prev)
-    change = F.col("prev_in").isNotNull() & ~F.col("prev_in")["code"].eqNullSafe(F.col("code"))
-    lab = lab.withColumn("change_in", change)
-    lab = lab.withColumn("next_change_in",
-                         F.expr("lead(CASE WHEN change_in THEN ts END, 1) IGNORE NULLS").over(w))
-
-    summary = lab.groupBy(*keys).agg(
-        F.min(F.struct("ts", "code")).alias("first_row"),
-        F.max(F.struct("ts", "code")).alias("last_row"),
-        F.min(F.when(F.col("change_in"), F.col("ts"))).alias("first_change_in"),
-    )
-    w2 = Window.partitionBy(*KEYS).orderBy("chunk")
-    summary = summary.withColumn("prev_last", F.lag("last_row").over(w2))
-    first_is_start = (F.col("prev_last").isNull()
-                      | ~F.col("prev_last")["code"].eqNullSafe(F.col("first_row")["code"]))
-    summary = (summary
-               .withColumn("first_is_start", first_is_start)
-               .withColumn("chunk_first_start",
-                           F.when(F.col("first_is_start"), F.col("first_row")["ts"])
-                           .otherwise(F.col("first_change_in")))
-               .withColumn("next_start", F.expr("lead(chunk_first_start, 1) IGNORE NULLS").over(w2))
-               .withColumn("session_last",
-                           F.max(F.col("last_row")["ts"]).over(Window.partitionBy(*KEYS)))
-               .select(*keys, "first_is_start", "next_start", "session_last"))
-
-    joined = lab.join(summary, keys, "left")
-    is_start = F.when(F.col("prev_in").isNotNull(), F.col("change_in")).otherwise(F.col("first_is_start"))
-    ts_end = F.coalesce(F.col("next_change_in"), F.col("next_start"), F.col("session_last"))
-    return (joined.where(is_start)
+    prev = F.lag(F.struct("code")).over(w)
+    lab = lab.select("*", prev.isNull().alias("first"), F.max(F.struct("ts", "code")).over(Window.partitionBy(*keys)).alias("last_row"),
+                     (prev.isNotNull() & ~prev["code"].eqNullSafe(F.col("code"))).alias("change"))
+    runs = stored(lab.where("first OR change"), "label-runs")
+
+    later = F.expr("lead(CASE WHEN change THEN ts END, 1) IGNORE NULLS").over(w)
+    runs = runs.withColumn("next_change", later)
+    of_session = Window.partitionBy(*KEYS).orderBy("chunk")
+    summary = (runs.where("first")
+               .withColumn("before", F.lag("last_row").over(of_session))
+               .withColumn("starts", F.col("before").isNull() | ~F.col("before.code").eqNullSafe(F.col("code")))
+               .withColumn("first_start", F.when(F.col("starts"), F.col("ts")).otherwise(F.col("next_change")))
+               .select(*keys, "starts", F.expr("lead(first_start, 1) IGNORE NULLS").over(of_session).alias("next_start"),
+                       F.max("last_row.ts").over(Window.partitionBy(*KEYS)).alias("session_last")))
+    ts_end = F.coalesce("next_change", "next_start", "session_last")
+    return (runs.join(summary, keys).where(F.col("change") | F.col("starts"))
             .select("id", "session", F.col("ts").alias("ts_start"), ts_end.alias("ts_end"),
                     F.col("code").cast("int").alias("exercise_id")))
 
@@ -97,32 +83,30 @@ def annotate_samples(samples: DataFrame, segments: DataFrame,
     otherwise NULL. Exact repeated segment rows count once; among distinct
     segments sharing a start, the smallest non-NULL code wins.
 
-    Samples and segment starts are unioned and ordered by time per
-    (id, session, time chunk); the latest start is carried forward inside
-    the chunk and from earlier chunks through a per-chunk summary.
+    Samples and segment starts are unioned and ordered by time per (id, session, time chunk). A
+    segment that reaches into later chunks is repeated at the start of each of them, until the next
+    one starts, so every chunk knows its segment without looking at the others.
     """
     seg = (segments.select(*KEYS, "ts_start", "ts_end", "exercise_id").distinct()
            .groupBy(*KEYS, "ts_start")
            .agg(F.min(F.struct(F.col("exercise_id").isNull().alias("rest"),
                                F.col("exercise_id").alias("code"),
-                               (-F.unix_micros("ts_end")).alias("neg_end"))).alias("pick")))
-    seg_rows = seg.select(
-        *KEYS, F.col("ts_start").alias("ts"), F.lit(0).alias("kind"),
-        F.struct(F.unix_micros("ts_start").alias("t"), F.col("pick")["code"].alias("code"),
-                 (-F.col("pick")["neg_end"]).alias("end_us")).alias("seg"))
+                               (-F.unix_micros("ts_end")).alias("neg_end"))).alias("pick"))
+           .select(*KEYS, "ts_start", F.struct(F.unix_micros("ts_start").alias("t"), F.col("pick.code").alias("code"),
+                                               (-F.col("pick.neg_end")).alias("end_us")).alias("seg")))
+    seg = neighbour_across_chunks(seg, KEYS, "ts_start", F.struct("ts_start"), chunk_us, "next", "following")
+    until = F.least(F.timestamp_micros("seg.end_us"), F.col("following.ts_start"))
+    own, last = time_chunk(F.col("ts_start"), chunk_us), time_chunk(until, chunk_us)
+    seg_rows = (seg.select(*KEYS, "ts_start", "seg", F.explode(F.sequence(own, F.greatest(own, last))).alias("chunk"))
+                .select(*KEYS, F.greatest("ts_start", F.timestamp_micros(F.col("chunk") * F.lit(int(chunk_us)))).alias("ts"), "chunk", "seg"))
     sample_cols = samples.columns
     payload = F.struct(*[F.col(c) for c in sample_cols]).alias("row")
-    sample_rows = samples.select(*KEYS, "ts", F.lit(1).alias("kind"),
+    sample_rows = samples.select(*KEYS, "ts", time_chunk(F.col("ts"), chunk_us).alias("chunk"),
                                  F.lit(None).cast(seg_rows.schema["seg"].dataType).alias("seg"), payload)
-    seg_rows = seg_rows.withColumn("row", F.lit(None).cast(sample_rows.schema["row"].dataType))
-    both = sample_rows.unionByName(seg_rows).withColumn("chunk", time_chunk(F.col("ts"), chunk_us))
-    keys = [*KEYS, "chunk"]
-    w = (Window.partitionBy(*keys).orderBy("ts", "kind")
+    both = sample_rows.unionByName(seg_rows.withColumn("row", F.lit(None).cast(sample_rows.schema["row"].dataType)))
+    # At equal times starts come before samples, and the latest start comes last.
+    w = (Window.partitionBy(*KEYS, "chunk").orderBy("ts", F.col("row").isNotNull(), "seg.t")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    tagged = both.withColumn("seg_in", F.last("seg", True).over(w))
-    carries = chunk_carries(both, list(KEYS), "chunk", last_of={"seg": F.col("seg")})
-    joined = tagged.where(F.col("kind") == 1).join(carries, keys, "left")
-    current = F.coalesce(F.col("seg_in"), F.col("prev_seg"))
-    code = F.when(F.unix_micros("ts") <= current["end_us"], current["code"])
-    return joined.select(*[F.col("row")[c].alias(c) for c in sample_cols],
-                         code.cast("int").alias("exercise_id"))
+    tagged = both.withColumn("current", F.last("seg", True).over(w)).where(F.col("row").isNotNull())
+    code = F.when(F.unix_micros(F.col("row.ts")) <= F.col("current.end_us"), F.col("current.code"))
+    return tagged.select(*[F.col("row")[c].alias(c) for c in sample_cols], code.cast("int").alias("exercise_id"))

@@ -10,6 +10,7 @@ from motionlake.operators import align
 from motionlake.operators.joins import join_per_key
 from motionlake.operators.segments import label_extent
 from motionlake.plans import tables
+from motionlake.sources.raw import first_and_last_times
 from motionlake.sources.warehouse import _not_null
 
 
@@ -17,6 +18,15 @@ def _sensors(spark: SparkSession, data_dir: str):
     return tables.acc_samples(spark, data_dir), tables.gyro_samples(spark, data_dir)
 
 
+def _ends(spark: SparkSession, data_dir: str):
+    """Each sensor's first and last times, which are all that bounds and grids need."""
+    return (first_and_last_times(tables.raw_acc(spark, data_dir)), first_and_last_times(tables.raw_gyro(spark, data_dir)))
+
+
+def _grid_rows(spark: SparkSession, data_dir: str, chunk_ticks: int, **columns) -> DataFrame:
+    return align.grid_rows(*_sensors(spark, data_dir), chunk_ticks, align.subject_grids(*_ends(spark, data_dir)), **columns)
+
+
 def merge_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accelerometer and gyroscope readings paired by exact instant, unpaired ones kept."""
     return align.merge_sensors(*_sensors(spark, data_dir))
@@ -24,28 +34,27 @@ def merge_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recording_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last sample instant per subject over both sensors."""
-    acc, gyro = _sensors(spark, data_dir)
-    return align.recording_bounds(acc, gyro)
+    return align.recording_bounds(*_ends(spark, data_dir))
 
 
 def time_grid(spark: SparkSession, data_dir: str, chunk_ticks: int = DEFAULT_CHUNK_TICKS) -> DataFrame:
     """Every 10 ms tick of each subject's recording, anchored at its first sample."""
-    return align.time_grid(*_sensors(spark, data_dir), chunk_ticks=chunk_ticks)
+    return align.time_grid(*_ends(spark, data_dir), chunk_ticks=chunk_ticks)
 
 
 def reindex_to_grid(spark: SparkSession, data_dir: str, chunk_ticks: int = DEFAULT_CHUNK_TICKS) -> DataFrame:
     """Merged readings on the grid; empty ticks NULL, off-grid readings dropped."""
-    return align.reindex_to_grid(*_sensors(spark, data_dir), chunk_ticks=chunk_ticks)
+    return align.expand(_grid_rows(spark, data_dir, chunk_ticks), "reindex")
 
 
 def interpolate_linear(spark: SparkSession, data_dir: str, chunk_ticks: int = DEFAULT_CHUNK_TICKS) -> DataFrame:
     """Grid with accelerometer interior gaps filled by straight lines in time."""
-    return align.interpolate_linear(*_sensors(spark, data_dir), chunk_ticks=chunk_ticks)
+    return align.expand(_grid_rows(spark, data_dir, chunk_ticks), "interpolate")
 
 
 def align_sensors(spark: SparkSession, data_dir: str, chunk_ticks: int = DEFAULT_CHUNK_TICKS) -> DataFrame:
     """Six-channel 100 Hz series per subject with every gap filled."""
-    return align.align_sensors(*_sensors(spark, data_dir), chunk_ticks=chunk_ticks)
+    return align.expand(_grid_rows(spark, data_dir, chunk_ticks), "fill")
 
 
 forward_fill = align_sensors
@@ -67,15 +76,15 @@ def offgrid_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_coverage(spark: SparkSession, data_dir: str, chunk_ticks: int = DEFAULT_CHUNK_TICKS) -> DataFrame:
     """Per subject: grid ticks, distinct raw times and on-grid readings per sensor."""
     acc, gyro = _sensors(spark, data_dir)
-    bounds = align.grid_bounds(align.recording_bounds(acc, gyro)).select("id", "n_ticks")
+    grids = align.subject_grids(*_ends(spark, data_dir))
     raw = (acc.select("id", "ts", F.lit("acc").alias("s"))
            .unionByName(gyro.select("id", "ts", F.lit("gyro").alias("s")))
            .groupBy("id").agg(F.count_distinct(F.when(F.col("s") == "acc", F.col("ts"))).alias("acc_raw"),
                               F.count_distinct(F.when(F.col("s") == "gyro", F.col("ts"))).alias("gyro_raw")))
-    rows = align.grid_rows(acc, gyro, chunk_ticks)
+    rows = align.grid_rows(acc, gyro, chunk_ticks, grids)
     on_grid = rows.groupBy("id").agg(F.sum(F.col("has_acc").cast("long")).alias("acc_on_grid"),
                                      F.sum(F.col("has_gyro").cast("long")).alias("gyro_on_grid"))
-    out = bounds.join(raw, "id", "left").join(on_grid, "id", "left")
+    out = grids.select("id", "n_ticks").join(raw, "id", "left").join(on_grid, "id", "left")
     return out.select(
         "id", "n_ticks", F.coalesce("acc_raw", F.lit(0)).alias("acc_raw"),
         F.coalesce("gyro_raw", F.lit(0)).alias("gyro_raw"),
@@ -87,14 +96,12 @@ def sensor_coverage(spark: SparkSession, data_dir: str, chunk_ticks: int = DEFAU
 
 def gyro_only_times(spark: SparkSession, data_dir: str, chunk_ticks: int = DEFAULT_CHUNK_TICKS) -> DataFrame:
     """Grid ticks with a gyroscope value but no accelerometer row at that instant."""
-    rows = align.grid_rows(*_sensors(spark, data_dir), chunk_ticks)
+    rows = _grid_rows(spark, data_dir, chunk_ticks)
     first_acc = rows.where("has_acc").groupBy("id").agg(F.min("tick").alias("first_acc"))
     gyro_present = F.lit(False)
     for ch in GYRO_CHANNELS:
         gyro_present = gyro_present | F.col(ch).isNotNull()
-    # Gyroscope-only ticks are few, so shuffling them to meet the per-subject table is cheap.
-    hits = rows.where(gyro_present & ~F.col("has_acc"))
-    joined = hits.join(first_acc, "id", "left")
+    joined = join_per_key(rows.where(gyro_present & ~F.col("has_acc")), first_acc, "id", "left")
     ts = F.timestamp_micros(F.col("start_us") + F.col("tick") * F.lit(STEP_US))
     leading = F.col("first_acc").isNull() | (F.col("tick") < F.col("first_acc"))
     return joined.select("id", ts.alias("ts"), leading.alias("leading"))
@@ -110,7 +117,7 @@ def fill_gap_report(spark: SparkSession, data_dir: str, chunk_ticks: int = DEFAU
     present tick that ends it (with the previous present tick) or, for a
     trailing run, the last present tick; no join or second pass is needed.
     """
-    rows = align.grid_rows(*_sensors(spark, data_dir), chunk_ticks, ahead=("ax", "gx"), behind=("ax", "gx"))
+    rows = _grid_rows(spark, data_dir, chunk_ticks, ahead=("ax", "gx"), behind=("ax", "gx"))
     last_tick = F.col("n_ticks") - 1
     runs = []
     for sensor, ch in (("acc", "ax"), ("gyro", "gx")):
@@ -137,17 +144,15 @@ def fill_gap_report(spark: SparkSession, data_dir: str, chunk_ticks: int = DEFAU
 
 def clip_to_session(spark: SparkSession, data_dir: str, chunk_ticks: int = DEFAULT_CHUNK_TICKS) -> DataFrame:
     """Aligned series cut to each labelled session's extent (rest included); DOUBLE channels."""
-    acc, gyro = _sensors(spark, data_dir)
-    bounds = align.subject_grids(acc, gyro)
-    rows = align.grid_rows(acc, gyro, chunk_ticks, bounds)
+    bounds = align.subject_grids(*_ends(spark, data_dir))
+    rows = align.grid_rows(*_sensors(spark, data_dir), chunk_ticks, bounds)
     extents = label_extent(tables.label_rows(spark, data_dir))
     return align.clip_rows(rows, extents, bounds, "fill", chunk_ticks)
 
 
 def labels_outside_recording(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label sessions that start before or end after their subject's sensor recording."""
-    acc, gyro = _sensors(spark, data_dir)
-    bounds = align.recording_bounds(acc, gyro).select(
+    bounds = align.recording_bounds(*_ends(spark, data_dir)).select(
         "id", F.col("ts_start").alias("rec_start"), F.col("ts_end").alias("rec_end"))
     extents = label_extent(tables.label_rows(spark, data_dir))
     joined = join_per_key(extents, bounds, "id", "left")

@@ -13,10 +13,13 @@ reruns and restarts never duplicate rows.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionlake.constants import DEFAULT_CHUNK_TICKS, RAW_ZONE
+from motionlake.functions.paths import subject_id
 from motionlake.operators import align
 from motionlake.operators.quality import VIOLATION_SCHEMA, ValidationError, check_stored, validation_report
 from motionlake.operators.segments import label_extent, label_segments
@@ -24,7 +27,7 @@ from motionlake.plans import inputs, tables
 from motionlake.plans.tables import SAMPLES_DIR, SEGMENTS_DIR
 from motionlake.session import configure, shared_dir
 from motionlake.sources import warehouse as wh
-from motionlake.sources.raw import scan_accelerometer, scan_gyroscope, scan_labels
+from motionlake.sources.raw import first_and_last_times, scan_accelerometer, scan_gyroscope, scan_labels
 from motionlake.sources.raw_folder import read_raw_folder
 
 #: Subject ingested by :func:`ingest_one_subject` (an id from the study's raw files).
@@ -52,31 +55,38 @@ def check_inventory(inv: DataFrame, subject: str | None = None) -> None:
                                 "raw_inventory lists all")
 
 
-def raw_inputs(spark: SparkSession, data_dir: str, subject: str | None):
-    """Parsed (accelerometer, gyroscope, labels) of the raw folder, in table order; with
-    ``subject``, only that subject's rows (the file-name test reaches the Parquet reader)."""
-    acc = tables.raw_acc(spark, data_dir)
-    gyro = tables.raw_gyro(spark, data_dir)
-    labels = tables.raw_labels(spark, data_dir)
+class Recordings(NamedTuple):
+    """Parsed raw rows in table order, and each subject's grid (see :func:`align.subject_grids`)."""
+
+    acc: DataFrame
+    gyro: DataFrame
+    labels: DataFrame
+    grids: DataFrame
+
+
+def parse_recordings(acc: DataFrame, gyro: DataFrame, labels: DataFrame) -> Recordings:
+    """Parse raw rows that carry their ``file_path``. The grids need only each file's first and last time."""
+    grids = align.subject_grids(first_and_last_times(acc), first_and_last_times(gyro))
+    return Recordings(scan_accelerometer(acc, RAW_ZONE, keep_order=True), scan_gyroscope(gyro, RAW_ZONE, keep_order=True),
+                      scan_labels(labels, RAW_ZONE, keep_order=True), grids)
+
+
+def raw_inputs(spark: SparkSession, data_dir: str, subject: str | None) -> Recordings:
+    """The parsed recordings of the raw tables; with ``subject``, only that subject's rows (the
+    file-name test reaches the Parquet reader)."""
+    raw = [table(spark, data_dir) for table in (tables.raw_acc, tables.raw_gyro, tables.raw_labels)]
     if subject is not None:
         # The name test can be pushed to the Parquet reader; the exact id test follows.
-        acc, gyro, labels = (df.where(F.col("file_path").contains(f"-{subject}"))
-                             for df in (acc, gyro, labels))
-    acc = scan_accelerometer(acc, RAW_ZONE, keep_order=True)
-    gyro = scan_gyroscope(gyro, RAW_ZONE, keep_order=True)
-    labels = scan_labels(labels, RAW_ZONE, keep_order=True)
-    if subject is not None:
-        acc, gyro, labels = (df.where(F.col("id") == F.lit(subject)) for df in (acc, gyro, labels))
-    return acc, gyro, labels
+        raw = [df.where(F.col("file_path").contains(f"-{subject}") & (subject_id(F.col("file_path")) == F.lit(subject))) for df in raw]
+    return parse_recordings(*raw)
 
 
-def ingest_frames(acc: DataFrame, gyro: DataFrame, labels: DataFrame,
-                  chunk_ticks: int = DEFAULT_CHUNK_TICKS) -> tuple[DataFrame, DataFrame]:
+def ingest_frames(recordings: Recordings, chunk_ticks: int = DEFAULT_CHUNK_TICKS) -> tuple[DataFrame, DataFrame]:
     """(samples, segments) ready to store: aligned, session-clipped, typed samples and
     run-length label segments."""
-    bounds = align.subject_grids(acc, gyro)
-    rows = align.grid_rows(acc, gyro, chunk_ticks, bounds)
-    clipped = align.clip_rows(rows, label_extent(labels), bounds, "fill", chunk_ticks)
+    acc, gyro, labels, grids = recordings
+    rows = align.grid_rows(acc, gyro, chunk_ticks, grids)
+    clipped = align.clip_rows(rows, label_extent(labels), grids, "fill", chunk_ticks)
     return wh.conform_samples(clipped), wh.conform_segments(label_segments(labels))
 
 
@@ -84,7 +94,7 @@ def run_ingest(spark: SparkSession, data_dir: str, warehouse: str, mode: str = "
                subject: str | None = None, chunk_ticks: int = DEFAULT_CHUNK_TICKS) -> None:
     """Ingest the raw folder into ``warehouse`` (both tables)."""
     check_inputs(spark, data_dir, subject)
-    _store(*ingest_frames(*raw_inputs(spark, data_dir, subject), chunk_ticks=chunk_ticks), warehouse, mode)
+    _store(*ingest_frames(raw_inputs(spark, data_dir, subject), chunk_ticks), warehouse, mode)
 
 
 def _store(samples: DataFrame, segments: DataFrame, warehouse: str, mode: str) -> None:
@@ -111,8 +121,7 @@ def ingest_raw_folder(spark: SparkSession, root: str, warehouse: str | None = No
     files, acc, gyro, labels = read_raw_folder(spark, root, subject)
     check_inventory(inputs.file_inventory(files), subject)
     target = warehouse or shared_dir(spark, "warehouse")
-    _store(*ingest_frames(scan_accelerometer(acc, keep_order=True), scan_gyroscope(gyro, keep_order=True),
-                          scan_labels(labels, keep_order=True)), target, mode)
+    _store(*ingest_frames(parse_recordings(acc, gyro, labels)), target, mode)
     return wh.read_samples(spark, f"{target}/{SAMPLES_DIR}")
 
 
@@ -143,7 +152,7 @@ def ingest_one_subject(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_imu(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ingested samples in a fresh sample table (append) and read them back."""
     check_inputs(spark, data_dir)
-    samples, _ = ingest_frames(*raw_inputs(spark, data_dir, None))
+    samples, _ = ingest_frames(raw_inputs(spark, data_dir, None))
     path = f"{shared_dir(spark, 'sink-imu')}/{SAMPLES_DIR}"
     wh.write_samples(samples, path, "append")
     return wh.read_samples(spark, path)
@@ -208,8 +217,7 @@ def warehouse_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ingested (subject, session): samples, duration, exercise share and local start date."""
     check_inputs(spark, data_dir)
-    acc, gyro, labels = raw_inputs(spark, data_dir, None)
-    samples, segments = ingest_frames(acc, gyro, labels)
+    samples, segments = ingest_frames(raw_inputs(spark, data_dir, None))
     spans = samples.groupBy("id", "session").agg(
         F.count(F.lit(1)).alias("n_samples"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     seconds = (F.unix_micros("ts_end") - F.unix_micros("ts_start")) / F.lit(1e6)

@@ -17,8 +17,7 @@ def labelled_samples(spark: SparkSession, data_dir: str,
                      chunk_ticks: int = DEFAULT_CHUNK_TICKS) -> DataFrame:
     """The samples ingest would store (aligned, session-clipped), each tagged with the
     exercise of its label segment (NULL for rest)."""
-    acc, gyro, labels = ingest.raw_inputs(spark, data_dir, None)
-    samples, segments = ingest.ingest_frames(acc, gyro, labels, chunk_ticks)
+    samples, segments = ingest.ingest_frames(ingest.raw_inputs(spark, data_dir, None), chunk_ticks)
     return annotate_samples(samples, segments)
 
 
@@ -53,8 +52,7 @@ def recognize_unlabelled(spark: SparkSession, data_dir: str, chunk_ticks: int =
 
     Labelled sessions and stretches together cover each recording, so one alignment serves both.
     """
-    acc, gyro, labels = ingest.raw_inputs(spark, data_dir, None)
-    bounds = align.subject_grids(acc, gyro)
+    acc, gyro, labels, bounds = ingest.raw_inputs(spark, data_dir, None)
     extents = label_extent(labels)
     stretches = align.uncovered_stretches(extents, bounds)
     named = stretches.select("id", F.concat(F.lit(UNLABELLED), F.unix_micros("ts_start")).alias("session"), "ts_start", "ts_end")

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every motionlake job relies on. Adaptive execution re-plans joins
 #: at runtime (broadcasting sides that turn out small, splitting skewed
@@ -87,3 +87,14 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder of its own and read it back.
+
+    For intermediate results that are read more than once: they are computed once, and a lost
+    executor loses none of them.
+    """
+    path = f"{shared_dir(df.sparkSession, purpose)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -83,6 +83,16 @@ def scan_gyroscope(raw_gyro: DataFrame, zone: str = RAW_ZONE, keep_order: bool =
     return _scan_sensor(raw_gyro, GYRO_AXES, zone, keep_order)
 
 
+def first_and_last_times(raw: DataFrame, zone: str = RAW_ZONE) -> DataFrame:
+    """(id, ts): the first and last time of every raw file, found without parsing its other rows.
+
+    Texts with the same separator sort like the times they stand for.
+    """
+    ends = raw.groupBy("file_path", F.substring("Timestamp", 11, 1)).agg(F.min("Timestamp").alias("first"), F.max("Timestamp").alias("last"))
+    texts = ends.select("file_path", F.explode(F.array("first", "last")).alias("Timestamp"))
+    return with_wall_clock(texts).select(subject_id(F.col("file_path")).alias("id"), instant_of_wall("Timestamp", zone).alias("ts"))
+
+
 def scan_labels(raw_labels: DataFrame, zone: str = RAW_ZONE, keep_order: bool = False) -> DataFrame:
     """Per-tick labels as (id, session, ts, exercise_id).
 

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from motionlake.constants import IMU_SCHEMA, RAW_ACC_SCHEMA, RAW_GYRO_SCHEMA, RAW_LABEL_SCHEMA, SEGMENT_SCHEMA
 from motionlake.functions.paths import file_kind, subject_id
 from motionlake.operators.segments import label_segments
-from motionlake.plans.ingest import SAMPLES_DIR, SEGMENTS_DIR, ingest_frames
+from motionlake.plans.ingest import SAMPLES_DIR, SEGMENTS_DIR, ingest_frames, parse_recordings
 from motionlake.session import shared_dir
 from motionlake.sources import warehouse as wh
-from motionlake.sources.raw import ORDER_COL, scan_accelerometer, scan_gyroscope, scan_labels
+from motionlake.sources.raw import ORDER_COL, scan_labels
 from motionlake.streaming.sources import table_stream
 
 #: Staged raw rows: one wide schema for the three raw streams.
@@ -88,9 +88,7 @@ def stream_ingest(spark: SparkSession, data_dir: str, warehouse: str, work: str)
     def handle(batch: DataFrame, batch_id: int) -> None:
         _stage(batch, batch_id, staged)
         acc, gyro, labels = _split(_touched_rows(spark, staged, batch_id))
-        samples, segments = ingest_frames(scan_accelerometer(acc, keep_order=True),
-                                          scan_gyroscope(gyro, keep_order=True),
-                                          scan_labels(labels, keep_order=True))
+        samples, segments = ingest_frames(parse_recordings(acc, gyro, labels))
         wh.write_samples(samples, f"{warehouse}/{SAMPLES_DIR}", "overwrite")
         wh.write_segments(segments, f"{warehouse}/{SEGMENTS_DIR}", "overwrite")
 
