@@ -15,7 +15,7 @@ from motionlake.functions.timestamps import (
 )
 from motionlake.operators.joins import join_per_key
 from motionlake.plans import tables
-from motionlake.session import shared_dir
+from motionlake.session import shared_dir, stored
 from motionlake.sources import raw as raw_src
 
 
@@ -97,13 +97,13 @@ def file_inventory(files: DataFrame) -> DataFrame:
 
 
 def _sensor_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both raw sensor tables as (file_path, Timestamp, sensor, x, y, z)."""
+    """Both raw sensor tables as (file_path, Timestamp, sensor, x, y, z) and the table order."""
     acc = tables.raw_acc(spark, data_dir).select(
         "file_path", "Timestamp", F.lit("acc").alias("sensor"),
-        *[F.col(c).alias(a) for c, a in zip(ACC_AXES, "xyz")])
+        *[F.col(c).alias(a) for c, a in zip(ACC_AXES, "xyz")], raw_src.ORDER_COL)
     gyro = tables.raw_gyro(spark, data_dir).select(
         "file_path", "Timestamp", F.lit("gyro").alias("sensor"),
-        *[F.col(c).alias(a) for c, a in zip(GYRO_AXES, "xyz")])
+        *[F.col(c).alias(a) for c, a in zip(GYRO_AXES, "xyz")], raw_src.ORDER_COL)
     return acc.unionByName(gyro)
 
 
@@ -135,20 +135,24 @@ def quarantine_reasons(rows: DataFrame) -> DataFrame:
         F.when(missing, F.lit("missing_axis")),
         F.when(over, F.lit("over_limit")),
         F.when(conflict, F.lit("conflicting_repeat")))
-    return staged.select("file_path", "Timestamp", "sensor", "x", "y", "z",
+    return staged.select(*rows.columns,
                          F.filter(reasons, lambda r: r.isNotNull()).alias("reasons"))
 
 
 def raw_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split raw sensor rows into clean input and quarantined rows with reasons.
 
-    Rows with no reason are written to ``<out>/clean`` (by sensor), rows with
-    reasons to ``<out>/quarantine``; the quarantine table is returned.
+    Rows with no reason are written to ``<out>/clean`` as raw sensor tables, in table order, so that
+    every job over raw recordings takes that folder. Rows with reasons go to ``<out>/quarantine``,
+    which is returned.
     """
     out = out_dir or shared_dir(spark, "quarantine")
-    flagged = quarantine_reasons(_sensor_rows(spark, data_dir)).checkpoint()
-    (flagged.where(F.size("reasons") == 0).drop("reasons")
-     .write.mode("append").partitionBy("sensor").parquet(f"{out}/clean"))
+    flagged = stored(quarantine_reasons(_sensor_rows(spark, data_dir)), "flagged-readings")
+    for sensor, axes, table in (("acc", ACC_AXES, tables.ACC_TABLE), ("gyro", GYRO_AXES, tables.GYRO_TABLE)):
+        clean = flagged.where((F.size("reasons") == 0) & (F.col("sensor") == sensor))
+        (clean.repartitionByRange(raw_src.ORDER_COL).sortWithinPartitions(raw_src.ORDER_COL)
+         .select("file_path", "Timestamp", *[F.col(a).alias(c) for c, a in zip(axes, "xyz")])
+         .write.mode("append").parquet(raw_src.table_path(f"{out}/clean", table)))
     (flagged.select("file_path", "Timestamp", "sensor", F.explode("reasons").alias("reason"))
      .write.mode("append").parquet(f"{out}/quarantine"))
     return spark.read.schema("file_path STRING, Timestamp STRING, sensor STRING, reason STRING") \

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from motionlake.constants import IMU_COLUMNS, IMU_SCHEMA, SEGMENT_COLUMNS, SEGMENT_SCHEMA
+from motionlake.operators.joins import computed_once, join_per_key
 
 #: Time span of one write bucket: 2^20 ticks of 10 ms, about 2.9 hours. Rows of
 #: one (session, id, bucket) are written by one task, so a long recording is
@@ -83,6 +85,27 @@ def write_segments(df: DataFrame, path: str, mode: str = "append") -> None:
     _write(conform_segments(df), path, "ts_start", mode)
 
 
+def replace_samples(df: DataFrame, subjects: DataFrame, path: str) -> None:
+    """Store samples so that each of ``subjects`` (id) has these rows and no others.
+
+    Overwriting passes over sessions that have no rows any more. Their old files are still there
+    afterwards, and an empty partition takes their place.
+    """
+    spark = df.sparkSession
+
+    def files() -> DataFrame:
+        stored = spark.read.schema(IMU_SCHEMA).parquet(path).select("id", F.col("_metadata.file_path").alias("file")).distinct()
+        return join_per_key(stored, subjects, "id", "left_semi").select("file")
+
+    before = computed_once(files())
+    write_samples(df, path, "overwrite")
+    values = [f for f in IMU_SCHEMA.fields if f.name not in PARTITION_COLS]
+    left = files().join(before, "file").select(F.regexp_extract("file", "^(.*)/", 1).alias("folder")).distinct()
+    for row in left.collect():  # hardly ever any
+        (spark.createDataFrame([], T.StructType(values)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").parquet(row["folder"]))
+
+
 def read_samples(spark: SparkSession, path: str) -> DataFrame:
     """Read the stored sample table with its declared types."""
     return spark.read.schema(IMU_SCHEMA).parquet(path).select(*IMU_COLUMNS)

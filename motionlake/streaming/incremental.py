@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from motionlake.constants import IMU_SCHEMA, RAW_ACC_SCHEMA, RAW_GYRO_SCHEMA, RAW_LABEL_SCHEMA, SEGMENT_SCHEMA
 from motionlake.functions.paths import file_kind, subject_id
+from motionlake.operators.joins import join_per_key
 from motionlake.operators.segments import label_segments
 from motionlake.plans.ingest import SAMPLES_DIR, SEGMENTS_DIR, ingest_frames, parse_recordings
 from motionlake.session import shared_dir
@@ -41,9 +42,9 @@ def _stage(batch: DataFrame, batch_id: int, staged: str) -> None:
 def _touched_rows(spark: SparkSession, staged: str, batch_id: int) -> DataFrame:
     """Everything staged so far of the subjects that a batch touches; other folders are not read."""
     rows = spark.read.schema(STAGED_SCHEMA).parquet(staged)
-    # A batch touches no more subjects than it has files.
-    subjects = [r["subject"] for r in rows.where(F.col("batch") == batch_id).select("subject").distinct().collect()]
-    return rows.where(F.col("subject").isin(subjects)).drop("batch", "subject")
+    touched = rows.where(F.col("batch") == batch_id).select("subject").distinct()
+    return join_per_key(rows, touched, "subject", "left_semi").drop("batch", "subject")
+
 
 
 def _raw_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +88,11 @@ def stream_ingest(spark: SparkSession, data_dir: str, warehouse: str, work: str)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _stage(batch, batch_id, staged)
-        acc, gyro, labels = _split(_touched_rows(spark, staged, batch_id))
-        samples, segments = ingest_frames(parse_recordings(acc, gyro, labels))
-        wh.write_samples(samples, f"{warehouse}/{SAMPLES_DIR}", "overwrite")
+        rows = _touched_rows(spark, staged, batch_id)
+        samples, segments = ingest_frames(parse_recordings(*_split(rows)))
+        # A late first reading moves a subject's grid, and a short session can lose its only tick.
+        subjects = rows.select(subject_id(F.col("file_path")).alias("id")).distinct()
+        wh.replace_samples(samples, subjects, f"{warehouse}/{SAMPLES_DIR}")
         wh.write_segments(segments, f"{warehouse}/{SEGMENTS_DIR}", "overwrite")
 
     _run(_raw_union(spark, data_dir), handle, f"{work}/checkpoint")

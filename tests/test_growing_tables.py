@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from motionlake.functions.timestamps import dst_problem
 from motionlake.operators.align import merge_sensors
-from motionlake.plans import ingest, labels, tables
+from motionlake.plans import ingest, inputs, labels, tables
 from motionlake.plans.inputs import quarantine_reasons
+from motionlake.sources import warehouse as wh
 from motionlake.streaming import incremental, limits
 from tests.conftest import write_raw
 
@@ -94,3 +95,37 @@ def test_quarantine_keeps_every_row_without_a_valid_time(spark):
     found = quarantine_reasons(spark.createDataFrame(rows, "file_path string, Timestamp string, sensor string, x double, y double, z double"))
     reasons = sorted(tuple(r["reasons"]) for r in found.collect())
     assert reasons == [("bad_time",)] * 20 + [("conflicting_repeat",)] * 2
+
+
+def test_streams_leave_tables_with_similar_names_alone(spark):
+    folder = as_parts("001003")
+    other = as_parts("001004")
+    for name in RAW:
+        os.rename(f"{other}/{name}.parquet", f"{folder}/{name}_backup.parquet")
+    assert {r["id"] for r in incremental.stream_ingest_raw_files(spark, folder).collect()} == {"001003"}
+
+
+def test_late_first_reading_empties_a_short_session(spark):
+    """A session of one tick is stored; then a reading arrives that shifts the grid by 5 ms."""
+    folder, work = as_parts("001003", "001004"), tempfile.mkdtemp(prefix="motionlake-stream-")
+    one_tick = write_raw(tempfile.mkdtemp(prefix="motionlake-raw-"), TICKS, TICKS, [(10, 1.0)], "001003")
+    late = write_raw(tempfile.mkdtemp(prefix="motionlake-raw-"), [(-5, 9.0, 9.0, 9.0)], [], [], "001003")
+    os.replace(f"{one_tick}/label_samples.parquet", f"{folder}/label_samples.parquet/part-00000.parquet")
+    ids = lambda df: sorted(r["id"] for r in df.collect())
+    stored = lambda: wh.read_samples(spark, f"{work}/warehouse/imu")
+    incremental.stream_ingest(spark, folder, f"{work}/warehouse", work)
+    assert ids(stored()) == ["001003"] + ["001004"] * 3
+    os.replace(f"{late}/accel_samples.parquet", f"{folder}/accel_samples.parquet/part-00002.parquet")
+    incremental.stream_ingest(spark, folder, f"{work}/warehouse", work)
+    assert ids(stored()) == ids(ingest.ingest_cohort(spark, folder)) == ["001004"] * 3
+
+
+def test_clean_rows_of_the_quarantine_are_raw_tables_again(spark):
+    out = tempfile.mkdtemp(prefix="motionlake-out-")
+    rows = [(20, 1.0, 1.0, 1.0), (0, 2.0, 2.0, 2.0), (10, 500.0, 0.0, 0.0), (0, 2.0, 2.0, 2.0)]
+    folder = write_raw(tempfile.mkdtemp(prefix="motionlake-raw-"), rows, TICKS, LABELS)
+    held = [tuple(r)[2:] for r in inputs.raw_quarantine(spark, folder, out).collect()]
+    assert held == [("acc", "over_limit")]
+    clean = tables.raw_acc(spark, f"{out}/clean").orderBy("_ord").collect()
+    assert [r["Accelerometer_X"] for r in clean] == [1.0, 2.0, 2.0]
+    assert merge_sensors(tables.acc_samples(spark, f"{out}/clean"), tables.gyro_samples(spark, f"{out}/clean")).count() == 3
