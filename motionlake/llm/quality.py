@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionlake.llm.common import read_table
+from motionlake.llm.common import read_table, stored
 
 #: Common English insults.
 INSULTS = frozenset("""asshole bastard bitch clown crap cretin damn disgusting dumbass fool freak garbage idiot imbecile
@@ -159,26 +159,29 @@ def _cast(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cast = [bytes(v + 1 for v in votes(x)) for x in batch.column("text").to_pylist()]
-            yield pa.record_batch([pa.array(cast, pa.binary()), batch.column("label")], ["cast", "label"])
+            yield pa.record_batch([batch.column("doc_id"), pa.array(cast, pa.binary())], ["doc_id", "cast"])
 
-    return texts.select("text", "label").mapInArrow(run, "cast binary, label int")
+    return texts.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, cast binary")
 
 
 def fit(documents: DataFrame, labels: DataFrame | None = None, sample_docs: int = SAMPLE_DOCS) -> QualityModel:
     """Learn from all documents' votes and a sample of about ``sample_docs`` documents.
 
     ``labels`` (doc_id, quality, toxic) may cover some documents: poor or toxic ones are votes
-    against them. Half of the sample, if there are as many, has labels.
+    against them. Half of the sample, if there are as many, has labels. Labels meet the votes, not the
+    texts, and only the sample's texts are fetched. Rows without ``doc_id`` count but are not sampled.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    cast = _cast(texts)
     if labels is None:
-        texts = texts.withColumn("label", F.lit(0))
+        cast = cast.withColumn("label", F.lit(0))
     else:
-        judged = labels.groupBy("doc_id").agg(F.max(F.when((F.col("quality") == 0) | (F.col("toxic") == 1), 1).otherwise(-1)).alias("label"))
-        texts = texts.join(judged, "doc_id", "left").withColumn("label", F.coalesce("label", F.lit(0)))
+        judged = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(F.when((F.col("quality") == 0) | (F.col("toxic") == 1), 1).otherwise(-1)).alias("label"))
+        cast = cast.join(judged, "doc_id", "left").withColumn("label", F.coalesce("label", F.lit(0)))
+    cast = stored(cast, "quality-votes")
     # At most 3 ** voters patterns, however many documents there are.
     patterns = [(tuple(v - 1 for v in r["cast"]) + (r["label"],), r["n"])
-                for r in _cast(texts).groupBy("cast", "label").agg(F.count("*").alias("n")).collect()]
+                for r in cast.groupBy("cast", "label").agg(F.count("*").alias("n")).collect()]
     if not patterns:
         return QualityModel(np.zeros(BUCKETS, np.float32), 0.0, {})
     weight, prior = estimate_accuracies(patterns)
@@ -186,8 +189,9 @@ def fit(documents: DataFrame, labels: DataFrame | None = None, sample_docs: int
     other_docs = sum(n for p, n in patterns if not p[-1])
     share_judged = min(1.0, max(sample_docs / 2, sample_docs - other_docs) / max(judged_docs, 1))
     share_other = min(1.0, (sample_docs - share_judged * judged_docs) / max(other_docs, 1))
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
-    sample = texts.where(draw < F.when(F.col("label") != 0, share_judged).otherwise(share_other))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
+    chosen = cast.where(draw < F.when(F.col("label") != 0, share_judged).otherwise(share_other)).select("doc_id", "label").distinct()
+    sample = texts.join(F.broadcast(chosen), "doc_id")  # about sample_docs ids
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
