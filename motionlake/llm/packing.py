@@ -1,10 +1,10 @@
 """Best-fit packing of documents' token ids into sequences of a fixed capacity.
 
 Documents become pieces of at most ``capacity`` tokens (only longer documents are cut, so that
-all but their first piece are full). Pieces are range-sorted by length. All pieces of one length
-are placed together, longest first: a sweep finds the successor gap, the smallest one that still
-holds the length, fills as many gaps of that size as there are pieces, updates what is left of
-the gaps and goes on with the next larger gap; new sequences are opened when no gap is left.
+all but their first piece are full). All pieces of one length are placed together, longest first: a
+sweep finds the successor gap, the smallest one that still holds the length, fills as many gaps of that
+size as there are pieces, updates what is left of the gaps and goes on with the next larger gap; new
+sequences are opened when no gap is left.
 
 Which piece gets which gap is settled by the piece's rank among the pieces of its length. So the
 sweep itself needs only how many pieces and gaps there are of each size, which is bounded by the
@@ -15,16 +15,18 @@ from __future__ import annotations
 
 import bisect
 import os
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from motionlake.llm.byte_bpe import encode_column, encoder
-from motionlake.llm.common import read_table, stored, tokenizer_dir, whole_texts
+from motionlake.llm.common import if_small, read_table, stored, tokenizer_dir, whole_texts
 
 VOCABULARY = "byte_bpe_50k.json"
 CAPACITY = 2048
@@ -103,22 +105,36 @@ def best_fit(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int
     return runs
 
 
+def _numbered(pieces: DataFrame) -> DataFrame:
+    """Add ``_part``, the task that a row passes, and ``_nth``, its place among the task's rows of the
+    same length."""
+    schema = T.StructType([*pieces.schema.fields, T.StructField("_part", T.LongType()), T.StructField("_nth", T.LongType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, seen = TaskContext.get().partitionId(), Counter()
+        for batch in batches:
+            sizes, which, counts = np.unique(batch.column("length").to_numpy(), return_inverse=True, return_counts=True)
+            order = np.argsort(which, kind="stable")
+            nth = np.empty(len(batch), np.int64)
+            nth[order] = np.arange(len(batch)) - np.repeat(np.cumsum(counts) - counts, counts)
+            nth += np.array([seen[size] for size in sizes.tolist()], np.int64)[which]
+            seen.update(dict(zip(sizes.tolist(), counts.tolist())))
+            yield pa.record_batch([*batch.columns, pa.array(np.full(len(batch), part)), pa.array(nth)], schema.names)
+
+    return pieces.mapInArrow(run, schema)
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows that have a ``length`` from 1 to ``capacity``.
 
     Sequences hold their pieces without gaps between them. Other columns are kept; the input
     may have neither of the two new ones. No rows give no rows.
+
+    Rows are numbered where they are and never shuffled: tasks only exchange how many pieces of each
+    length they hold.
     """
-    rest = [c for c in pieces.columns if c != "length"]
-    order = [c for c in ("doc_id", "piece") if c in rest]
-    pieces = stored(pieces, "pieces", compression="zstd")
-    # Ties of a length are spread by the other keys, so a frequent length fills many partitions.
-    ranged = pieces.repartitionByRange("length", *order).sortWithinPartitions("length", *order)
-    kept = stored(ranged.select("length", *rest, F.monotonically_increasing_id().alias("_row")), "packing", compression="zstd")
-    part = F.shiftright("_row", 33)
-    # Rows of one length lie side by side in each range partition: few groups in all.
-    groups = kept.groupBy("length", part.alias("_part")).agg(F.min("_row").alias("_first"), F.count("*").alias("_count"))
-    groups = stored(groups.repartition("length"), "packing-groups")
+    kept = stored(_numbered(pieces), "packing", compression="zstd")
+    groups = stored(kept.groupBy("length", "_part").agg(F.count("*").alias("_count")), "packing-groups")
     totals = {r["length"]: r["n"] for r in groups.groupBy("length").agg(F.sum("_count").alias("n")).collect()}
     if any(not 0 < n <= capacity for n in totals):
         raise ValueError(f"lengths must lie between 1 and {capacity}")
@@ -128,10 +144,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     runs = runs.groupBy("length").agg(F.collect_list(from_run).alias("_runs"))
     by_part = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
     before = F.sum("_count").over(by_part) - F.col("_count")
-    places = groups.select("length", "_part", "_first", before.alias("_before")).join(F.broadcast(runs), "length")
-    # At most one row for each partition and length border: safe to broadcast.
-    placed = kept.withColumn("_part", part).join(F.broadcast(places), ["length", "_part"])
-    rank = F.col("_before") + F.col("_row") - F.col("_first")
+    places = stored(groups.select("length", "_part", before.alias("_before")), "packing-places")
+    placed = kept.join(if_small(places), ["length", "_part"]).join(F.broadcast(runs), "length")
+    rank = F.col("_before") + F.col("_nth")
     placed = placed.withColumn("_at", rank).withColumn(
         "_run", F.element_at(F.filter("_runs", lambda r: (r["_rank"] <= F.col("_at")) & (F.col("_at") < r["_rank"] + r["_placed"])), 1))
     step = F.col("_at") - F.col("_run._rank")
