@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from motionlake.llm.common import components, if_small, stored
 
-MARKS = r"^(\s*>)+"
+#: No repeated group: the matcher would recurse once for each mark.
+MARKS = r"^[\s>]*>"
 ATTRIBUTION = r"^\s*(On .* wrote|.* schrieb|.* a écrit|.* escribió)\s*:\s*$"
 
 

@@ -10,6 +10,7 @@ and alphabet is reported too.
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import random
 import re
@@ -35,33 +36,75 @@ LEAST_COPY = 12
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 DIGIT, LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
 SENSITIVE = re.compile(r"key|secret|token|passw|credential|auth|bearer|private|signature", re.IGNORECASE)
-KEY_BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----\s*(\S.*?)-----END ", re.DOTALL)
+KEY_BEGIN, KEY_END = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"), "-----END "
 IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]{5,}")
+NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Characters on either side that prime the compressor, and the nearer ones searched for a sensitive word.
 AROUND, NEAR = 2000, 60
 #: Share of what a random string adds to the compressed size that a candidate must add to count as new.
 NOVELTY = 0.75
+#: Parts of which names in code are commonly made.
+COMMON_PARTS = """access account action address admin api app array auth backup base batch block bucket buffer build
+cache call channel check class client cluster code column command config connection container content context control
+cookie count create credential current data database date default delete device document domain driver email enable
+engine entry environment error event export factory field file filter format frame function gateway global group handle
+handler hash header history host image import index info input instance interface internal item job json key label
+layer length level library limit link list load local lock log login manager map master memory message method metric
+model module monitor name network node number object option order output package page parameter parser password path
+policy pool private process profile project provider proxy public query queue random record request reset resource
+response result role root route rule schema scope script search secret section server service session set settings
+shared signature size socket source stack start state status step storage store stream string style system table tag
+target task template test text thread time token total type update upload url user util validate value vector version
+view window worker write"""
+#: Share of its letters from which on known parts make a string an ordinary name.
+NAMED = 0.5
 #: Alphabets of random strings, the smallest first.
 ALPHABETS = [string.digits + "ABCDEF", string.digits + "abcdef", string.digits + string.ascii_uppercase,
              string.digits + string.ascii_lowercase, string.digits + string.ascii_letters + "+/"]
 MASK = "[SECRET]"
 
 
-def marginal_bytes(candidate: bytes, known: bytes) -> int:
-    """Compressed bytes that ``candidate`` adds where ``known`` has been seen."""
-    if len(known) >= 8:
-        primed = zstandard.ZstdCompressionDict(known, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        press = zstandard.ZstdCompressor(level=9, dict_data=primed, write_content_size=False, write_dict_id=False)
-    else:
-        press = zstandard.ZstdCompressor(level=9, write_content_size=False)
-    return len(press.compress(candidate)) - len(press.compress(b""))
+def primed_compressor(known: str) -> zstandard.ZstdCompressor:
+    """A compressor that has seen ``known``, which it reads once for all strings."""
+    primed = zstandard.ZstdCompressionDict(known.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    primed.precompute_compress(level=9)
+    return zstandard.ZstdCompressor(dict_data=primed, write_content_size=False, write_dict_id=False)
+
+
+def marginal_bytes(candidate: str, around: str, press: zstandard.ZstdCompressor) -> int:
+    """Compressed bytes that ``candidate`` adds after the text around it."""
+    return len(press.compress((around + candidate).encode())) - len(press.compress(around.encode()))
+
+
+def _key_blocks(text: str) -> Iterator[tuple[int, int]]:
+    """Places of the bodies of private key blocks, without white space around them."""
+    at = 0
+    while header := KEY_BEGIN.search(text, at):
+        at = text.find(KEY_END, header.end())
+        if at < 0:
+            return
+        body = text[header.end():at]
+        if body.strip():
+            yield header.end() + len(body) - len(body.lstrip()), header.end() + len(body.rstrip())
+
+
+def _merged(spans: list[tuple[int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that spans cover, in order."""
+    starts, ends = [], []
+    for start, end in sorted(spans):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
 
 
 def _candidates(text: str, found: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
     """Places of strings in a sensitive context that ``found`` does not have."""
-    blocks = [(m.start(1), m.start(1) + len(m[1].rstrip())) for m in KEY_BLOCK.finditer(text)]
+    blocks = list(_key_blocks(text))
     yield from blocks
-    found = found + [(start, 3, end) for start, end in blocks]
+    starts, ends = _merged([(start, end) for start, _, end in found] + blocks)
     carried = -NEAR - 1  # end of the last string in a sensitive context, which the next in a list shares
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
@@ -70,7 +113,8 @@ def _candidates(text: str, found: list[tuple[int, int, int]]) -> Iterator[tuple[
         if start - carried > NEAR and not SENSITIVE.search(text, max(0, start - NEAR), start) and not SENSITIVE.search(text, end, end + NEAR):
             continue
         carried = end
-        if not any(s < end and start < e for s, _, e in found):
+        before = bisect.bisect_left(starts, end)  # covered stretches that begin before the string ends
+        if not before or ends[before - 1] <= start:
             yield start, end
 
 
@@ -82,21 +126,26 @@ def _random_like(candidate: str) -> str:
 
 
 def _novel(text: str, found: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
-    names = None
-    for start, end in _candidates(text, found):
+    candidates = list(_candidates(text, found))
+    if not candidates:
+        return
+    # Names of the document that also occur outside the candidates.
+    names = Counter(x for x in IDENTIFIER.findall(text) if not DIGIT.search(x))
+    names.subtract(x for start, end in candidates for x in IDENTIFIER.findall(text[start:end]))
+    others = COMMON_PARTS + " " + " ".join(x for x, n in names.items() if n > 0)
+    press, parts = primed_compressor(others), {x.lower() for x in NAME_PART.findall(others)}
+    for start, end in candidates:
         candidate = text[start:end]
-        if names is None:
-            names = Counter(x for x in IDENTIFIER.findall(text) if not DIGIT.search(x))
-            copies = Counter(CANDIDATE.findall(text))
-        own = Counter(IDENTIFIER.findall(candidate))
-        others = " ".join(x for x, n in names.items() if x not in own or n > own[x] * max(1, copies[candidate]))
+        letters = NAME_PART.findall(candidate)
+        if sum(len(x) for x in letters if len(x) > 2 and x.lower() in parts) >= NAMED * sum(map(len, letters)):
+            continue
         reach = AROUND + end - start  # a copy that begins within AROUND is there in full
         before, after = text[max(0, start - reach):start], text[end:end + reach]
         # A copy may stand alone where this one follows the name that it is assigned to.
         for part in {candidate, *(x for x in candidate.split("=") if len(x) >= LEAST_COPY)}:
             before, after = (x.replace(part, " " * len(part)) for x in (before, after))
-        known = f"{others} {before[-AROUND:]} {after[:AROUND]}".encode()
-        if marginal_bytes(candidate.encode(), known) >= NOVELTY * marginal_bytes(_random_like(candidate).encode(), known):
+        around = f"{before[-AROUND:]} {after[:AROUND]} "
+        if marginal_bytes(candidate, around, press) >= NOVELTY * marginal_bytes(_random_like(candidate), around, press):
             yield start, 3, end
 
 
