@@ -33,8 +33,27 @@ CAPACITY = 2048
 END_ID = 0
 
 
+#: The task that a row passed, and its place among the task's rows of the same length.
+NUMBERS = [T.StructField("_part", T.LongType()), T.StructField("_nth", T.LongType())]
+
+
+def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add :data:`NUMBERS` to the batches of one task, which have a ``length``."""
+    part, seen = TaskContext.get().partitionId(), Counter()
+    for batch in batches:
+        sizes, which, counts = np.unique(batch.column("length").to_numpy(), return_inverse=True, return_counts=True)
+        order = np.argsort(which, kind="stable")
+        nth = np.empty(len(batch), np.int64)
+        nth[order] = np.arange(len(batch)) - np.repeat(np.cumsum(counts) - counts, counts)
+        nth += np.array([seen[size] for size in sizes.tolist()], np.int64)[which]
+        seen.update(dict(zip(sizes.tolist(), counts.tolist())))
+        yield pa.record_batch([*batch.columns, pa.array(np.full(len(batch), part)), pa.array(nth)],
+                              [*batch.schema.names, *(f.name for f in NUMBERS)])
+
+
 def cut_pieces(texts: DataFrame, vocabulary: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
-    """(doc_id, piece, start, length, ids) of every document: its ids with the end id, in order.
+    """(doc_id, piece, start, length, ids) and :data:`NUMBERS` of every document: its ids with the end
+    id, in order.
 
     The first piece of a longer document takes the remainder, so the others are full. An empty
     document is one piece that holds the end id.
@@ -57,8 +76,9 @@ def cut_pieces(texts: DataFrame, vocabulary: str, capacity: int = CAPACITY, end_
                                        pa.array(length, pa.int64()), pa.array(ids, pa.binary())],
                                       ["doc_id", "piece", "start", "length", "ids"])
 
+    # Numbered in the same pass, so that no second worker has to hold the ids.
     return texts.select("doc_id", "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids binary")
+        lambda batches: numbered(cut(batches)), "doc_id long, piece int, start long, length long, ids binary, _part long, _nth long")
 
 
 def best_fit(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int, int]]:
@@ -105,25 +125,6 @@ def best_fit(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int
     return runs
 
 
-def _numbered(pieces: DataFrame) -> DataFrame:
-    """Add ``_part``, the task that a row passes, and ``_nth``, its place among the task's rows of the
-    same length."""
-    schema = T.StructType([*pieces.schema.fields, T.StructField("_part", T.LongType()), T.StructField("_nth", T.LongType())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, seen = TaskContext.get().partitionId(), Counter()
-        for batch in batches:
-            sizes, which, counts = np.unique(batch.column("length").to_numpy(), return_inverse=True, return_counts=True)
-            order = np.argsort(which, kind="stable")
-            nth = np.empty(len(batch), np.int64)
-            nth[order] = np.arange(len(batch)) - np.repeat(np.cumsum(counts) - counts, counts)
-            nth += np.array([seen[size] for size in sizes.tolist()], np.int64)[which]
-            seen.update(dict(zip(sizes.tolist(), counts.tolist())))
-            yield pa.record_batch([*batch.columns, pa.array(np.full(len(batch), part)), pa.array(nth)], schema.names)
-
-    return pieces.mapInArrow(run, schema)
-
-
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows that have a ``length`` from 1 to ``capacity``.
 
@@ -133,7 +134,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Rows are numbered where they are and never shuffled: tasks only exchange how many pieces of each
     length they hold.
     """
-    kept = stored(_numbered(pieces), "packing", compression="zstd")
+    names = [f.name for f in NUMBERS]
+    if not set(names) <= set(pieces.columns):
+        pieces = pieces.mapInArrow(numbered, T.StructType([*pieces.schema.fields, *NUMBERS]))
+    kept = stored(pieces, "packing", compression="zstd")
     groups = stored(kept.groupBy("length", "_part").agg(F.count("*").alias("_count")), "packing-groups")
     totals = {r["length"]: r["n"] for r in groups.groupBy("length").agg(F.sum("_count").alias("n")).collect()}
     if any(not 0 < n <= capacity for n in totals):
@@ -151,7 +155,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         "_run", F.element_at(F.filter("_runs", lambda r: (r["_rank"] <= F.col("_at")) & (F.col("_at") < r["_rank"] + r["_placed"])), 1))
     step = F.col("_at") - F.col("_run._rank")
     return placed.select(
-        *pieces.columns, (F.col("_run._sequence") + F.floor(step / F.col("_run._each"))).alias("sequence_id"),
+        *[c for c in pieces.columns if c not in names], (F.col("_run._sequence") + F.floor(step / F.col("_run._each"))).alias("sequence_id"),
         (F.col("_run._offset") + (step % F.col("_run._each")) * F.col("length")).alias("offset"))
 
 

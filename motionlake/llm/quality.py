@@ -42,6 +42,8 @@ SAMPLE_DOCS = 16_000
 REJECT_FROM = 0.5
 BUCKETS = 1 << 18
 BEGINNINGS = 4, 6
+#: Word beginnings whose bucket a Python worker remembers.
+MAX_REMEMBERED = 250_000
 STEPS = 250
 PENALTY = 1e-5
 #: Chi-square of a feature that tells rejected documents from others.
@@ -72,7 +74,7 @@ def votes(text: str) -> list[int]:
 
 class _Buckets(dict):
     def __missing__(self, key: str) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > MAX_REMEMBERED:
             self.clear()
         self[key] = found = zlib.crc32(key.encode()) % (BUCKETS - 64) + 64
         return found
