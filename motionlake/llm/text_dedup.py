@@ -34,7 +34,7 @@ SCALE = mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64)).astype(np.uint32) | np
 SHIFT = mixed(np.arange(1001, SAMPLES + 1001, dtype=np.uint64)).astype(np.uint32)
 #: Similarity that an estimate may fall below the wanted one: five standard deviations.
 MARGIN = 0.2
-LEADER_ROUNDS = 2
+LEADER_ROUNDS = 3
 #: Rarer shingles kept beside each one, to tell whether a pair has met before.
 LOOK_BACK = 12
 
@@ -179,7 +179,9 @@ def near_duplicates(texts: DataFrame, words: int = 5, percent: int = 80) -> Data
         if placed.isEmpty():
             break
         if turn < LEADER_ROUNDS:
-            pairs = placed.where("component != _leading").groupBy("doc_id").agg(F.min("leader").alias("leader"))
+            pairs = placed.where("component != _leading").select("doc_id", "leader")
+            if not turn:  # most copies meet one leader in many buckets; later, those left over try the leaders of all
+                pairs = pairs.groupBy("doc_id").agg(F.min("leader").alias("leader"))
             pairs = pairs.select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b")).distinct()
         else:
             pairs = pairs_by_rare_shingles(placed.select("doc_id", "component").distinct(), texts, words, percent)
