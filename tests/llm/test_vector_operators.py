@@ -35,3 +35,26 @@ def test_near_duplicates_equal_brute_force(spark):
         label = np.array([min([label[i], *label[linked[i]]]) for i in range(len(label))])
     assert [(got[i]["n_links"], got[i]["component_id"]) for i in range(len(table))] == list(zip(linked.sum(1).tolist(), label.tolist()))
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in (900, 901, 902))
+
+
+def test_links_between_tight_groups_are_found(spark, monkeypatch):
+    """Each group is two tight dozens at a cosine of about 0.93: a vector's nearest neighbours are
+    all in its own dozen, and only a search beyond them joins the two."""
+    monkeypatch.setattr(vector_dedup, "AUDITED", 8)
+    draw = np.random.default_rng(11)
+    one = draw.standard_normal((100, 32))
+    one /= np.linalg.norm(one, axis=1)[:, None]
+    side = draw.standard_normal((100, 32))
+    side -= (side * one).sum(1)[:, None] * one
+    side /= np.linalg.norm(side, axis=1)[:, None]
+    two = 0.93 * one + np.sqrt(1 - 0.93 ** 2) * side
+    table = np.repeat(np.stack([one, two], axis=1).reshape(200, 32), 12, axis=0) + 0.002 * draw.standard_normal((2400, 32))
+    got = vector_dedup.near_duplicates(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], VECTORS)).collect()
+    assert {(r["vec_id"], r["component_id"], r["n_links"]) for r in got} == {(i, i // 24 * 24, 23) for i in range(2400)}
+
+
+def test_no_vectors_and_no_links(spark):
+    none = spark.createDataFrame([], VECTORS)
+    assert vector_dedup.near_duplicates(none).count() == 0
+    apart = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, None)], VECTORS)
+    assert [r["n_links"] for r in vector_dedup.near_duplicates(apart).collect()] == [0, 0, 0]
