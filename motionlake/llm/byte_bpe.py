@@ -1,8 +1,8 @@
 """Token ids of whole texts under a byte-level BPE vocabulary file of the tokenizers library.
 
-Natural text repeats its words, so every distinct word is encoded once per Python worker and
-remembered; a text's ids are then the joined ids of its words. This is exact while no two
-white-space characters meet, because the vocabulary's splitting rule then always cuts before a
+Natural text repeats its words, so texts are cut at blanks and every distinct word of a portion of
+texts is encoded once; a text's ids are then the joined ids of its words. This is exact while no
+two white-space characters meet, because the vocabulary's splitting rule then always cuts before a
 blank. Other texts are encoded in one go.
 """
 
@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import functools
 import json
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 
@@ -22,10 +22,10 @@ from motionlake.llm.common import by_size
 
 #: The splitting rule of byte-level BPE: contractions, words, numbers, signs, white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-ADJACENT_SPACE = re.compile(r"\s\s")
-#: Remembered words per Python worker (about 150 MB); beyond it the memory starts afresh.
-MAX_REMEMBERED = 600_000
-BATCH_CHARS = 2_000_000
+#: Two white-space characters in a row, as Unicode has them.
+ADJACENT_SPACE = r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]{2}"
+#: Texts of about so many characters share the ids of their distinct words.
+BATCH_CHARS = 16_000_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -50,43 +50,48 @@ class ByteBpe:
         self.special = special
         self.end = next(iter(special))
         self.coder = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.coder.encode(text, allowed_special="all"), dtype="<u4").tobytes()
-
-    def _learn(self, words: list[str], blank: str, into: dict[str, bytes]) -> None:
-        """Encode new words in one call, set apart by a special token."""
-        ids = np.array(self.coder.encode(self.end.join([blank + w for w in words]), allowed_special="all"), dtype="<u4")
-        ends = np.append(np.flatnonzero(ids == self.special[self.end]), len(ids)) * 4
-        packed, start = ids.tobytes(), 0
-        for word, end in zip(words, ends.tolist(), strict=True):
-            into[word] = packed[start:end]
-            start = end + 4
+    def _whole(self, text: str) -> np.ndarray:
+        return self.coder.encode_to_numpy(text, allowed_special="all")
+
+    def _words(self, words: pa.Array, blank: str) -> tuple[np.ndarray, np.ndarray]:
+        """The joined ids of distinct words, and how many each one has. All are encoded in one
+        call, set apart by a special token."""
+        ids = self.coder.encode_to_numpy((self.end + blank).join(["", *words.to_pylist(), ""]), allowed_special="all")
+        borders = np.flatnonzero(ids == self.special[self.end])
+        sizes = np.diff(borders) - 1
+        kept = np.ones(len(ids), bool)
+        kept[borders] = False
+        kept[borders[-1]:] = False  # the blank after the last border
+        return ids[kept], sizes
+
+    def _plain(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of texts without special tokens and adjacent white space."""
+        cut = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        words, starts = cut.flatten(), cut.offsets.to_numpy()
+        first, later = words.take(pa.array(starts[:-1])).dictionary_encode(), words.dictionary_encode()
+        ids, sizes = (np.concatenate(x) for x in zip(self._words(later.dictionary, " "), self._words(first.dictionary, "")))
+        word = later.indices.to_numpy().astype(np.int64)
+        word[starts[:-1]] = first.indices.to_numpy() + len(later.dictionary)
+        size, place = sizes[word], np.cumsum(sizes) - sizes
+        ends = np.append(0, np.cumsum(size))
+        for low in range(0, len(texts), 1024):  # bounds what is spread out at a time
+            high = min(low + 1024, len(texts))
+            some = slice(starts[low], starts[high])
+            shift = place[word[some]] - (ends[:-1][some] - ends[starts[low]])
+            packed = ids[np.repeat(shift, size[some]) + np.arange(ends[starts[high]] - ends[starts[low]])].astype("<u4").tobytes()
+            borders = ((ends[starts[low:high + 1]] - ends[starts[low]]) * 4).tolist()
+            yield from (packed[a:b] for a, b in zip(borders, borders[1:]))
 
     def encode_batch(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         for part in by_size(texts, BATCH_CHARS):
-            cut: list[list[str] | str] = []
-            for i in part:
-                text = texts[i]
-                plain = not (ADJACENT_SPACE.search(text) or any(s in text for s in self.special))
-                cut.append(text.split(" ") if plain else text)
-            words = [x for x in cut if isinstance(x, list)]
-            if len(self.later) > MAX_REMEMBERED:
-                self.first.clear()
-                self.later.clear()
-            if new := {x[0] for x in words}.difference(self.first):
-                self._learn(list(new), "", self.first)
-            if new := set().union(*words).difference(self.later):
-                self._learn(list(new), " ", self.later)
-            later = self.later.__getitem__
-            for x in cut:
-                if isinstance(x, str):
-                    yield self._whole(x)
-                else:
-                    yield self.first[x[0]] + b"".join(map(later, x[1:]))
+            some = texts[part.start:part.stop]
+            spaced = pc.match_substring_regex(pa.array(some, pa.large_string()), ADJACENT_SPACE).to_pylist()
+            whole = [wide or any(s in text for s in self.special) for wide, text in zip(spaced, some)]
+            plain = self._plain([text for text, alone in zip(some, whole) if not alone])
+            for text, alone in zip(some, whole):
+                yield self._whole(text).astype("<u4").tobytes() if alone else next(plain)
 
 
 @functools.cache

@@ -46,7 +46,7 @@ class _Model:
         if self.step and not self.step & (self.step - 1):  # at steps 1, 2, 4, ...: order 0 afresh
             seen = self.history[:self.step].reshape(self.step, self.blocks, ROWS).transpose(1, 0, 2).reshape(self.blocks, -1)
             for k, ids in enumerate(seen):
-                np.cumsum(np.bincount(ids, minlength=65536), out=self.below[k, 1:])
+                np.cumsum(np.bincount(ids, minlength=65536).astype(np.int32), dtype=np.int32, out=self.below[k, 1:])
             self.sorted = np.sort(seen, axis=1).ravel()
             self.bits = seen.shape[1].bit_length() - 1
         at = self.block * CONTEXTS

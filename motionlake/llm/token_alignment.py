@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from motionlake.llm.byte_bpe import MAX_REMEMBERED, ByteBpe, byte_letters
+from motionlake.llm.byte_bpe import ByteBpe, byte_letters
 from motionlake.llm.common import by_size, read_table, stored, tokenizer_dir, whole_texts
 
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -38,6 +38,8 @@ PAIR = 1 << 15
 BLOCK_CHARS = 1_000_000
 #: Pairs of ids that are sent to every worker at a time (12 bytes each). More take further passes.
 MAX_PAIRS = 5_000_000
+#: Remembered parts of texts per Python worker (about 150 MB); beyond it the memory starts afresh.
+MAX_REMEMBERED = 600_000
 #: Distinct pairs that a task counts before it brings equal ones together.
 MAX_PARTIAL = 4_000_000
 
@@ -45,8 +47,8 @@ MAX_PARTIAL = 4_000_000
 class PlainByteBpe(ByteBpe):
     """Byte-level BPE that takes the strings of special tokens as ordinary text."""
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.coder.encode_ordinary(text), dtype="<u4").tobytes()
+    def _whole(self, text: str) -> np.ndarray:
+        return np.array(self.coder.encode_ordinary(text), np.uint32)
 
 
 class PieceBpe:
