@@ -7,7 +7,8 @@
    the second half can add, reaches the cutoff. No other row can be among the best.
 3. Their scores are resolved exactly, and the k best are kept.
 
-Queries and rows meet block by block; no task holds all of either.
+Queries and rows are dealt into groups of bounded size, and each group of queries meets each group
+of rows in a task of its own. No task holds all of either, and none of it is broadcast.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from motionlake.llm.common import read_table, stored
 from motionlake.llm.vectors import blocks, is_finite, unpack
 
 QUERY_BLOCK, ROW_BLOCK = 512, 4096
+QUERY_GROUP_BYTES, ROW_GROUP_BYTES = 1 << 24, 1 << 25
 
 
 def _halves(q: np.ndarray, r: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,6 +60,17 @@ def _sufficient(row: dict, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.
     yield query_ids[at[first]], ids[other[first]], scores[first]
 
 
+def _groups(blocks: DataFrame, values: str, limit: int) -> int:
+    """How many groups of about ``limit`` bytes the blocks fill, at least one."""
+    return max(1, -(-(blocks.agg(F.sum(F.length(values))).first()[0] or 0) // limit))
+
+
+def _dealt(blocks: DataFrame, block: str, n: int, group: str, n_others: int, other: str) -> DataFrame:
+    """The blocks in ``n`` groups, once for each of the ``n_others`` groups that they meet."""
+    own = F.pmod(F.xxhash64(block), F.lit(n)).cast("int")
+    return blocks.withColumn(group, own).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_others - 1))))
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """(query_id, rank, vec_id, score): the k best rows for every query, ties to the smaller id.
 
@@ -67,9 +80,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     rows = stored(blocks(vectors, ROW_BLOCK, "<f8"), "row-blocks")
     asked = stored(blocks(queries, QUERY_BLOCK, "<f8"), "query-blocks").select(
         F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("values").alias("query_values"))
-    numbers = asked.agg(F.sort_array(F.collect_list("query_block")).alias("all")).first()["all"]
-    spread = rows.withColumn("query_block", F.explode(F.lit(numbers).cast("array<long>"))) if numbers else rows.withColumn("query_block", F.lit(-1).cast("long"))
-    pairs = spread.join(asked, "query_block")
+    n_queries = _groups(asked, "query_values", QUERY_GROUP_BYTES)
+    n_rows = max(_groups(rows, "values", ROW_GROUP_BYTES), 2 * vectors.sparkSession.sparkContext.defaultParallelism // n_queries)
+    spread = _dealt(rows, "block", n_rows, "row_group", n_queries, "query_group")
+
+    def pairs(asked: DataFrame) -> DataFrame:
+        dealt = _dealt(asked, "query_block", n_queries, "query_group", n_rows, "row_group")
+        return spread.join(dealt.hint("merge"), ["query_group", "row_group"])
 
     def list_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: dict[int, list[float]] = {}
@@ -85,14 +102,15 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 for columns in _sufficient(batch.slice(i, 1).to_pylist()[0], k):
                     yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "vec_id", "score"])
 
-    lists = pairs.mapInArrow(list_scores, "query_id long, scores array<double>")
+    lists = pairs(asked).mapInArrow(list_scores, "query_id long, scores array<double>")
     merged = F.sort_array(F.flatten(F.collect_list("scores")), asc=False)
     cutoffs = lists.groupBy("query_id").agg(merged.alias("scores")).where(F.size("scores") >= k).select("query_id", F.col("scores")[k - 1].alias("cutoff"))
     placed = stored(cutoffs, "cutoffs")
-    owner = asked.mapInArrow(_owners, "query_block long, query_id long").join(placed, "query_id")
+    owner = asked.mapInArrow(_owners, "query_block long, query_id long").join(placed.hint("merge"), "query_id")
     owner = owner.groupBy("query_block").agg(F.collect_list("query_id").alias("known"), F.collect_list("cutoff").alias("cutoffs"))
-    found = spread.join(asked.join(owner, "query_block", "left").withColumn("known", F.coalesce("known", F.array().cast("array<long>")))
-                        .withColumn("cutoffs", F.coalesce("cutoffs", F.array().cast("array<double>"))), "query_block")
+    limited = asked.join(owner.hint("merge"), "query_block", "left")
+    found = pairs(limited.withColumn("known", F.coalesce("known", F.array().cast("array<long>")))
+                  .withColumn("cutoffs", F.coalesce("cutoffs", F.array().cast("array<double>"))))
     found = found.mapInArrow(collect, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))

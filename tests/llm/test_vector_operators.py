@@ -22,6 +22,20 @@ def test_top_k_equals_brute_force(spark):
     assert topk.top_k(vectors.where("vec_id < 4"), vectors.where("vec_id = 0"), 7).count() == 3
 
 
+def test_top_k_broadcasts_neither_rows_nor_queries(spark, monkeypatch):
+    """Queries grow with the table, so neither side may pass through the driver. Small groups make
+    several of each meet."""
+    monkeypatch.setattr(topk, "QUERY_GROUP_BYTES", 200)
+    monkeypatch.setattr(topk, "ROW_GROUP_BYTES", 500)
+    table = np.random.default_rng(5).integers(-5, 6, (200, 6)).astype(float)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], VECTORS).repartition(8)
+    found = topk.top_k(vectors, vectors.where("vec_id % 5 = 0"), 3)
+    got = {(r["query_id"], r["rank"]): r["vec_id"] for r in found.collect()}
+    best = {q: sorted((-int(table[q] @ table[i]), i) for i in range(200) if i != q)[:3] for q in range(0, 200, 5)}
+    assert got == {(q, rank + 1): i for q, some in best.items() for rank, (_, i) in enumerate(some)}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicates_equal_brute_force(spark):
     draw = np.random.default_rng(6)
     centres = draw.standard_normal((60, 16))
