@@ -63,7 +63,10 @@ def conform_segments(df: DataFrame) -> DataFrame:
 
 def _write(df: DataFrame, path: str, time_col: str, mode: str) -> None:
     bucket = F.floor(F.unix_micros(F.col(time_col)) / F.lit(WRITE_BUCKET_US))
-    (df.repartition(*PARTITION_COLS, bucket)
+    # Named in number, the tasks stay apart: joined by size, one task would create the small files of
+    # all subjects one after another.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(tasks, *PARTITION_COLS, bucket)
        .sortWithinPartitions(*PARTITION_COLS, time_col)
        .write.mode(mode)
        .option("partitionOverwriteMode", "dynamic")
