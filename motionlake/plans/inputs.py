@@ -13,7 +13,7 @@ from motionlake.functions.paths import file_kind, subject_id
 from motionlake.functions.timestamps import (
     WALL_COL, dst_problem, instant_of_wall, timestamp_form, wall_clock, with_wall_clock,
 )
-from motionlake.operators.joins import join_per_key
+from motionlake.operators.joins import computed_once, join_per_key
 from motionlake.plans import tables
 from motionlake.session import shared_dir, stored
 from motionlake.sources import raw as raw_src
@@ -83,7 +83,8 @@ def daylight_saving_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subject seen in any raw file: which of its four raw files exist, and whether it
     can be ingested (both sensors and at least one label file)."""
-    return file_inventory(_all_texts(spark, data_dir).select("file_path").distinct())
+    # Listed first: the optimizer would drop the distinct and examine the path of every row.
+    return file_inventory(computed_once(_all_texts(spark, data_dir).select("file_path").distinct()))
 
 
 def file_inventory(files: DataFrame) -> DataFrame:

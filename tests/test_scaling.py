@@ -22,3 +22,10 @@ def test_small_partitions_are_written_by_several_tasks(spark):
     wh.write_segments(spark.createDataFrame(rows, "id string, session string, ts_start timestamp, ts_end timestamp, exercise_id int"), path)
     tasks = {name.rsplit("/", 1)[1].split("-")[1] for name in glob.glob(f"{path}/*/*/part-*")}
     assert len(tasks) > 1 and wh.read_segments(spark, path).count() == 40
+
+
+def test_inventory_examines_each_path_once(spark, raw_dir):
+    write_raw(raw_dir, TICKS, TICKS, [(10, None)])
+    found = inputs.raw_inventory(spark, raw_dir)
+    assert [(r.id, r.ingestable) for r in found.collect()] == [("000001", True)]
+    assert "FileScan" not in plan(found)
