@@ -150,8 +150,10 @@ def grid_rows(acc: DataFrame, gyro: DataFrame, chunk_ticks: int = DEFAULT_CHUNK_
     # Kept once: the summary of all chunks and the rows it is joined to both read it, so that the
     # readings are parsed and shuffled a single time.
     windowed = stored(windowed, "compact-grid")
-    carries = chunk_carries(windowed, ["id"], "chunk", last_of={ch: F.col(f"pi_{ch}") for ch in CHANNELS},
-                            first_of={ch: here[ch] for ch in ahead})
+    # A chunk's first row knows the first present values from there on, its last row the last ones.
+    borders = windowed.where((F.col("tick") == F.col("chunk") * F.lit(c)) | (F.col("next_tick") == chunk_end))
+    carries = chunk_carries(borders, ["id"], "chunk", last_of={ch: F.col(f"pi_{ch}") for ch in CHANNELS},
+                            first_of={ch: F.coalesce(here[ch], F.col(f"ni_{ch}")) for ch in ahead})
     # Every chunk of rows has a summary row, so the inner join keeps all rows.
     joined = join_per_key(windowed, carries, ["id", "chunk"])
     out = [F.col(k) for k in ("id", "chunk", "tick", "next_tick", "start_us", "n_ticks",
@@ -252,15 +254,16 @@ def clip_rows(rows: DataFrame, extents: DataFrame, bounds: DataFrame, mode: str
     and filling, so readings outside a session still shape its edge values; a
     tick inside two extents appears once per session. Only the ticks inside
     an extent are generated: each extent is cut into the chunks it covers and
-    equi-joined to the compact grid on (id, chunk). ``bounds`` is the
-    :func:`subject_grids` table the compact grid was built with.
+    equi-joined to the compact grid on (id, chunk). These pieces are few, so the
+    compact grid is not shuffled for them. ``bounds`` is the :func:`subject_grids`
+    table the compact grid was built with.
     """
     c = int(chunk_ticks)
     spans = extent_ticks(extents, bounds)
     pieces = spans.select("id", "session", "lo", "hi",
                           F.explode(F.sequence((F.col("lo") / F.lit(c)).cast("long"),
                                                (F.col("hi") / F.lit(c)).cast("long"))).alias("chunk"))
-    joined = rows.join(pieces, ["id", "chunk"], "inner")
+    joined = join_per_key(rows, pieces, ["id", "chunk"])
     first = F.greatest(F.col("tick"), F.col("lo"))
     last = F.least(F.col("next_tick") - 1, F.col("hi"))
     exploded = joined.where(first <= last).select("*", F.explode(F.sequence(first, last)).alias("t"))

@@ -29,3 +29,10 @@ def test_inventory_examines_each_path_once(spark, raw_dir):
     found = inputs.raw_inventory(spark, raw_dir)
     assert [(r.id, r.ingestable) for r in found.collect()] == [("000001", True)]
     assert "FileScan" not in plan(found)
+
+
+def test_sessions_are_cut_without_a_shuffle_of_the_grid(spark, raw_dir):
+    write_raw(raw_dir, TICKS, TICKS, [(10, None), (20, 3.0)])
+    clipped = alignment.clip_to_session(spark, raw_dir)
+    assert clipped.count() == 2
+    assert "SortMergeJoin" not in plan(clipped)
