@@ -165,20 +165,21 @@ def device_sample_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     acc = tables.raw_acc(spark, data_dir).select("file_path", "Timestamp")
     gyro = tables.raw_gyro(spark, data_dir).select("file_path", "Timestamp")
     times = with_wall_clock(acc.unionByName(gyro)).select("file_path", instant_of_wall("Timestamp").alias("ts"))
-    distinct = times.groupBy("file_path", "ts").agg(F.count(F.lit(1)).alias("n"))
-    per_file = (distinct.groupBy("file_path")
-                .agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_times"),
-                     F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
-    firsts = per_file.select("file_path", F.unix_micros("first_ts").alias("first_us"))
-    on_grid = (join_per_key(distinct, firsts, "file_path")
-               .where(F.pmod(F.unix_micros("ts") - F.col("first_us"), F.lit(STEP_US)) == 0)
-               .groupBy("file_path").agg(F.count(F.lit(1)).alias("n_on_grid")))
+    # Hardly any time repeats, so readings are not grouped before the shuffle, which would only fill memory.
+    distinct = times.repartition("file_path", "ts").groupBy("file_path", "ts").agg(F.count(F.lit(1)).alias("n"))
+    # Times of one phase are whole ticks apart. The phase with the file's first time is its grid.
+    phases = (distinct.groupBy("file_path", F.pmod(F.unix_micros("ts"), F.lit(STEP_US)).alias("phase"))
+              .agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_times"),
+                   F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+    grid = F.min(F.when(F.col("first_ts").isNotNull(), F.struct("first_ts", "n_times")))
+    per_file = (phases.groupBy("file_path")
+                .agg(grid["n_times"].alias("n_on_grid"), F.sum("n_rows").alias("n_rows"), F.sum("n_times").alias("n_times"),
+                     F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")))
     span_s = (F.unix_micros("last_ts") - F.unix_micros("first_ts")) / F.lit(1e6)
-    return (per_file.join(on_grid, "file_path", "left")
-            .select("file_path", F.col("n_rows").cast("long").alias("n_rows"), "n_times",
-                    "first_ts", "last_ts",
-                    F.when(span_s > 0, (F.col("n_times") - 1) / span_s).alias("rate_hz"),
-                    (F.coalesce(F.col("n_on_grid"), F.lit(0)) / F.col("n_times")).alias("on_grid_share")))
+    return per_file.select(
+        "file_path", F.col("n_rows").cast("long").alias("n_rows"), "n_times", "first_ts", "last_ts",
+        F.when(span_s > 0, (F.col("n_times") - 1) / span_s).alias("rate_hz"),
+        (F.coalesce(F.col("n_on_grid"), F.lit(0)) / F.col("n_times")).alias("on_grid_share"))
 
 
 def duplicate_sample_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,3 +36,11 @@ def test_sessions_are_cut_without_a_shuffle_of_the_grid(spark, raw_dir):
     clipped = alignment.clip_to_session(spark, raw_dir)
     assert clipped.count() == 2
     assert "SortMergeJoin" not in plan(clipped)
+
+
+def test_sample_rate_reads_each_sensor_once(spark, raw_dir):
+    write_raw(raw_dir, TICKS + TICKS[:1], TICKS[:1], [])
+    rates = inputs.device_sample_rate(spark, raw_dir)
+    assert plan(rates).count("FileScan") == 2
+    got = {r.file_path[:3]: (r.n_rows, r.n_times, r.rate_hz, r.on_grid_share) for r in rates.collect()}
+    assert got == {"acc": (5, 4, 100.0, 0.75), "gyr": (1, 1, None, 1.0)}
