@@ -22,14 +22,15 @@ def subject_id(path: Column) -> Column:
 
     Kept as text, so leading zeros survive ('TRL-001234_acc.parquet' gives '001234').
     """
-    stem = F.split_part(file_name(path), F.lit("_"), F.lit(1))
-    return F.split_part(stem, F.lit("-"), F.lit(2))
+    # Every raw row has its path, so it is cut at its separators, without a pattern and its arrays.
+    stem = F.substring_index(file_name(path), "_", 1)
+    first_two, first = F.substring_index(stem, "-", 2), F.substring_index(stem, "-", 1)
+    return F.substring(first_two, F.length(first) + 2, F.length(first_two))
 
 
 def parent_folder(path: Column) -> Column:
     """Name of the folder directly above the file, compared whole by callers."""
-    parts = F.split(path, "/")
-    return F.when(F.size(parts) >= 2, F.element_at(parts, -2))
+    return F.when(F.contains(path, F.lit("/")), F.substring_index(F.substring_index(path, "/", -2), "/", 1))
 
 
 def file_kind(path: Column) -> Column:
