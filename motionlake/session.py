@@ -96,5 +96,5 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     executor loses none of them.
     """
     path = f"{shared_dir(df.sparkSession, purpose)}/table"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
