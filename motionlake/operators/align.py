@@ -14,12 +14,13 @@ Plan. Readings (not ticks) are the unit of work until the very end:
    bounds and given a tick number; off-grid readings are dropped.
 2. One "anchor" row per chunk of ``chunk_ticks`` ticks is added, so every
    chunk has a row at its first tick, even inside a long dropout.
-3. One shuffle by (id, chunk) and one aggregate give a row per present tick,
-   with the first acc and gyro reading merged (the full outer merge).
-4. Windows per (id, chunk) find, for each row, the last present value of each
-   channel at or before it and (accelerometer) the first present value after
-   it. These rows are stored; a summary of each chunk, read from there, carries
-   values across chunk borders.
+3. One shuffle by (id, chunk) and one sort by tick bring the readings of a tick
+   together; :mod:`motionlake.operators.compact` makes them one row, with the
+   first acc and gyro reading merged (the full outer merge).
+4. In the same pass each row learns the last present value of each channel at
+   or before it and (accelerometer) the first present value after it. These
+   rows are stored; a summary of each chunk, read from there, carries values
+   across chunk borders.
 5. Each row expands into the ticks up to the next row with ``explode``; the
    values of a tick are plain expressions of the row. The expansion is
    local: no shuffle follows, and no array is longer than a chunk.
@@ -32,6 +33,7 @@ from pyspark.sql import functions as F
 
 from motionlake.constants import ACC_CHANNELS, CHANNELS, DEFAULT_CHUNK_TICKS, GYRO_CHANNELS, STEP_US
 from motionlake.operators.chunked import chunk_carries, present
+from motionlake.operators.compact import ACC, ANCHOR, GYRO, compact_chunks
 from motionlake.operators.joins import computed_once, join_per_key
 from motionlake.session import stored
 from motionlake.sources.raw import ORDER_COL, with_order
@@ -96,7 +98,7 @@ def subject_grids(acc: DataFrame, gyro: DataFrame) -> DataFrame:
 
 def grid_rows(acc: DataFrame, gyro: DataFrame, chunk_ticks: int = DEFAULT_CHUNK_TICKS,
               bounds: DataFrame | None = None, ahead: tuple[str, ...] = ACC_CHANNELS,
-              behind: tuple[str, ...] = ()) -> DataFrame:
+              behind: tuple[str, ...] = (), every_next: bool = False) -> DataFrame:
     """The compact grid: one row per tick holding a reading, plus one per chunk start.
 
     Columns: id, chunk, tick, start_us, n_ticks, next_tick (first tick of the
@@ -105,7 +107,9 @@ def grid_rows(acc: DataFrame, gyro: DataFrame, chunk_ticks: int = DEFAULT_CHUNK_
     (struct t, v: last present value at or before the tick, across chunks);
     channels in ``ahead`` (by default the accelerometer) also get ``n_<c>``
     (first present value after the tick) and channels in ``behind`` get
-    ``q_<c>`` (last present value before it). Expanding each row over
+    ``q_<c>`` (last present value before it). A row that has the channel's value and
+    is followed by the next tick needs no later value; its ``n_<c>`` is NULL unless
+    ``every_next`` is set. Expanding each row over
     [tick, next_tick) gives the full grid.
     """
     c = int(chunk_ticks)
@@ -119,47 +123,39 @@ def grid_rows(acc: DataFrame, gyro: DataFrame, chunk_ticks: int = DEFAULT_CHUNK_
     placed = (placed.withColumn("off_us", off).where(on_grid)
               .withColumn("tick", (F.col("off_us") / F.lit(STEP_US)).cast("long"))
               .withColumn("chunk", (F.col("tick") / F.lit(c)).cast("long"))
-              .select("id", "chunk", "tick", "start_us", "n_ticks", "sensor", *AXES, ORDER_COL))
-    anchors = (bounds
+              .select("id", "chunk", "tick", "start_us", "n_ticks",
+                      F.when(F.col("sensor") == "acc", F.lit(ACC)).otherwise(F.lit(GYRO)).cast("byte").alias("sensor"),
+                      *[F.col(x).cast("double").alias(x) for x in AXES], ORDER_COL))
+    anchors = (bounds.where(F.col("id").isNotNull())
                .select("id", "start_us", "n_ticks",
                        F.explode(F.sequence(F.lit(0).cast("long"),
                                             ((F.col("n_ticks") - 1) / F.lit(c)).cast("long")))
                        .alias("chunk"))
                .select("id", "chunk", (F.col("chunk") * F.lit(c)).alias("tick"), "start_us", "n_ticks",
-                       F.lit("anchor").alias("sensor"),
+                       F.lit(ANCHOR).cast("byte").alias("sensor"),
                        *[F.lit(None).cast("double").alias(x) for x in AXES],
                        F.lit(None).cast(long.schema[ORDER_COL].dataType).alias(ORDER_COL)))
+    # In this order a sensor's first reading at a tick comes before its repeats.
     rows = (placed.unionByName(anchors)
             .repartition("id", "chunk")
-            .groupBy("id", "chunk", "tick")
-            .agg(F.first("start_us").alias("start_us"), F.first("n_ticks").alias("n_ticks"),
-                 _first_reading("acc").alias("a"), _first_reading("gyro").alias("g"))
-            .select("id", "chunk", "tick", "start_us", "n_ticks", *_unpack_readings()))
-    # Structs (t, v) of present values, for carrying values forward and backward.
+            .sortWithinPartitions("id", "chunk", "tick", "sensor", ORDER_COL, *AXES)
+            .drop(ORDER_COL))
     here = {ch: present(F.col("tick"), F.col(ch)) for ch in CHANNELS}
-    w = Window.partitionBy("id", "chunk").orderBy("tick")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     chunk_end = F.least((F.col("chunk") + 1) * F.lit(c), F.col("n_ticks"))
-    windowed = rows.select("*", *[here[ch].alias(f"s_{ch}") for ch in CHANNELS]).select(
-        *rows.columns,
-        F.coalesce(F.lead("tick").over(w), chunk_end).alias("next_tick"),
-        *[F.last(f"s_{ch}", True).over(running).alias(f"pi_{ch}") for ch in CHANNELS],
-        *[F.expr(f"lead(s_{ch}, 1) IGNORE NULLS").over(w).alias(f"ni_{ch}") for ch in ahead],
-        *[F.expr(f"lag(s_{ch}, 1) IGNORE NULLS").over(w).alias(f"qi_{ch}") for ch in behind],
-    )
     # Kept once: the summary of all chunks and the rows it is joined to both read it, so that the
     # readings are parsed and shuffled a single time.
-    windowed = stored(windowed, "compact-grid")
+    windowed = stored(compact_chunks(rows, c, ahead, behind, every_next), "compact-grid")
     # A chunk's first row knows the first present values from there on, its last row the last ones.
     borders = windowed.where((F.col("tick") == F.col("chunk") * F.lit(c)) | (F.col("next_tick") == chunk_end))
-    carries = chunk_carries(borders, ["id"], "chunk", last_of={ch: F.col(f"pi_{ch}") for ch in CHANNELS},
+    carries = chunk_carries(borders, ["id"], "chunk", last_of={ch: F.coalesce(here[ch], F.col(f"pi_{ch}")) for ch in CHANNELS},
                             first_of={ch: F.coalesce(here[ch], F.col(f"ni_{ch}")) for ch in ahead})
     # Every chunk of rows has a summary row, so the inner join keeps all rows.
     joined = join_per_key(windowed, carries, ["id", "chunk"])
     out = [F.col(k) for k in ("id", "chunk", "tick", "next_tick", "start_us", "n_ticks",
                               *CHANNELS, "has_acc", "has_gyro")]
-    out += [F.coalesce(F.col(f"pi_{ch}"), F.col(f"prev_{ch}")).alias(f"p_{ch}") for ch in CHANNELS]
-    out += [F.coalesce(F.col(f"ni_{ch}"), F.col(f"next_{ch}")).alias(f"n_{ch}") for ch in ahead]
+    out += [F.coalesce(here[ch], F.col(f"pi_{ch}"), F.col(f"prev_{ch}")).alias(f"p_{ch}") for ch in CHANNELS]
+    gap = F.lit(every_next) | (F.col("next_tick") > F.col("tick") + 1)
+    out += [F.when(gap | F.col(ch).isNull(), F.coalesce(F.col(f"ni_{ch}"), F.col(f"next_{ch}"))).alias(f"n_{ch}") for ch in ahead]
     out += [F.coalesce(F.col(f"qi_{ch}"), F.col(f"prev_{ch}")).alias(f"q_{ch}") for ch in behind]
     return joined.select(*out)
 

@@ -117,7 +117,7 @@ def fill_gap_report(spark: SparkSession, data_dir: str, chunk_ticks: int = DEFAU
     present tick that ends it (with the previous present tick) or, for a
     trailing run, the last present tick; no join or second pass is needed.
     """
-    rows = _grid_rows(spark, data_dir, chunk_ticks, ahead=("ax", "gx"), behind=("ax", "gx"))
+    rows = _grid_rows(spark, data_dir, chunk_ticks, ahead=("ax", "gx"), behind=("ax", "gx"), every_next=True)
     last_tick = F.col("n_ticks") - 1
     runs = []
     for sensor, ch in (("acc", "ax"), ("gyro", "gx")):
