@@ -30,7 +30,12 @@ def label_extent(labels: DataFrame) -> DataFrame:
 
 
 def label_segments(labels: DataFrame, chunk_us: int = DEFAULT_CHUNK_US) -> DataFrame:
-    """(id, session, ts_start, ts_end, exercise_id): one row per run of equal codes.
+    """(id, session, ts_start, ts_end, exercise_id): one row per run of equal codes."""
+    return segments_and_extents(labels, chunk_us)[0]
+
+
+def segments_and_extents(labels: DataFrame, chunk_us: int = DEFAULT_CHUNK_US) -> tuple[DataFrame, DataFrame]:
+    """:func:`label_segments` and :func:`label_extent` from one pass over the labels.
 
     ``labels`` has (id, session, ts, exercise_id) and optionally the table order
     ``_ord``, which picks the row kept when a time repeats.
@@ -51,6 +56,8 @@ def label_segments(labels: DataFrame, chunk_us: int = DEFAULT_CHUNK_US) -> DataF
     lab = lab.select("*", prev.isNull().alias("first"), F.max(F.struct("ts", "code")).over(Window.partitionBy(*keys)).alias("last_row"),
                      (prev.isNotNull() & ~prev["code"].eqNullSafe(F.col("code"))).alias("change"))
     runs = stored(lab.where("first OR change"), "label-runs")
+    extents = (runs.where("first").groupBy(*KEYS)
+               .agg(F.min("ts").alias("ts_start"), F.max("last_row.ts").alias("ts_end")))
 
     later = F.expr("lead(CASE WHEN change THEN ts END, 1) IGNORE NULLS").over(w)
     runs = runs.withColumn("next_change", later)
@@ -62,9 +69,10 @@ def label_segments(labels: DataFrame, chunk_us: int = DEFAULT_CHUNK_US) -> DataF
                .select(*keys, "starts", F.expr("lead(first_start, 1) IGNORE NULLS").over(of_session).alias("next_start"),
                        F.max("last_row.ts").over(Window.partitionBy(*KEYS)).alias("session_last")))
     ts_end = F.coalesce("next_change", "next_start", "session_last")
-    return (runs.join(summary, keys).where(F.col("change") | F.col("starts"))
-            .select("id", "session", F.col("ts").alias("ts_start"), ts_end.alias("ts_end"),
-                    F.col("code").cast("int").alias("exercise_id")))
+    segments = (runs.join(summary, keys).where(F.col("change") | F.col("starts"))
+                .select("id", "session", F.col("ts").alias("ts_start"), ts_end.alias("ts_end"),
+                        F.col("code").cast("int").alias("exercise_id")))
+    return segments, extents
 
 
 def exercise_names(segments: DataFrame, codes: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from motionlake.constants import DEFAULT_CHUNK_TICKS, RAW_ZONE
 from motionlake.functions.paths import subject_id
 from motionlake.operators import align
 from motionlake.operators.quality import VIOLATION_SCHEMA, ValidationError, check_stored, validation_report
-from motionlake.operators.segments import label_extent, label_segments
+from motionlake.operators.segments import label_segments, segments_and_extents
 from motionlake.plans import inputs, tables
 from motionlake.plans.tables import SAMPLES_DIR, SEGMENTS_DIR
 from motionlake.session import configure, shared_dir
@@ -86,8 +86,9 @@ def ingest_frames(recordings: Recordings, chunk_ticks: int = DEFAULT_CHUNK_TICKS
     run-length label segments."""
     acc, gyro, labels, grids = recordings
     rows = align.grid_rows(acc, gyro, chunk_ticks, grids)
-    clipped = align.clip_rows(rows, label_extent(labels), grids, "fill", chunk_ticks)
-    return wh.conform_samples(clipped), wh.conform_segments(label_segments(labels))
+    segments, extents = segments_and_extents(labels)
+    clipped = align.clip_rows(rows, extents, grids, "fill", chunk_ticks)
+    return wh.conform_samples(clipped), wh.conform_segments(segments)
 
 
 def run_ingest(spark: SparkSession, data_dir: str, warehouse: str, mode: str = "append",

@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from motionlake.operators.segments import annotate_samples, label_segments
+from motionlake.operators.segments import annotate_samples, label_extent, label_segments, segments_and_extents
 from motionlake.plans import labels as label_jobs
 from motionlake.plans import tables
 from tests.conftest import utc_at, write_raw
@@ -95,3 +95,13 @@ def test_as_of_tagging(spark):
         assert out == [("1", "structured", t(0), None), ("1", "structured", t(5), 2),
                        ("1", "structured", t(5), 2), ("1", "structured", t(9), None),
                        ("1", "unstructured", t(5), None), ("2", "structured", t(1), None)]
+
+
+def test_one_pass_gives_segments_and_extents(spark):
+    start = datetime.datetime(2016, 2, 17, 11)
+    rows = [("a", s, start + datetime.timedelta(minutes=7 * i), None if i % 3 else 4) for s in ("structured", "unstructured") for i in range(9)]
+    labels = spark.createDataFrame([*rows, ("b", "structured", start, None), ("b", "structured", None, None)],
+                                   "id string, session string, ts timestamp, exercise_id int")
+    segments, extents = segments_and_extents(labels)
+    assert sorted(extents.collect()) == sorted(label_extent(labels).collect())
+    assert sorted(map(str, segments.collect())) == sorted(map(str, label_segments(labels).collect()))
