@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from motionlake.constants import DEFAULT_CHUNK_TICKS
 from motionlake.ml import recognize
 from motionlake.operators import align
-from motionlake.operators.segments import annotate_samples, label_extent, label_segments
+from motionlake.operators.segments import annotate_samples, label_segments, segments_and_extents
 from motionlake.plans import ingest
 from motionlake.session import checkpoint_dir
 
@@ -53,13 +53,13 @@ def recognize_unlabelled(spark: SparkSession, data_dir: str, chunk_ticks: int =
     Labelled sessions and stretches together cover each recording, so one alignment serves both.
     """
     acc, gyro, labels, bounds = ingest.raw_inputs(spark, data_dir, None)
-    extents = label_extent(labels)
+    segments, extents = segments_and_extents(labels)
     stretches = align.uncovered_stretches(extents, bounds)
     named = stretches.select("id", F.concat(F.lit(UNLABELLED), F.unix_micros("ts_start")).alias("session"), "ts_start", "ts_end")
     rows = align.grid_rows(acc, gyro, chunk_ticks, bounds)
     samples = align.clip_rows(rows, extents.unionByName(named), bounds, "fill", chunk_ticks)
     checkpoint_dir(spark)
-    windows = recognize.window_features(annotate_samples(samples, label_segments(labels))).checkpoint()
+    windows = recognize.window_features(annotate_samples(samples, segments)).checkpoint()
 
     unlabelled = F.col("session").startswith(UNLABELLED)
     predicted = recognize.predict_windows(windows.where(~unlabelled), windows.where(unlabelled))
