@@ -95,7 +95,8 @@ def dst_problem(wall: Column, zone: str = RAW_ZONE) -> Column:
     dates = transition_dates(zone)
     if not dates:
         return _dst_exact(wall, zone)
-    return F.when(F.to_date(wall).isin(list(dates)) | ~F.year(wall).between(FIRST_YEAR, LAST_YEAR), _dst_exact(wall, zone))
+    first, end = (F.expr(f"TIMESTAMP_NTZ'{year}-01-01 00:00:00'") for year in (FIRST_YEAR, LAST_YEAR + 1))
+    return F.when(F.to_date(wall).isin(list(dates)) | (wall < first) | (wall >= end), _dst_exact(wall, zone))
 
 
 def instant(wall: Column, zone: str = RAW_ZONE) -> Column:
