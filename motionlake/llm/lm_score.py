@@ -19,6 +19,8 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +35,8 @@ from motionlake.llm.shingles import Words
 ORDERS = (1, 2, 3, 4, 6)
 REACH = max(ORDERS)
 START, END = bytes(REACH), b"\n"
-CHUNK_BYTES, PIECE_BYTES = 48_000_000, 4_000_000
-STEP, BLOCK = 8192, 1 << 17  # runs per step of learning, and per block of work
+CHUNK_BYTES, PIECE_BYTES = 48_000_000, 2_000_000
+STEP, BLOCK, PART = 8192, 1 << 17, 1 << 19  # runs per step of learning, per block of work, and per part of a chunk
 RATE = 0.5
 GATES = 8 * (len(ORDERS) + 1)
 
@@ -128,6 +130,26 @@ def _merged(runs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return runs[first], np.add.reduceat(counts[order], first)
 
 
+def _places(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each of some numbers is among the sorted ``known`` ones. They are looked up in order of
+    size: places far apart, one after another, take several times as long."""
+    order = np.argsort(wanted)
+    places = np.empty(len(wanted), np.int64)
+    places[order] = np.searchsorted(known, wanted[order])
+    return places
+
+
+def _merged_parts(found: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Several sorted lists of runs and counts as one, in parts of about ``PART`` runs that end where
+    the three nearest bytes change. Only one part is in memory twice."""
+    marks = np.sort(np.concatenate([runs[::STEP] for runs, _ in found])) >> 32
+    borders = np.unique(marks[PART // STEP::PART // STEP]) << 32
+    cuts = [[0, *np.searchsorted(runs, borders), len(runs)] for runs, _ in found]
+    for i in range(len(borders) + 1):
+        part = [(runs[cut[i]:cut[i + 1]], counts[cut[i]:cut[i + 1]]) for (runs, counts), cut in zip(found, cuts)]
+        yield _merged(*map(np.concatenate, zip(*part)))
+
+
 def _count_runs(chunks: DataFrame) -> DataFrame:
     """Each chunk's distinct runs with their training counts: a row for each three nearest bytes."""
     def rows(chunk: int, runs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -137,18 +159,17 @@ def _count_runs(chunks: DataFrame) -> DataFrame:
                                ["of_chunk", "near", "runs", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, known = None, None
-        for batch in batches:
-            for of_chunk, (doc_ids, texts) in zip(batch["chunk"].to_pylist(), _pieces(batch)):
-                found = _distinct_runs(texts, np.array([held_out(d) for d in doc_ids]))
-                if of_chunk == chunk:
-                    known = _merged(*map(np.concatenate, zip(known, found)))
-                    continue
-                if known:
-                    yield rows(chunk, *known)
-                chunk, known = of_chunk, found
-        if known:
-            yield rows(chunk, *known)
+        pieces = ((chunk, piece) for batch in batches for chunk, piece in zip(batch["chunk"].to_pylist(), _pieces(batch)))
+        for chunk, of_chunk in groupby(pieces, itemgetter(0)):
+            found = []
+            for _, (doc_ids, texts) in of_chunk:
+                runs, counts = _distinct_runs(texts, np.array([held_out(d) for d in doc_ids]))
+                found.append((runs, counts.astype("<u4")))
+                # Lists of like size are joined, so that few runs are kept twice and none is moved often.
+                while len(found) > 1 and len(found[-2][0]) < 2 * len(found[-1][0]):
+                    found[-2:] = [tuple(map(np.concatenate, zip(*_merged_parts(found[-2:]))))]
+            for part in _merged_parts(found):
+                yield rows(chunk, *part)
 
     return chunks.select("chunk", "doc_ids", "size", "texts").mapInArrow(run, "of_chunk long, near long, runs binary, counts binary")
 
@@ -320,11 +341,11 @@ def score(texts: DataFrame) -> DataFrame:
             sizes, own, low, seen = [], [], [], []
             for part in by_size(texts, BLOCK):
                 some = texts[part.start:part.stop]
-                each = prices[np.searchsorted(runs, _runs(some))].astype(np.float64)
+                each = prices[_places(runs, _runs(some))].astype(np.float64)
                 own.append(np.add.reduceat(each, np.cumsum([0] + [len(x) + 1 for x in some[:-1]])))
                 words = Words(pa.array(some, pa.binary()))
                 n = np.diff(words.firsts)
-                count, doc = counts[np.searchsorted(hashes, words.hashes.view(np.int64))] if len(hashes) else np.zeros(0), np.repeat(np.arange(len(some)), n)
+                count, doc = counts[_places(hashes, words.hashes.view(np.int64))] if len(hashes) else np.zeros(0), np.repeat(np.arange(len(some)), n)
                 sizes.append(n)
                 low.append(np.bincount(doc, base(count), len(some)))
                 seen.append(np.bincount(doc, count > 0, len(some)))
