@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motionlake.operators.joins import join_per_key
-from motionlake.session import checkpoint_dir
+from motionlake.session import stored
 
 
 def distribution_gap(values: DataFrame, keys: Sequence[str], value: str, second: str) -> DataFrame:
@@ -23,12 +23,11 @@ def distribution_gap(values: DataFrame, keys: Sequence[str], value: str, second:
     over all values v, between the samples' shares of values at or below v: 0 for equal distributions, 1
     without overlap, NULL if a sample is empty. NULL and NaN values do not count, but their group appears.
     """
-    checkpoint_dir(values.sparkSession)
     known = F.col(value).isNotNull() & ~F.isnan(value)
     counted = values.groupBy(*keys, F.when(known, F.col(value)).alias("_v")).agg(
         F.count_if(known & ~F.col(second)).alias("_a"), F.count_if(known & F.col(second)).alias("_b"))
     # The places of rows must not change when a task runs again, so the sorted counts are kept.
-    placed = (counted.repartitionByRange(*keys, "_v").withColumn("_part", F.spark_partition_id()).checkpoint())
+    placed = stored(counted.repartitionByRange(*keys, "_v").withColumn("_part", F.spark_partition_id()), "value-counts")
     shares = placed.groupBy(*keys, "_part").agg(F.sum("_a").alias("_sa"), F.sum("_b").alias("_sb"))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)

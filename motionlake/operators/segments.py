@@ -83,7 +83,7 @@ def exercise_names(segments: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def annotate_samples(samples: DataFrame, segments: DataFrame,
-                     chunk_us: int = DEFAULT_CHUNK_US) -> DataFrame:
+                     chunk_us: int = DEFAULT_CHUNK_US, distinct: bool = False) -> DataFrame:
     """Tag each sample with the code of the segment it falls in (an as-of join).
 
     A sample takes the segment of the same (id, session) with the latest
@@ -94,6 +94,8 @@ def annotate_samples(samples: DataFrame, segments: DataFrame,
     Samples and segment starts are unioned and ordered by time per (id, session, time chunk). A
     segment that reaches into later chunks is repeated at the start of each of them, until the next
     one starts, so every chunk knows its segment without looking at the others.
+
+    With ``distinct``, equal tagged samples come once. They are in one chunk already, so this moves no rows.
     """
     seg = (segments.select(*KEYS, "ts_start", "ts_end", "exercise_id").distinct()
            .groupBy(*KEYS, "ts_start")
@@ -108,7 +110,8 @@ def annotate_samples(samples: DataFrame, segments: DataFrame,
     seg_rows = (seg.select(*KEYS, "ts_start", "seg", F.explode(F.sequence(own, F.greatest(own, last))).alias("chunk"))
                 .select(*KEYS, F.greatest("ts_start", F.timestamp_micros(F.col("chunk") * F.lit(int(chunk_us)))).alias("ts"), "chunk", "seg"))
     sample_cols = samples.columns
-    payload = F.struct(*[F.col(c) for c in sample_cols]).alias("row")
+    values = [c for c in sample_cols if c not in (*KEYS, "ts")]
+    payload = F.struct(*([F.col(c) for c in values] or [F.lit(True)])).alias("row")
     sample_rows = samples.select(*KEYS, "ts", time_chunk(F.col("ts"), chunk_us).alias("chunk"),
                                  F.lit(None).cast(seg_rows.schema["seg"].dataType).alias("seg"), payload)
     both = sample_rows.unionByName(seg_rows.withColumn("row", F.lit(None).cast(sample_rows.schema["row"].dataType)))
@@ -116,5 +119,7 @@ def annotate_samples(samples: DataFrame, segments: DataFrame,
     w = (Window.partitionBy(*KEYS, "chunk").orderBy("ts", F.col("row").isNotNull(), "seg.t")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     tagged = both.withColumn("current", F.last("seg", True).over(w)).where(F.col("row").isNotNull())
-    code = F.when(F.unix_micros(F.col("row.ts")) <= F.col("current.end_us"), F.col("current.code"))
-    return tagged.select(*[F.col("row")[c].alias(c) for c in sample_cols], code.cast("int").alias("exercise_id"))
+    code = F.when(F.unix_micros("ts") <= F.col("current.end_us"), F.col("current.code"))
+    tagged = tagged.select("chunk", *[F.col("row")[c].alias(c) if c in values else F.col(c) for c in sample_cols],
+                           code.cast("int").alias("exercise_id"))
+    return (tagged.distinct() if distinct else tagged).select(*sample_cols, "exercise_id")

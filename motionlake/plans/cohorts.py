@@ -15,7 +15,12 @@ def signal_shift(earlier: DataFrame, new: DataFrame) -> DataFrame:
 
     Repeated rows of a cohort count once. A NULL exercise stands for rest and unlabelled samples.
     """
-    both = earlier.distinct().withColumn("new", F.lit(False)).unionByName(new.distinct().withColumn("new", F.lit(True)))
+    return shift_of_distinct(earlier.distinct(), new.distinct())
+
+
+def shift_of_distinct(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """:func:`signal_shift` for tables without repeated rows."""
+    both = earlier.withColumn("new", F.lit(False)).unionByName(new.withColumn("new", F.lit(True)))
     values = both.select("exercise_id", "new", F.inline(F.array(*[
         F.struct(F.lit(c).alias("channel"), F.col(c).alias("value")) for c in CHANNELS])))
     gaps = distribution_gap(values, ["exercise_id", "channel"], "value", "new")
@@ -25,4 +30,5 @@ def signal_shift(earlier: DataFrame, new: DataFrame) -> DataFrame:
 
 def cohort_signal_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per exercise and channel, how far the raw cohort's motion differs from the stored cohort's."""
-    return signal_shift(warehouse.annotate_samples(spark, data_dir), recognition.labelled_samples(spark, data_dir))
+    return shift_of_distinct(warehouse.annotate_samples(spark, data_dir, distinct=True),
+                             recognition.labelled_samples(spark, data_dir, distinct=True))

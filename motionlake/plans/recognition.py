@@ -14,11 +14,11 @@ from motionlake.session import checkpoint_dir
 
 
 def labelled_samples(spark: SparkSession, data_dir: str,
-                     chunk_ticks: int = DEFAULT_CHUNK_TICKS) -> DataFrame:
+                     chunk_ticks: int = DEFAULT_CHUNK_TICKS, distinct: bool = False) -> DataFrame:
     """The samples ingest would store (aligned, session-clipped), each tagged with the
-    exercise of its label segment (NULL for rest)."""
+    exercise of its label segment (NULL for rest); with ``distinct``, equal ones once."""
     samples, segments = ingest.ingest_frames(ingest.raw_inputs(spark, data_dir, None), chunk_ticks)
-    return annotate_samples(samples, segments)
+    return annotate_samples(samples, segments, distinct=distinct)
 
 
 def recognition_features(spark: SparkSession, data_dir: str,

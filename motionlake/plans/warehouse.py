@@ -95,9 +95,9 @@ def warehouse_sql(spark: SparkSession, data_dir: str, query: str = SAMPLES_AND_E
     return spark.sql(query)
 
 
-def annotate_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored sample tagged with the code of the stored segment it falls in."""
-    return tag_samples(tables.imu_store(spark, data_dir), tables.segment_store(spark, data_dir))
+def annotate_samples(spark: SparkSession, data_dir: str, distinct: bool = False) -> DataFrame:
+    """Every stored sample tagged with the code of the stored segment it falls in; with ``distinct``, equal ones once."""
+    return tag_samples(tables.imu_store(spark, data_dir), tables.segment_store(spark, data_dir), distinct=distinct)
 
 
 def exercise_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +241,7 @@ def exercise_time_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exercise_signal_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per exercise (rest and unlabelled as NULL): mean and population spread of each channel."""
-    tagged = annotate_samples(spark, data_dir).distinct()
+    tagged = annotate_samples(spark, data_dir, distinct=True)
     aggs = [F.count(F.lit(1)).alias("n_samples")]
     for c in CHANNELS:
         v = F.when(~F.isnan(F.col(c)), F.col(c).cast("double"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import tempfile
 
+from motionlake.operators.segments import annotate_samples
 from motionlake.plans import alignment, inputs
 from motionlake.sources import warehouse as wh
 from tests.conftest import utc_at, write_raw
@@ -44,3 +45,12 @@ def test_sample_rate_reads_each_sensor_once(spark, raw_dir):
     assert plan(rates).count("FileScan") == 2
     got = {r.file_path[:3]: (r.n_rows, r.n_times, r.rate_hz, r.on_grid_share) for r in rates.collect()}
     assert got == {"acc": (5, 4, 100.0, 0.75), "gyr": (1, 1, None, 1.0)}
+
+
+def test_equal_tagged_samples_are_dropped_without_a_shuffle(spark):
+    samples = spark.createDataFrame([("1", "s", utc_at(t), float("nan")) for t in (0, 10, 10, 20)], "id string, session string, ts timestamp, ax float")
+    segments = spark.createDataFrame([("1", "s", utc_at(10), utc_at(20), 7)], "id string, session string, ts_start timestamp, ts_end timestamp, exercise_id int")
+    once, every = (annotate_samples(samples, segments, distinct=d) for d in (True, False))
+    assert plan(once).count("Exchange") == plan(every).count("Exchange")
+    assert sorted((r.ts, r.exercise_id or 0) for r in once.collect()) == [(utc_at(0), 0), (utc_at(10), 7), (utc_at(20), 7)]
+    assert every.count() == 4
