@@ -35,7 +35,8 @@ STAGED_SCHEMA = ("file_path STRING, Timestamp STRING, v1 DOUBLE, v2 DOUBLE, v3 D
 
 
 def _stage(batch: DataFrame, batch_id: int, staged: str) -> None:
-    placed = batch.withColumn("subject", subject_id(F.col("file_path")))
+    # Rows are sorted by subject for writing, so a task gets a bounded part of them, however large the files are.
+    placed = batch.withColumn("subject", subject_id(F.col("file_path"))).hint("rebalance", "subject")
     placed.write.mode("overwrite").partitionBy("subject").parquet(f"{staged}/batch={batch_id}")
 
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 import glob
 import tempfile
 
+from pyspark.sql import functions as F
+
 from motionlake.operators.segments import annotate_samples
 from motionlake.plans import alignment, inputs
 from motionlake.sources import warehouse as wh
+from motionlake.streaming.incremental import _stage
 from tests.conftest import utc_at, write_raw
 
 TICKS = [(0, 1.0, 2.0, 3.0), (10, 2.0, 3.0, 4.0), (25, 3.0, 4.0, 5.0), (30, 4.0, 5.0, 6.0)]
@@ -54,3 +57,15 @@ def test_equal_tagged_samples_are_dropped_without_a_shuffle(spark):
     assert plan(once).count("Exchange") == plan(every).count("Exchange")
     assert sorted((r.ts, r.exercise_id or 0) for r in once.collect()) == [(utc_at(0), 0), (utc_at(10), 7), (utc_at(20), 7)]
     assert every.count() == 4
+
+
+def test_rows_of_one_file_are_staged_by_several_tasks(spark):
+    rows = spark.range(400).select(F.format_string("acc/TRL-%06d_acc.parquet", F.col("id") % 40).alias("file_path"), "id").coalesce(1)
+    path = tempfile.mkdtemp(prefix="motionlake-staged-")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        _stage(rows, 0, path)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    tasks = {name.rsplit("/", 1)[1].split("-")[1] for name in glob.glob(f"{path}/*/*/part-*")}
+    assert len(tasks) > 1 and spark.read.parquet(path).count() == 400
